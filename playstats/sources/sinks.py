@@ -39,13 +39,16 @@ def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str]) ->
 def write_csv(df: DataFrame, path: str) -> None:
     """Headered CSV: fields with a comma, quote or line break are quoted, quotes doubled.
 
-    Nulls are empty fields and dates ``yyyy-MM-dd``; the output is a folder of parts.
+    Nulls are empty fields and dates ``yyyy-MM-dd``; spaces at either end of a
+    text are kept.  The output is a folder of parts.
     """
     (df.write.mode("overwrite")
      .option("header", True)
      .option("quote", '"')
      .option("escape", '"')
      .option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .csv(path))
@@ -59,6 +62,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .option("escape", '"')
             .option("multiLine", True)
             .option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .csv(path))
