@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,14 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*df.columns)
 
 
+def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The Parquet table at ``path`` with ``like``'s columns; ``like`` itself when nothing was written."""
+    try:
+        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    except AnalysisException:
+        return like
+
+
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.prepared_plays_from(tables.read_play_events(spark, data_dir),
                                      tables.read_glossary(spark, data_dir))
@@ -298,3 +307,79 @@ def combined_plays_by_file_year(spark: SparkSession, data_dir: str) -> DataFrame
     return ingest.combined_by_file_year(
         spark, tables.read_event_lines(spark, data_dir), tables.read_listing(spark, data_dir),
         MIN_YEAR, MAX_YEAR, new_run_dir(spark, "combined_by_file_year"))
+
+
+# Streaming: each job consumes the table as a file stream until it is used up
+# (an available-now trigger), then returns the table it maintains.
+
+def _play_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playstats.streaming.sources import table_stream
+    return table_stream(spark, data_dir, tables.PLAY_EVENTS)
+
+
+def streaming_prepared_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich plays as they arrive and append them, by season, with exactly-once output."""
+    from playstats.streaming.appends import start_prepared_plays
+    root = new_run_dir(spark, "streaming_prepared_plays")
+    out = os.path.join(root, "prepared")
+    query = start_prepared_plays(_play_stream(spark, data_dir), tables.read_glossary(spark, data_dir),
+                                 out, os.path.join(root, "checkpoint"))
+    query.awaitTermination()
+    return spark.read.parquet(out).select(*_prepared(spark, data_dir).columns)
+
+
+def streaming_event_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest raw lines as they arrive: plays by season, bad lines to a quarantine."""
+    from playstats.streaming.appends import start_event_line_ingest
+    from playstats.streaming.sources import table_stream
+    root = new_run_dir(spark, "streaming_event_line_ingest")
+    names = collect_listing(tables.read_listing(spark, data_dir))
+    plays_path, quarantine_path = os.path.join(root, "plays"), os.path.join(root, "quarantine")
+    for query in start_event_line_ingest(table_stream(spark, data_dir, tables.EVENT_LINES), names,
+                                         tables.read_glossary(spark, data_dir), MIN_YEAR, MAX_YEAR,
+                                         plays_path, quarantine_path, os.path.join(root, "checkpoint")):
+        query.awaitTermination()
+    columns = ingest.read_prepared(spark, plays_path, [
+        "game_id", "game_date", "event_number", "batter", "pitcher", "pitch_sequence", "pitcher_hand",
+        "hit_flag", "strikeout_flag", "batted_ball_type", "fielded_by", "hit_location", "event_type",
+        "event_descr", "hit_value", "event_text", "mlb_season", "hit_type"])
+    return columns
+
+
+def _run_rollups(spark: SparkSession, data_dir: str, job: str, **what):
+    from playstats.streaming.rollups import RollupPaths, start_rollups
+    paths = RollupPaths(new_run_dir(spark, job))
+    prepared = plays.prepare_plays(_play_stream(spark, data_dir),
+                                   resolve_glossary(tables.read_glossary(spark, data_dir)))
+    start_rollups(prepared, paths, **what).awaitTermination()
+    return paths
+
+
+def streaming_player_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batter game totals, updated as plays arrive, late plays included."""
+    paths = _run_rollups(spark, data_dir, "streaming_player_game_totals")
+    return spark.read.parquet(paths.game_totals).select(
+        "mlb_season", "game_id", "game_date", "batter", "hits", "batting_avg", "strikeouts")
+
+
+def streaming_player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batter season totals, updated as plays arrive."""
+    paths = _run_rollups(spark, data_dir, "streaming_player_season_totals")
+    return spark.read.parquet(paths.season_totals).select("mlb_season", "batter", "hits", "strikeouts")
+
+
+def streaming_season_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season distribution of qualifying batters, rewritten for the seasons each batch touches."""
+    paths = _run_rollups(spark, data_dir, "streaming_season_distribution", totals=False,
+                         min_hits=MIN_HITS_PLAYER)
+    empty = distribution.season_distribution(_prepared(spark, data_dir).limit(0), "player",
+                                             MIN_HITS_PLAYER)
+    return _read_or_empty(spark, paths.distribution, empty)
+
+
+def streaming_slump_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slump features, recomputed for the batter seasons each batch touches."""
+    from playstats.streaming.rollups import current_slump_features
+    paths = _run_rollups(spark, data_dir, "streaming_slump_features", totals=False,
+                         slump_features=True)
+    return current_slump_features(spark, paths.feature_log)

@@ -1,0 +1,56 @@
+-- streaming_event_line_ingest: the table's rows once the whole input has arrived, in DuckDB SQL.
+WITH width AS (SELECT count(*) AS n FROM column_listing),
+selected AS (
+    SELECT * FROM event_lines WHERE file_name IN ('all2010.csv', 'all2011.csv', 'all2012.csv', 'all2013.csv', 'all2014.csv', 'all2015.csv', 'all2016.csv')
+),
+split_lines AS (
+    SELECT s.*, regexp_full_match(s.line, '(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*))*') AS well_formed,
+           CASE WHEN regexp_full_match(s.line, '(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*))*')
+                THEN list_transform(regexp_extract_all(s.line || ',', '((?:"(?:[^"]|"")*"|[^,"]*)),', 1),
+                                    lambda f: CASE WHEN f LIKE '"%' THEN replace(substr(f, 2, length(f) - 2), '""', '"')
+                                              WHEN f = '' THEN NULL ELSE f END)
+           END AS fields
+    FROM selected s
+),
+classified AS (
+    -- fields by listing position: 1 game id, 2 event number, 10 event type, 11 hit value
+    SELECT l.*,
+           CASE WHEN l.line = '' THEN 'empty'
+                WHEN NOT l.well_formed OR len(l.fields) <> (SELECT n FROM width) THEN 'malformed'
+                WHEN NOT coalesce(regexp_full_match(substr(l.fields[1], 4, 8), '[0-9]{8}')
+                                  AND substr(l.fields[1], 4, 4) <> '0000'
+                                  AND try_strptime(substr(l.fields[1], 4, 8), '%Y%m%d') IS NOT NULL, false)
+                     THEN 'bad_date'
+                WHEN NOT ((l.fields[2] IS NULL OR l.fields[2] = '' OR (regexp_full_match(l.fields[2], '[+-]?[0-9]+') AND coalesce(TRY_CAST(l.fields[2] AS DECIMAL(38,0)) BETWEEN -2147483648 AND 2147483647, false))) AND (l.fields[10] IS NULL OR l.fields[10] = '' OR (regexp_full_match(l.fields[10], '[+-]?[0-9]+') AND coalesce(TRY_CAST(l.fields[10] AS DECIMAL(38,0)) BETWEEN -2147483648 AND 2147483647, false))) AND (l.fields[11] IS NULL OR l.fields[11] = '' OR (regexp_full_match(l.fields[11], '[+-]?[0-9]+') AND coalesce(TRY_CAST(l.fields[11] AS DECIMAL(38,0)) BETWEEN -2147483648 AND 2147483647, false))))
+                     THEN 'bad_number'
+           END AS reason
+    FROM split_lines l
+),
+combined AS (
+    SELECT fields[1] AS game_id, CAST(fields[2] AS INTEGER) AS event_number, fields[3] AS batter,
+           fields[4] AS pitcher, fields[5] AS pitch_sequence, fields[6] AS pitcher_hand,
+           fields[7] AS batted_ball_type, fields[8] AS fielded_by, fields[9] AS hit_location,
+           CAST(fields[10] AS INTEGER) AS event_type, CAST(fields[11] AS INTEGER) AS hit_value,
+           fields[12] AS event_text,
+           CAST(strptime(substr(fields[1], 4, 8), '%Y%m%d') AS DATE) AS game_date,
+           CAST(year(strptime(substr(fields[1], 4, 8), '%Y%m%d')) AS INTEGER) AS mlb_season,
+           CAST(substr(file_name, 4, 4) AS INTEGER) AS file_year
+    FROM classified WHERE reason IS NULL
+),
+glossary AS (
+    -- one name per code: the event on the code's last glossary line, as written
+    SELECT code, event
+    FROM (SELECT code, event,
+                 row_number() OVER (PARTITION BY code ORDER BY line_no DESC) AS rn
+          FROM event_glossary
+          WHERE code IS NOT NULL)
+    WHERE rn = 1
+)
+SELECT c.game_id, c.game_date, c.event_number, c.batter, c.pitcher, c.pitch_sequence, c.pitcher_hand,
+       CASE WHEN c.hit_value > 0 THEN 1 ELSE 0 END AS hit_flag,
+       CASE WHEN g.event = 'so' THEN 1 ELSE 0 END AS strikeout_flag,
+       c.batted_ball_type, c.fielded_by, c.hit_location, c.event_type, g.event AS event_descr,
+       c.hit_value, c.event_text, c.mlb_season,
+       CASE c.hit_value WHEN 1 THEN 'single' WHEN 2 THEN 'double'
+                        WHEN 3 THEN 'triple' WHEN 4 THEN 'home_run' END AS hit_type
+FROM combined c LEFT JOIN glossary g ON c.event_type = g.code

@@ -21,10 +21,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("mlb_season",)) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
 
-    Rows are first clustered by the partition columns so each task writes few
-    files per partition instead of one file per (task, partition) pair.
+    The rows are not shuffled first: each task writes its own files, so a
+    large season is written by many tasks in parallel rather than funnelled
+    into one.
     """
-    (df.repartition(*by).write
+    (df.write
      .option("partitionOverwriteMode", "dynamic")
      .mode("overwrite")
      .partitionBy(*by)
