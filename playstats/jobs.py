@@ -49,7 +49,10 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slumps.player_game_totals(_prepared(spark, data_dir))
+    """Player-game totals, written once: every slump stage reads this small table
+    instead of aggregating the plays again."""
+    games = slumps.player_game_totals(_prepared(spark, data_dir))
+    return _written(spark, games, new_run_dir(spark, "player_games"))
 
 
 # Enrichment and lookups
@@ -124,11 +127,11 @@ def approx_distinct_batters(spark: SparkSession, data_dir: str) -> DataFrame:
 # Games, seasons and slumps
 
 def player_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _games(spark, data_dir)
+    return slumps.player_game_totals(_prepared(spark, data_dir))
 
 
 def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slumps.player_season_totals(_games(spark, data_dir))
+    return slumps.player_season_totals(slumps.player_game_totals(_prepared(spark, data_dir)))
 
 
 def _slump_detail(spark: SparkSession, data_dir: str, metric: str, mode: str) -> DataFrame:

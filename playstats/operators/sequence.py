@@ -145,19 +145,31 @@ def previous_flags_table_wide(df: DataFrame, group: Sequence[str], order: Sequen
 
     Inside a group these are plain ``lag`` values.  The first row of a group
     needs the last two rows before it, which are among the last two rows of
-    earlier groups (a group may have a single row).  Those tail rows, at most
-    two per group, are joined by table position to each group's first
-    position, then the result, one row per group, joins back on the group key.
+    earlier groups (a group may have a single row).  One aggregate gives, per
+    group, its first table position and its last two rows; those tail rows
+    (two per group) are joined by table position to each group's first
+    position, and the result, one row per group, joins back on the group key,
+    on which the rows are already partitioned.
     """
     w = _window(group, order)
     n = F.count(F.lit(1)).over(Window.partitionBy(*group))
     with_n = df.withColumn("__n", n)
-    tails = with_n.filter(F.col(pos) >= F.col("__n") - 1).select(
-        F.col(global_pos).alias("__tk"), F.col(flag).alias("__tf"))
-    firsts = with_n.filter(F.col(pos) == 1).select(*group, F.col(global_pos).alias("__k1"))
+    groups = with_n.groupBy(*group).agg(
+        F.min(global_pos).alias("__k1"),
+        F.max(global_pos).alias("__klast"),
+        F.max(F.when(F.col(pos) == F.col("__n"), F.col(flag))).alias("__last"),
+        F.max(F.when(F.col(pos) == F.col("__n") - 1, F.col(flag))).alias("__second"),
+    )
+    tails = groups.select(
+        F.explode(F.array(
+            F.struct(F.col("__klast").alias("k"), F.col("__last").alias("f")),
+            F.struct((F.col("__klast") - 1).alias("k"), F.col("__second").alias("f")),
+        )).alias("t")).select(F.col("t.k").alias("__tk"), F.col("t.f").alias("__tf"))
+    tails = tails.filter(F.col("__tf").isNotNull())
     t1 = tails.select(F.col("__tk").alias("__k1m1"), F.col("__tf").alias("__a"))
     t2 = tails.select(F.col("__tk").alias("__k1m2"), F.col("__tf").alias("__b"))
-    heads = (firsts.join(t1, F.col("__k1m1") == F.col("__k1") - 1, "left")
+    heads = (groups.select(*group, "__k1")
+             .join(t1, F.col("__k1m1") == F.col("__k1") - 1, "left")
              .join(t2, F.col("__k1m2") == F.col("__k1") - 2, "left")
              .select(*group, "__a", "__b"))
     out = with_n.drop("__n").join(heads, list(group), "left")
