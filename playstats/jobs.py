@@ -214,14 +214,12 @@ def _imputed_literal(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def impute_train_test_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imputed training and testing tables, written in one pass as the two
+    partitions ``split=train`` and ``split=test`` of one dataset."""
     _, filled = _imputed_literal(spark, data_dir)
-    root = new_run_dir(spark, "impute_literal")
-    write_partitioned(filled, root, ("split",))
-    write_table(filled.filter(F.col("split") == "train"), os.path.join(root, "training"))
-    write_table(filled.filter(F.col("split") == "test"), os.path.join(root, "testing"))
-    train = spark.read.parquet(os.path.join(root, "training"))
-    test = spark.read.parquet(os.path.join(root, "testing"))
-    return train.unionByName(test).select(*filled.columns)
+    path = new_run_dir(spark, "impute_literal")
+    write_partitioned(filled, path, ("split",))
+    return spark.read.parquet(path).select(*filled.columns)
 
 
 def feature_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,45 +139,47 @@ def run_ids(df: DataFrame, group: Sequence[str], order: Sequence[str], flag: str
 
 
 def previous_flags_table_wide(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                              flag: str, pos: str, global_pos: str,
-                              prev1: str, prev2: str) -> DataFrame:
-    """Flags of the two rows before each row in whole-table order (null before row 1).
-
-    Inside a group these are plain ``lag`` values.  The first row of a group
-    needs the last two rows before it, which are among the last two rows of
-    earlier groups (a group may have a single row).  One aggregate gives, per
-    group, its first table position and its last two rows; those tail rows
-    (two per group) are joined by table position to each group's first
-    position, and the result, one row per group, joins back on the group key,
-    on which the rows are already partitioned.
+                              flags: Sequence[str], pos: str, global_pos: str) -> DataFrame:
+    """Each flag of the two rows before each row in whole-table order (null before row 1).
+
+    For every flag ``f`` in ``flags`` adds ``__p1_f`` and ``__p2_f``.  Inside a
+    group these are plain ``lag`` values.  The first row of a group needs the
+    last two rows before it, which are among the last two rows of earlier
+    groups (a group may have a single row).  One aggregate gives, per group,
+    its first table position and its last two rows for all flags at once;
+    those tail rows (two per group) are joined by table position to each
+    group's first position, and the result, one row per group, joins back on
+    the group key, on which the rows are already partitioned.
     """
+    flags = list(flags)
     w = _window(group, order)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*group))
-    with_n = df.withColumn("__n", n)
+    with_n = df.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*group)))
+    last = F.col(pos) == F.col("__n")
+    second = F.col(pos) == F.col("__n") - 1
     groups = with_n.groupBy(*group).agg(
         F.min(global_pos).alias("__k1"),
         F.max(global_pos).alias("__klast"),
-        F.max(F.when(F.col(pos) == F.col("__n"), F.col(flag))).alias("__last"),
-        F.max(F.when(F.col(pos) == F.col("__n") - 1, F.col(flag))).alias("__second"),
+        *[F.max(F.when(last, F.col(f))).alias(f"__last_{f}") for f in flags],
+        *[F.max(F.when(second, F.col(f))).alias(f"__second_{f}") for f in flags],
     )
-    tails = groups.select(
-        F.explode(F.array(
-            F.struct(F.col("__klast").alias("k"), F.col("__last").alias("f")),
-            F.struct((F.col("__klast") - 1).alias("k"), F.col("__second").alias("f")),
-        )).alias("t")).select(F.col("t.k").alias("__tk"), F.col("t.f").alias("__tf"))
-    tails = tails.filter(F.col("__tf").isNotNull())
-    t1 = tails.select(F.col("__tk").alias("__k1m1"), F.col("__tf").alias("__a"))
-    t2 = tails.select(F.col("__tk").alias("__k1m2"), F.col("__tf").alias("__b"))
+    tails = groups.select(F.explode(F.array(
+        F.struct(F.col("__klast").alias("k"), *[F.col(f"__last_{f}").alias(f) for f in flags]),
+        F.struct((F.col("__klast") - 1).alias("k"), *[F.col(f"__second_{f}").alias(f) for f in flags]),
+    )).alias("t")).select("t.*").filter(F.col(flags[0]).isNotNull())
+    t1 = tails.select(F.col("k").alias("__k1m1"), *[F.col(f).alias(f"__a_{f}") for f in flags])
+    t2 = tails.select(F.col("k").alias("__k1m2"), *[F.col(f).alias(f"__b_{f}") for f in flags])
     heads = (groups.select(*group, "__k1")
              .join(t1, F.col("__k1m1") == F.col("__k1") - 1, "left")
              .join(t2, F.col("__k1m2") == F.col("__k1") - 2, "left")
-             .select(*group, "__a", "__b"))
+             .drop("__k1", "__k1m1", "__k1m2"))
     out = with_n.drop("__n").join(heads, list(group), "left")
-    p1 = F.when(F.col(pos) == 1, F.col("__a")).otherwise(F.lag(F.col(flag), 1).over(w))
-    p2 = (F.when(F.col(pos) == 1, F.col("__b"))
-          .when(F.col(pos) == 2, F.col("__a"))
-          .otherwise(F.lag(F.col(flag), 2).over(w)))
-    return out.withColumn(prev1, p1).withColumn(prev2, p2).drop("__a", "__b")
+    for f in flags:
+        p1 = F.when(F.col(pos) == 1, F.col(f"__a_{f}")).otherwise(F.lag(F.col(f), 1).over(w))
+        p2 = (F.when(F.col(pos) == 1, F.col(f"__b_{f}"))
+              .when(F.col(pos) == 2, F.col(f"__a_{f}"))
+              .otherwise(F.lag(F.col(f), 2).over(w)))
+        out = out.withColumn(f"__p1_{f}", p1).withColumn(f"__p2_{f}", p2)
+    return out.drop(*[c for f in flags for c in (f"__a_{f}", f"__b_{f}")])
 
 
 def literal_run_ids(flag: Column, prev1: Column, prev2: Column, global_pos: Column) -> Column:

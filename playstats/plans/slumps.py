@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 
 from playstats.operators.guards import guarded_left_join
 from playstats.operators.sequence import (
+    literal_run_ids,
     percentile_flag,
     previous_flags_table_wide,
     run_ids,
     running_mean,
     table_wide_positions,
-    literal_run_ids,
 )
 
 KEYS = ("mlb_season", "batter")
@@ -117,7 +117,7 @@ def slump_detail(games: DataFrame, specs: Sequence[SlumpSpec] = DEFAULT_SPECS,
     base = games.select(*KEYS, *ORDER, *[s.metric for s in specs])
     if mode == "corrected":
         df = base
-        for i, s in enumerate(specs):
+        for s in specs:
             df = running_mean(df, KEYS, ORDER, s.metric, s.mean_col, pos="__pos")
         df = df.withColumn("increment_index", F.col("__pos").cast("bigint"))
     else:
@@ -129,15 +129,15 @@ def slump_detail(games: DataFrame, specs: Sequence[SlumpSpec] = DEFAULT_SPECS,
     for s in specs:
         df = percentile_flag(df, KEYS, s.mean_col, s.percentile, s.direction,
                              s.threshold_col, s.flag_col)
-    for s in specs:
-        if mode == "corrected":
+    if mode == "corrected":
+        for s in specs:
             df = run_ids(df, KEYS, ORDER, s.flag_col, "__pos", s.id_col)
-        else:
-            df = previous_flags_table_wide(df, KEYS, ORDER, s.flag_col, "__pos", "__k",
-                                           "__p1", "__p2")
-            df = df.withColumn(s.id_col, literal_run_ids(F.col(s.flag_col), F.col("__p1"),
-                                                         F.col("__p2"), F.col("__k")))
-            df = df.drop("__p1", "__p2")
+    else:
+        df = previous_flags_table_wide(df, KEYS, ORDER, [s.flag_col for s in specs], "__pos", "__k")
+        for s in specs:
+            f = s.flag_col
+            df = df.withColumn(s.id_col, literal_run_ids(F.col(f), F.col(f"__p1_{f}"),
+                                                         F.col(f"__p2_{f}"), F.col("__k")))
     cols = [*KEYS, *ORDER]
     for s in specs:
         cols += [s.metric, s.mean_col, s.threshold_col, s.flag_col]
@@ -184,27 +184,27 @@ def slump_features(games: DataFrame, specs: Sequence[SlumpSpec] = DEFAULT_SPECS,
 
 
 def slump_runs(games: DataFrame, specs: Sequence[SlumpSpec] = DEFAULT_SPECS) -> DataFrame:
-    """One row per slump run (corrected reading): first and last game and length."""
+    """One row per slump run (corrected reading): first and last game and length.
+
+    Every detail row is turned into one (metric, run id) row per metric, so
+    all metrics are grouped in a single aggregate over one detail pass.
+    """
     detail = slump_detail(games, specs, "corrected")
-    parts = []
-    for s in specs:
-        first = F.min(F.struct("game_date", "game_id"))
-        last = F.max(F.struct("game_date", "game_id"))
-        parts.append(
-            detail.filter(F.col(s.id_col).isNotNull())
-            .groupBy(*KEYS, F.col(s.id_col).alias("slump_id"))
-            .agg(first.alias("__first"), last.alias("__last"),
-                 F.count(F.lit(1)).alias("games"))
-            .select(F.lit(s.metric).alias("metric"), *KEYS, "slump_id",
+    per_metric = F.explode(F.array(*[
+        F.struct(F.lit(s.metric).alias("metric"), F.col(s.id_col).alias("slump_id")) for s in specs]))
+    runs = (detail.select(*KEYS, *ORDER, per_metric.alias("m"))
+            .select("m.metric", *KEYS, "m.slump_id", *ORDER)
+            .filter(F.col("slump_id").isNotNull()))
+    first = F.min(F.struct("game_date", "game_id"))
+    last = F.max(F.struct("game_date", "game_id"))
+    return (runs.groupBy("metric", *KEYS, "slump_id")
+            .agg(first.alias("__first"), last.alias("__last"), F.count(F.lit(1)).alias("games"))
+            .select("metric", *KEYS, "slump_id",
                     F.col("__first.game_date").alias("first_game_date"),
                     F.col("__first.game_id").alias("first_game_id"),
                     F.col("__last.game_date").alias("last_game_date"),
                     F.col("__last.game_id").alias("last_game_id"),
                     "games"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def slump_preview(detail: DataFrame, n: int = 2000) -> DataFrame:
