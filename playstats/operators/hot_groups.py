@@ -1,0 +1,138 @@
+"""Sequence statistics for groups too large for one task.
+
+A window partitioned by group sends each group to one task, which is right
+for ordinary groups and wrong for a hot key that holds a large share of all
+rows.  The functions here give the same results for such groups while every
+step is either a map-side-combined aggregate, a small per-group table, or a
+window over a bounded slice of the group:
+
+* running values in (date, id) order are computed inside date chunks of the
+  group and shifted by the totals of the earlier chunks;
+* order statistics (the k-th smallest value of a group) are found by
+  histogram refinement: bucket counts locate the bucket holding rank k, and
+  only that bucket's rows are ranked, after a second refinement round;
+* run starts and run ids in (date, id) order use the same date chunks, with
+  the last flag and the last run start of earlier chunks carried in.
+
+The steps reuse their inputs several times, so the callers cut the lineage
+with ``DataFrame.checkpoint`` (reliable, in the session's checkpoint folder)
+between steps; otherwise each reuse would recompute, and the plan would grow
+with every step.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Number of value buckets per refinement round.
+BUCKETS = 1024
+
+
+def chunked_running(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[str],
+                    values: Sequence[str], pos: str) -> DataFrame:
+    """Position in the group and running sums, for order = (chunk, rest of order).
+
+    ``chunk`` must be the first order column.  Adds ``pos`` and ``__run_v``
+    for each value ``v``.
+    """
+    group, order = list(group), list(order)
+    if order[0] != chunk:
+        raise ValueError("the chunk column must lead the order")
+    cw = Window.partitionBy(*group, chunk).orderBy(*order[1:])
+    so_far = cw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("__lpos", F.row_number().over(cw))
+    for v in values:
+        local = local.withColumn(f"__lrun_{v}", F.sum(v).over(so_far))
+    chunks = df.groupBy(*group, chunk).agg(F.count(F.lit(1)).alias("__cn"),
+                                           *[F.sum(v).alias(f"__ct_{v}") for v in values])
+    before = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select(*group, chunk,
+                           F.coalesce(F.sum("__cn").over(before), F.lit(0)).alias("__cn_before"),
+                           *[F.coalesce(F.sum(f"__ct_{v}").over(before), F.lit(0)).alias(f"__cb_{v}")
+                             for v in values])
+    # One row per (hot group, date): small by construction, so broadcast.
+    out = local.join(F.broadcast(chunks), [*group, chunk])
+    out = out.withColumn(pos, F.col("__cn_before") + F.col("__lpos"))
+    for v in values:
+        out = out.withColumn(f"__run_{v}", F.col(f"__cb_{v}") + F.col(f"__lrun_{v}"))
+    return out.drop("__lpos", "__cn_before", *[c for v in values for c in (f"__lrun_{v}", f"__cb_{v}")])
+
+
+def _bucket(value: str, lo: str, hi: str):
+    span = F.col(hi) - F.col(lo)
+    raw = F.floor((F.col(value) - F.col(lo)) / span * F.lit(BUCKETS))
+    return F.when(span <= 0, F.lit(0)).otherwise(F.least(raw, F.lit(BUCKETS - 1))).cast("int")
+
+
+def order_statistics(df: DataFrame, group: Sequence[str], value: str, ranks: DataFrame,
+                     rank: str = "rank", out: str = "value", rounds: int = 2) -> DataFrame:
+    """For each (group, rank) row of ``ranks``, the rank-th smallest ``value`` of the group.
+
+    ``ranks`` holds the group columns and a 1-based ``rank``; it has a few
+    rows per group and is broadcast.  Each round counts the rows per value
+    bucket (an aggregate with map-side combine), keeps only the bucket that
+    holds the wanted rank and narrows the value range to it.  The rows left
+    after the last round are ranked exactly; a bucket of equal values needs
+    no ranking at all.
+    """
+    group = list(group)
+    keys = [*group, "__rank"]
+    wanted = ranks.select(*group, F.col(rank).cast("long").alias("__rank"))
+    bounds = df.groupBy(*group).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
+    # One row per wanted rank of a hot group: few rows, so broadcast.
+    targets = F.broadcast(wanted.join(F.broadcast(bounds), group)
+                          .withColumn("__k", F.col("__rank")))
+    current = df.select(*group, F.col(value).alias("__v")).join(targets.drop("__k"), group)
+    for _ in range(rounds):
+        current = current.withColumn("__b", _bucket("__v", "__lo", "__hi"))
+        hist = current.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__bn"),
+                                                 F.min("__v").alias("__blo"),
+                                                 F.max("__v").alias("__bhi"))
+        cum = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+        hist = hist.withColumn("__before", F.coalesce(F.sum("__bn").over(cum), F.lit(0)))
+        hit = (hist.join(targets.select(*keys, "__k"), keys)
+               .filter((F.col("__k") > F.col("__before"))
+                       & (F.col("__k") <= F.col("__before") + F.col("__bn")))
+               .select(*keys, "__b", (F.col("__k") - F.col("__before")).alias("__k"),
+                       F.col("__blo").alias("__lo"), F.col("__bhi").alias("__hi")))
+        targets = F.broadcast(hit.checkpoint())
+        current = current.drop("__lo", "__hi").join(targets.drop("__k"), [*keys, "__b"]).drop("__b")
+        # After the first round only the rows of one bucket per rank are left.
+        current = current.checkpoint()
+        targets = targets.drop("__b")
+    flat = targets.filter(F.col("__lo") == F.col("__hi")).select(*keys, F.col("__lo").alias(out))
+    spread = targets.filter(F.col("__lo") < F.col("__hi")).select(*keys, "__k")
+    w = Window.partitionBy(*keys).orderBy("__v")
+    ranked = (current.join(spread, keys)
+              .withColumn("__rn", F.row_number().over(w))
+              .filter(F.col("__rn") == F.col("__k"))
+              .select(*keys, F.col("__v").alias(out)))
+    return flat.unionByName(ranked).withColumnRenamed("__rank", rank)
+
+
+def chunked_run_ids(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[str],
+                    flag: str, pos: str, out: str) -> DataFrame:
+    """Gaps-and-islands run ids in (chunk, rest of order) order, computed chunk by chunk.
+
+    The first row of a chunk takes the previous flag from the last row of the
+    group's previous chunk, and the running last start from earlier chunks.
+    """
+    group, order = list(group), list(order)
+    cw = Window.partitionBy(*group, chunk).orderBy(*order[1:])
+    so_far = cw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tails = df.groupBy(*group, chunk).agg(F.max_by(F.col(flag), F.col(pos)).alias("__last_flag"))
+    gw = Window.partitionBy(*group).orderBy(chunk)
+    tails = tails.withColumn("__prev_flag", F.lag("__last_flag", 1, 0).over(gw)).drop("__last_flag")
+    with_prev = df.join(F.broadcast(tails), [*group, chunk])
+    prev = F.coalesce(F.lag(F.col(flag), 1).over(cw), F.col("__prev_flag"))
+    starts = with_prev.withColumn("__start", F.when((F.col(flag) == 1) & (prev == 0), F.col(pos)))
+    chunk_starts = starts.groupBy(*group, chunk).agg(F.max("__start").alias("__cmax"))
+    earlier = gw.rowsBetween(Window.unboundedPreceding, -1)
+    chunk_starts = chunk_starts.withColumn("__carry", F.max("__cmax").over(earlier)).drop("__cmax")
+    runs = starts.join(F.broadcast(chunk_starts), [*group, chunk])
+    last_start = F.greatest(F.max("__start").over(so_far), F.col("__carry"))
+    return (runs.withColumn(out, F.when(F.col(flag) == 1, last_start).cast("bigint"))
+            .drop("__prev_flag", "__start", "__carry"))

@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators.guards import guarded_left_join
+from playstats.operators.hot_groups import chunked_run_ids, chunked_running, order_statistics
+from playstats.sources.storage import checkpoint_root
 from playstats.operators.sequence import (
     literal_run_ids,
     percentile_flag,
@@ -40,6 +42,10 @@ KEYS = ("mlb_season", "batter")
 ORDER = ("game_date", "game_id")
 MODES = ("corrected", "literal")
 
+# Batter seasons with more games than this are split across tasks by date
+# instead of forming one window partition each.
+HOT_GROUP_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class SlumpSpec:
@@ -105,16 +111,100 @@ def player_season_totals(games: DataFrame) -> DataFrame:
                  F.sum("strikeouts").cast("bigint").alias("strikeouts")))
 
 
+def _detail_columns(specs: Sequence[SlumpSpec]) -> list[str]:
+    cols = [*KEYS, *ORDER]
+    for s in specs:
+        cols += [s.metric, s.mean_col, s.threshold_col, s.flag_col]
+    cols.append("increment_index")
+    cols += [s.id_col for s in specs]
+    return cols
+
+
+def _hot_thresholds(means: DataFrame, sizes: DataFrame, s: SlumpSpec) -> DataFrame:
+    """Per hot batter season: the percentile threshold and the value a row is compared with.
+
+    The threshold interpolates the order statistics at the two positions
+    around (n - 1) q / 100, as the exact percentile does; the flag compares
+    with the order statistic at the rank given by the integer identity.
+    """
+    n = F.col("__n")
+    q = s.percentile
+    position = (n - 1).cast("double") * F.lit(q / 100.0)
+    exact = F.lit(q) * (n - 1)
+    flag_rank = (F.lit(1) + F.floor(exact / 100) if s.direction == "low"
+                 else F.lit(1) + F.ceil(exact / 100)).cast("long")
+    groups = sizes.select(*KEYS, position.alias("__p"),
+                          (F.floor(position) + 1).cast("long").alias("__rlo"),
+                          (F.ceil(position) + 1).cast("long").alias("__rhi"),
+                          flag_rank.alias("__rflag"))
+    ranks = groups.select(*KEYS, F.explode(F.array_distinct(F.array("__rlo", "__rhi", "__rflag")))
+                          .alias("rank"))
+    stats = order_statistics(means, KEYS, s.mean_col, ranks, "rank", "__value")
+    # One row per hot batter season: small by construction.
+    per = (stats.join(F.broadcast(groups), list(KEYS)).groupBy(*KEYS)
+           .agg(F.max(F.when(F.col("rank") == F.col("__rlo"), F.col("__value"))).alias("__vlo"),
+                F.max(F.when(F.col("rank") == F.col("__rhi"), F.col("__value"))).alias("__vhi"),
+                F.max(F.when(F.col("rank") == F.col("__rflag"), F.col("__value"))).alias("__vflag"),
+                F.first("__p").alias("__p"), F.first("__rlo").alias("__rlo"),
+                F.first("__rhi").alias("__rhi")))
+    lower, higher = F.col("__rlo") - 1, F.col("__rhi") - 1
+    threshold = (F.when((F.col("__rlo") == F.col("__rhi")) | (F.col("__vlo") == F.col("__vhi")),
+                        F.col("__vlo"))
+                 .otherwise((higher - F.col("__p")) * F.col("__vlo")
+                            + (F.col("__p") - lower) * F.col("__vhi")))
+    return per.select(*KEYS, threshold.alias(s.threshold_col),
+                      F.col("__vflag").alias(f"__vflag_{s.metric}")).checkpoint()
+
+
+def _hot_detail(hot: DataFrame, sizes: DataFrame, specs: Sequence[SlumpSpec]) -> DataFrame:
+    """Corrected detail for batter seasons too large for one task (see ``hot_groups``).
+
+    ``sizes`` has one row per hot batter season with its game count ``__n``.
+    """
+    checkpoint_root(hot.sparkSession)
+    df = chunked_running(hot, KEYS, "game_date", ORDER, [s.metric for s in specs], "__pos")
+    for s in specs:
+        df = df.withColumn(s.mean_col, F.col(f"__run_{s.metric}") / F.col("__pos"))
+    means = df.drop(*[f"__run_{s.metric}" for s in specs]).checkpoint()
+    flagged = means
+    for s in specs:
+        per = _hot_thresholds(means, sizes, s)
+        vflag = F.col(f"__vflag_{s.metric}")
+        cmp = (F.col(s.mean_col) <= vflag) if s.direction == "low" else (F.col(s.mean_col) >= vflag)
+        flagged = (flagged.join(F.broadcast(per), list(KEYS))
+                   .withColumn(s.flag_col, F.when(cmp, F.lit(1)).otherwise(F.lit(0)))
+                   .drop(f"__vflag_{s.metric}"))
+    out = flagged.checkpoint()
+    for s in specs:
+        out = chunked_run_ids(out, KEYS, "game_date", ORDER, s.flag_col, "__pos", s.id_col).checkpoint()
+    out = out.withColumn("increment_index", F.col("__pos").cast("bigint"))
+    return out.select(*_detail_columns(specs))
+
+
 def slump_detail(games: DataFrame, specs: Sequence[SlumpSpec] = DEFAULT_SPECS,
-                 mode: str = "corrected") -> DataFrame:
+                 mode: str = "corrected", hot_group_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Per batter game: running mean, threshold, flag, position and run id per metric.
 
     ``increment_index`` is the game's position in its batter season
-    (corrected) or in the whole sorted table (literal).
+    (corrected) or in the whole sorted table (literal).  In corrected mode,
+    batter seasons with more than ``hot_group_rows`` games are computed by
+    date chunks and histogram order statistics instead of one window
+    partition each (``None`` turns the split off); the results are the same.
     """
     _check_mode(mode)
     specs = list(specs)
     base = games.select(*KEYS, *ORDER, *[s.metric for s in specs])
+    if mode == "corrected" and hot_group_rows is not None:
+        sizes = base.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__n")).filter(
+            F.col("__n") > F.lit(hot_group_rows))
+        if sizes.limit(1).count() > 0:
+            # At most (rows / hot_group_rows) hot batter seasons: small by construction.
+            sizes = sizes.checkpoint()
+            hot_keys = F.broadcast(sizes)
+            normal = base.join(hot_keys, list(KEYS), "left_anti")
+            hot = base.join(hot_keys, list(KEYS), "inner")
+            return (slump_detail(normal, specs, mode, None)
+                    .unionByName(_hot_detail(hot, sizes, specs)))
     if mode == "corrected":
         df = base
         for s in specs:
@@ -138,12 +228,7 @@ def slump_detail(games: DataFrame, specs: Sequence[SlumpSpec] = DEFAULT_SPECS,
             f = s.flag_col
             df = df.withColumn(s.id_col, literal_run_ids(F.col(f), F.col(f"__p1_{f}"),
                                                          F.col(f"__p2_{f}"), F.col("__k")))
-    cols = [*KEYS, *ORDER]
-    for s in specs:
-        cols += [s.metric, s.mean_col, s.threshold_col, s.flag_col]
-    cols.append("increment_index")
-    cols += [s.id_col for s in specs]
-    return df.select(*cols)
+    return df.select(*_detail_columns(specs))
 
 
 def metric_detail(detail: DataFrame, spec: SlumpSpec) -> DataFrame:

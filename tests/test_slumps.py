@@ -120,3 +120,18 @@ def test_unknown_metric_and_mode(spark):
         slumps.spec_for("walks")
     with pytest.raises(ValueError):
         slumps.slump_detail(games_df(spark, SEQ_HITS, "hits"), mode="other")
+
+
+@pytest.mark.parametrize("threshold", [0, 30])
+def test_hot_batter_seasons_split_by_date_give_same_detail(spark, medium_dir, threshold):
+    """Batter seasons above the threshold go through date chunks and order statistics."""
+    from playstats import jobs
+    from tests.compare import rows_of_spark
+    games = jobs._games(spark, medium_dir)
+    plain = rows_of_spark(slumps.slump_detail(games, hot_group_rows=None))
+    split = rows_of_spark(slumps.slump_detail(games, hot_group_rows=threshold))
+
+    def key(r):
+        return tuple((x is None, x if x is not None else 0) for x in r)
+
+    assert sorted(plain, key=key) == sorted(split, key=key)
