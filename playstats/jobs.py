@@ -384,3 +384,17 @@ def streaming_slump_features(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _run_rollups(spark, data_dir, "streaming_slump_features", totals=False,
                          slump_features=True)
     return current_slump_features(spark, paths.feature_log)
+
+
+# Profiles
+
+def batter_career_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batter: first and last season, seasons played and gap years."""
+    from playstats.plans.profiles import batter_career_spans as spans
+    return spans(_prepared(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and file year: plays, late plays and the largest delay in days."""
+    from playstats.plans.profiles import late_arrival_profile as profile
+    return profile(_prepared(spark, data_dir))
