@@ -41,24 +41,17 @@ def running_mean(df: DataFrame, group: Sequence[str], order: Sequence[str], valu
             .withColumn(out, F.sum(F.col(value)).over(so_far) / F.col(pos)))
 
 
-def table_wide_positions(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                         values: Sequence[str], pos: str = "__pos",
-                         global_pos: str = "__k") -> DataFrame:
-    """Row numbers and running sums over the whole table sorted by ``group`` then ``order``.
+def table_offsets(df: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per group: rows and value totals of all groups before it in table order.
 
-    ``group`` must start with the season column.  Adds ``pos`` (position in
-    the group), ``global_pos`` (position in the table) and, for each value
-    ``v``, ``__run_v`` (running sum in the table, never reset).
+    ``group`` must start with the season column.  Returns the group columns,
+    ``__off_n`` and ``__off_v`` for each value.  One row per group; the
+    windows run over that small table, partitioned by season, plus a window
+    over one row per season.
     """
     group = list(group)
     if group[0] != SEASON:
         raise ValueError(f"the first group column must be {SEASON!r}")
-    w = _window(group, order)
-    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn(pos, F.row_number().over(w))
-    for v in values:
-        local = local.withColumn(f"__local_{v}", F.sum(F.col(v)).over(so_far))
-
     totals = [F.count(F.lit(1)).alias("__n")] + [F.sum(F.col(v)).alias(f"__tot_{v}") for v in values]
     groups = df.groupBy(*group).agg(*totals)
 
@@ -80,13 +73,17 @@ def table_wide_positions(df: DataFrame, group: Sequence[str], order: Sequence[st
           for v in values])
 
     # One row per season: small by construction, so it is broadcast.
-    offsets = groups.join(F.broadcast(season_off), SEASON).select(
+    return groups.join(F.broadcast(season_off), SEASON).select(
         *group,
         (F.col("__season_n_before") + F.col("__n_before")).alias("__off_n"),
         *[(F.col(f"__season_before_{v}") + F.col(f"__before_{v}")).alias(f"__off_{v}")
           for v in values])
 
-    out = local.join(offsets, group)
+
+def with_table_positions(local: DataFrame, offsets: DataFrame, group: Sequence[str],
+                         values: Sequence[str], pos: str, global_pos: str) -> DataFrame:
+    """Shift in-group positions and running sums (``__local_v``) by the group offsets."""
+    out = local.join(offsets, list(group))
     out = out.withColumn(global_pos, F.col("__off_n") + F.col(pos))
     for v in values:
         out = out.withColumn(f"__run_{v}", F.col(f"__off_{v}") + F.col(f"__local_{v}"))
@@ -94,6 +91,37 @@ def table_wide_positions(df: DataFrame, group: Sequence[str], order: Sequence[st
     return out.drop(*drop)
 
 
+def table_wide_positions(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                         values: Sequence[str], pos: str = "__pos",
+                         global_pos: str = "__k") -> DataFrame:
+    """Row numbers and running sums over the whole table sorted by ``group`` then ``order``.
+
+    ``group`` must start with the season column.  Adds ``pos`` (position in
+    the group), ``global_pos`` (position in the table) and, for each value
+    ``v``, ``__run_v`` (running sum in the table, never reset).
+    """
+    group = list(group)
+    w = _window(group, order)
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn(pos, F.row_number().over(w))
+    for v in values:
+        local = local.withColumn(f"__local_{v}", F.sum(F.col(v)).over(so_far))
+    return with_table_positions(local, table_offsets(df, group, values), group, values, pos, global_pos)
+
+
+def previous_flags_by_position(df: DataFrame, flags: Sequence[str], global_pos: str) -> DataFrame:
+    """``__p1_f`` and ``__p2_f``: flag ``f`` of the rows at table positions k-1 and k-2.
+
+    Two equi-joins on the table position, which is unique and spread evenly,
+    so no key is hot; used when some groups are too large for a window.
+    """
+    flags = list(flags)
+    k = F.col(global_pos)
+    one = df.select((k + 1).alias(global_pos), *[F.col(f).alias(f"__p1_{f}") for f in flags])
+    two = df.select((k + 2).alias(global_pos), *[F.col(f).alias(f"__p2_{f}") for f in flags])
+    return df.join(one, global_pos, "left").join(two, global_pos, "left")
+
+
 def percentile_flag(df: DataFrame, group: Sequence[str], value: str, q: int, direction: str,
                     threshold: str, flag: str) -> DataFrame:
     """Group percentile of ``value`` and the slump flag against it.

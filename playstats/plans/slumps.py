@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstats.operators.guards import guarded_left_join
@@ -32,10 +32,13 @@ from playstats.sources.storage import checkpoint_root
 from playstats.operators.sequence import (
     literal_run_ids,
     percentile_flag,
+    previous_flags_by_position,
     previous_flags_table_wide,
     run_ids,
     running_mean,
+    table_offsets,
     table_wide_positions,
+    with_table_positions,
 )
 
 KEYS = ("mlb_season", "batter")
@@ -181,23 +184,78 @@ def _hot_detail(hot: DataFrame, sizes: DataFrame, specs: Sequence[SlumpSpec]) ->
     return out.select(*_detail_columns(specs))
 
 
+def _hot_literal_detail(base: DataFrame, sizes: DataFrame, specs: Sequence[SlumpSpec]) -> DataFrame:
+    """Literal detail when some batter seasons are too large for one task.
+
+    Ordinary batter seasons use windows; hot ones use date chunks and order
+    statistics.  Table positions come from the shared group offsets, and the
+    two previous rows' flags are looked up by table position for all rows.
+    """
+    checkpoint_root(base.sparkSession)
+    metrics = [s.metric for s in specs]
+    keys = list(KEYS)
+    hot_keys = F.broadcast(sizes.select(*keys))
+    offsets = table_offsets(base, keys, metrics).checkpoint()
+
+    normal = base.join(hot_keys, keys, "left_anti")
+    w = Window.partitionBy(*keys).orderBy(*ORDER)
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    normal_local = normal.withColumn("__pos", F.row_number().over(w))
+    for m in metrics:
+        normal_local = normal_local.withColumn(f"__local_{m}", F.sum(m).over(so_far))
+    normal_out = with_table_positions(normal_local, offsets, keys, metrics, "__pos", "__k")
+
+    hot = base.join(hot_keys, keys, "left_semi")
+    hot_local = chunked_running(hot, keys, "game_date", list(ORDER), metrics, "__pos")
+    hot_local = hot_local.withColumnsRenamed({f"__run_{m}": f"__local_{m}" for m in metrics})
+    # Offsets of the hot batter seasons only: one row each, so broadcast.
+    hot_offsets = F.broadcast(offsets.join(hot_keys, keys, "left_semi"))
+    hot_out = with_table_positions(hot_local, hot_offsets, keys, metrics, "__pos", "__k")
+
+    for s in specs:
+        normal_out = normal_out.withColumn(s.mean_col, F.col(f"__run_{s.metric}") / F.col("__k"))
+        hot_out = hot_out.withColumn(s.mean_col, F.col(f"__run_{s.metric}") / F.col("__k"))
+    hot_out = hot_out.checkpoint()
+    for s in specs:
+        normal_out = percentile_flag(normal_out, keys, s.mean_col, s.percentile, s.direction,
+                                     s.threshold_col, s.flag_col)
+        per = _hot_thresholds(hot_out, sizes, s)
+        vflag = F.col(f"__vflag_{s.metric}")
+        cmp = (F.col(s.mean_col) <= vflag) if s.direction == "low" else (F.col(s.mean_col) >= vflag)
+        hot_out = (hot_out.join(F.broadcast(per), keys)
+                   .withColumn(s.flag_col, F.when(cmp, F.lit(1)).otherwise(F.lit(0)))
+                   .drop(f"__vflag_{s.metric}"))
+    cols = [*keys, *ORDER, "__k"]
+    for s in specs:
+        cols += [s.metric, s.mean_col, s.threshold_col, s.flag_col]
+    flagged = normal_out.select(*cols).unionByName(hot_out.select(*cols)).checkpoint()
+    df = previous_flags_by_position(flagged, [s.flag_col for s in specs], "__k")
+    for s in specs:
+        f = s.flag_col
+        df = df.withColumn(s.id_col, literal_run_ids(F.col(f), F.col(f"__p1_{f}"),
+                                                     F.col(f"__p2_{f}"), F.col("__k")))
+    return df.withColumn("increment_index", F.col("__k").cast("bigint")).select(*_detail_columns(specs))
+
+
 def slump_detail(games: DataFrame, specs: Sequence[SlumpSpec] = DEFAULT_SPECS,
                  mode: str = "corrected", hot_group_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Per batter game: running mean, threshold, flag, position and run id per metric.
 
     ``increment_index`` is the game's position in its batter season
-    (corrected) or in the whole sorted table (literal).  In corrected mode,
-    batter seasons with more than ``hot_group_rows`` games are computed by
-    date chunks and histogram order statistics instead of one window
-    partition each (``None`` turns the split off); the results are the same.
+    (corrected) or in the whole sorted table (literal).  Batter seasons with
+    more than ``hot_group_rows`` games are computed by date chunks and
+    histogram order statistics instead of one window partition each
+    (``None`` turns the split off); the results are the same.
     """
     _check_mode(mode)
     specs = list(specs)
     base = games.select(*KEYS, *ORDER, *[s.metric for s in specs])
-    if mode == "corrected" and hot_group_rows is not None:
+    if hot_group_rows is not None:
         sizes = base.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__n")).filter(
             F.col("__n") > F.lit(hot_group_rows))
-        if sizes.limit(1).count() > 0:
+        if mode == "literal" and sizes.limit(1).count() > 0:
+            return _hot_literal_detail(base, sizes.checkpoint(), specs)
+        if mode == "corrected" and sizes.limit(1).count() > 0:
             # At most (rows / hot_group_rows) hot batter seasons: small by construction.
             sizes = sizes.checkpoint()
             hot_keys = F.broadcast(sizes)

@@ -135,3 +135,18 @@ def test_hot_batter_seasons_split_by_date_give_same_detail(spark, medium_dir, th
         return tuple((x is None, x if x is not None else 0) for x in r)
 
     assert sorted(plain, key=key) == sorted(split, key=key)
+
+
+@pytest.mark.parametrize("threshold", [0, 30])
+def test_hot_batter_seasons_split_give_same_literal_detail(spark, medium_dir, threshold):
+    """The table-wide reading, with some or all batter seasons treated as hot."""
+    from playstats import jobs
+    from tests.compare import rows_of_spark
+    games = jobs._games(spark, medium_dir)
+    plain = rows_of_spark(slumps.slump_detail(games, mode="literal", hot_group_rows=None))
+    split = rows_of_spark(slumps.slump_detail(games, mode="literal", hot_group_rows=threshold))
+
+    def key(r):
+        return tuple((x is None, x if x is not None else 0) for x in r)
+
+    assert sorted(plain, key=key) == sorted(split, key=key)
