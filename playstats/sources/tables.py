@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 PLAY_EVENTS = "play_events"
 EVENT_LINES = "event_lines"
@@ -41,3 +42,15 @@ def read_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, COLUMN_LISTING)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A headered CSV file or folder (the listing, the glossary, exported plays).
+
+    With a schema the columns are typed by it; without one the types are
+    inferred, which costs an extra pass over the data.
+    """
+    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)

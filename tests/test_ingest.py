@@ -118,3 +118,30 @@ def test_csv_round_trip_keeps_odd_texts(spark, scratch):
     assert back == dict(rows)
     with open([os.path.join(scratch, f) for f in os.listdir(scratch) if f.endswith(".csv")][0]) as fh:
         assert fh.readline().strip() == "id,text"
+
+
+def test_ingest_from_csv_files(spark, raw, scratch):
+    """The same lines written as yearly files give the same plays and quarantine."""
+    from playstats.sources.event_files import read_event_files
+    from playstats.sources.tables import read_csv_table
+    lines, listing, glossary = raw
+    folder = os.path.join(scratch, "files")
+    os.makedirs(folder)
+    for year in (2014, 2015, 2016):
+        with open(os.path.join(folder, f"all{year}.csv"), "w", newline="") as fh:
+            for _, name, text in LINES:
+                if name == f"all{year}.csv":
+                    fh.write(text + "\n")
+    with open(os.path.join(folder, "listing.csv"), "w") as fh:
+        fh.write("position,description\n" + "".join(f"{i},{d}\n" for i, d in enumerate(FIELDS, 1)))
+    from_files = read_event_files(spark, folder, 2014, 2016)
+    listing_csv = read_csv_table(spark, os.path.join(folder, "listing.csv"))
+    paths = ingest.ingest_event_files(spark, from_files, listing_csv, glossary, 2014, 2016,
+                                      os.path.join(scratch, "out"))
+    assert spark.read.parquet(paths.prepared).count() == 5
+    reasons = sorted(r.reason for r in spark.read.parquet(paths.quarantine).collect())
+    assert reasons == sorted(["empty", "malformed", "malformed", "malformed", "bad_date", "bad_number",
+                              "bad_number", "bad_date", "bad_date"])
+    from pyspark.errors import AnalysisException
+    with pytest.raises(AnalysisException):
+        read_event_files(spark, folder, 2013, 2014).count()
