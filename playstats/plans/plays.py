@@ -37,6 +37,25 @@ def order_columns(df: DataFrame, first: Sequence[str], keep_rest: bool = True) -
     return df.select(*first, *rest)
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Give columns their domain names; names not present are an error."""
+    missing = [c for c in mapping if c not in df.columns]
+    if missing:
+        raise ValueError(f"no such columns: {missing}")
+    return df.withColumnsRenamed(mapping)
+
+
+def union_seasons(frames: Sequence[DataFrame]) -> DataFrame:
+    """Append per-season tables by column name, keeping duplicates; a missing column is null."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def prepare_plays(df: DataFrame, resolved_glossary: DataFrame | None = None,
                   hit_types: bool = True) -> DataFrame:
     """Enrich plays with date, season, event name, flags and hit type.

@@ -350,9 +350,14 @@ def slump_runs(games: DataFrame, specs: Sequence[SlumpSpec] = DEFAULT_SPECS) ->
                     "games"))
 
 
+def sort_games(df: DataFrame) -> DataFrame:
+    """Rows in season, batter, date and game order, for output."""
+    return df.orderBy(*KEYS, *ORDER)
+
+
 def slump_preview(detail: DataFrame, n: int = 2000) -> DataFrame:
     """The first ``n`` detail rows in season, batter and game order (a top-n sort)."""
-    return detail.orderBy(*KEYS, *ORDER).limit(n)
+    return sort_games(detail).limit(n)
 
 
 def player_season_features(games: DataFrame, specs: Sequence[SlumpSpec] = DEFAULT_SPECS,

@@ -94,3 +94,14 @@ def test_game_sample_is_exact(spark):
     assert plays.game_sample(prepared, "ANA201404010").count() == 3
     assert plays.default_sample_game(prepared, 2014) == "ANA201404010"
     assert plays.game_sample(prepared, "NOPE").count() == 0
+
+
+def test_rename_and_union(spark):
+    a = spark.createDataFrame([(2014, 1)], "mlb_season int, sum bigint")
+    b = spark.createDataFrame([(2015, 2, "x")], "mlb_season int, sum bigint, note string")
+    renamed = plays.rename_columns(a, {"sum": "hits"})
+    assert renamed.columns == ["mlb_season", "hits"]
+    with pytest.raises(ValueError):
+        plays.rename_columns(a, {"nope": "x"})
+    both = plays.union_seasons([a, b, a])
+    assert both.count() == 3 and both.columns == ["mlb_season", "sum", "note"]
