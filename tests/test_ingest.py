@@ -71,7 +71,9 @@ def test_ingest_writes_seasons_and_reruns_without_duplicates(spark, raw, scratch
     assert first.count() == 5
     assert sorted(d for d in os.listdir(paths.prepared) if d.startswith("mlb_season=")) == \
         ["mlb_season=2014", "mlb_season=2016"]
-    again = ingest.ingest_event_files(spark, lines, listing, glossary, 2014, 2016, scratch)
+    again = ingest.ingest_event_files(spark, lines, listing, glossary, 2014, 2016, scratch,
+                                      analysis_level="game", min_hits=1)
+    assert spark.read.parquet(again.analysis).count() == 1
     assert spark.read.parquet(again.prepared).count() == 5
     assert spark.read.parquet(paths.quarantine).count() == 9
     assert spark.read.parquet(paths.sample).count() == 3
