@@ -150,3 +150,19 @@ def test_hot_batter_seasons_split_give_same_literal_detail(spark, medium_dir, th
         return tuple((x is None, x if x is not None else 0) for x in r)
 
     assert sorted(plain, key=key) == sorted(split, key=key)
+
+
+@pytest.mark.parametrize("mode", ["corrected", "literal"])
+def test_results_ignore_partitioning(spark, small_dir, mode):
+    """Input order and partition count do not change the features."""
+    from playstats import jobs
+    from tests.compare import rows_of_spark
+    games = jobs._games(spark, small_dir)
+    one = rows_of_spark(slumps.slump_features(games.coalesce(1), mode=mode))
+    many = rows_of_spark(slumps.slump_features(games.repartition(7, "game_id").sortWithinPartitions("hits"),
+                                               mode=mode))
+
+    def key(r):
+        return tuple((x is None, x if x is not None else 0) for x in r)
+
+    assert sorted(one, key=key) == sorted(many, key=key)
