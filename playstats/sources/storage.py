@@ -2,9 +2,9 @@
 
 Jobs write under the session's checkpoint folder (``spark.checkpoint.dir``),
 which on a cluster names shared storage that survives the loss of an
-executor.  Only when the session names no folder, as in a local test, does a
-fresh temporary folder take its place.  Every run gets its own sub-folder, so
-runs never overwrite each other.
+executor.  A local session that names no folder gets a fresh temporary one; on
+a cluster the setting is required, since executors do not see each other's
+disks.  Every run gets its own sub-folder, so runs never overwrite each other.
 """
 
 from __future__ import annotations
@@ -17,11 +17,14 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local folder if unset."""
+    """The session's checkpoint folder; only a local session may do without the setting."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="playstats-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
