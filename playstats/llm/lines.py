@@ -55,7 +55,8 @@ class HashedLines:
         self.starts = np.concatenate([[0], self.ends[:-1]]).astype(np.int64)
         self.sizes = self.ends - self.starts
         n = len(hashes)
-        self.sums = np.concatenate([[0], np.cumsum(hashes * _powers(_BASE, n)[:n])]).astype(np.uint64)
+        self.sums = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum(hashes * _powers(_BASE, n)[:n], out=self.sums[1:])
         self.back = _powers(_BACK, n + 1)
 
     def stretch(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:

@@ -19,6 +19,8 @@ from playstats.llm.storage import saved
 
 #: Times that a document may be taken.
 MOST_PASSES = 2
+#: Documents of each order of magnitude that may fill what whole documents leave of a quota.
+FILLERS = 4
 #: What is not white space between words.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -107,13 +109,13 @@ class Choice:
     """How often documents of a pattern are taken.
 
     All are ``passes`` times, and once more those up to ``last`` in the seeded
-    order and the one at ``extra``; the least long stands for none.
+    order and those at ``extra``; the least long as ``last`` stands for none.
     """
 
     pattern: str
     passes: int
     last: int
-    extra: int
+    extra: list[int]
 
 
 _LEAST = -(1 << 63)
@@ -129,7 +131,7 @@ def _choose(sized: DataFrame, rest: dict[str, int], passes: dict[str, int], docs
 
     Sums over equal stretches of the order tell in which stretch the cut lies;
     only documents in it are then looked at one by one.  What is still missing
-    is made up by the one later document that fits it best.
+    is made up by a few later documents.
     """
     spark = sized.sparkSession
     bits = max(1, min(20, (docs // 500).bit_length()))
@@ -147,12 +149,26 @@ def _choose(sized: DataFrame, rest: dict[str, int], passes: dict[str, int], docs
             .agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.struct("order", "upto"))).alias("end")))
     found = {r["pattern"]: (r["end"]["order"], r["rest"] - r["end"]["upto"]) if r["end"]
              else (max(_LEAST, (r["stretch"] << (64 - bits)) - 1), r["rest"] - r["before"]) for r in ends.collect()}
-    gaps = spark.createDataFrame([(p, last, gap) for p, (last, gap) in found.items()], "pattern string, last long, gap long")
-    off = F.abs(F.col("size") - F.col("gap"))
-    extra = {r["pattern"]: r["order"] for r in
-             sized.join(F.broadcast(gaps), "pattern").where((F.col("order") > F.col("last")) & (off < F.col("gap")))
-             .groupBy("pattern").agg(F.min(F.struct(off.alias("off"), "order")).alias("best")).select("pattern", "best.order").collect()}
-    return [Choice(p, passes[p], found.get(p, (_LEAST, 0))[0], extra.get(p, _LEAST)) for p in rest]
+    gaps = spark.createDataFrame([(p, last) for p, (last, _) in found.items()], "pattern string, last long")
+    # A few later documents of every order of magnitude are enough to fill the gap.
+    alike = Window.partitionBy("pattern", "magnitude").orderBy("order")
+    later: dict[str, list[tuple[int, int]]] = {}
+    for r in (sized.join(F.broadcast(gaps), "pattern").where((F.col("order") > F.col("last")) & (F.col("size") > 0))
+              .withColumn("magnitude", F.floor(F.log2("size"))).withColumn("n", F.row_number().over(alike))
+              .where(F.col("n") <= FILLERS).select("pattern", "size", "order").collect()):
+        later.setdefault(r["pattern"], []).append((r["size"], r["order"]))
+    return [Choice(p, passes[p], found.get(p, (_LEAST, 0))[0], _fill(found.get(p, (0, 0))[1], later.get(p, []))) for p in rest]
+
+
+def _fill(gap: int, later: list[tuple[int, int]]) -> list[int]:
+    """Orders of documents that together have about ``gap`` words: the largest that fits, again and again."""
+    taken = []
+    for size, order in sorted(later, reverse=True):
+        if size <= gap:
+            taken.append(order)
+            gap -= size
+    size, order = min((x for x in later if x[1] not in taken), default=(0, 0))
+    return [*taken, order] if 0 < size < 2 * gap else taken
 
 
 def with_copies(docs: DataFrame, sources: Column, quotas: dict[str | None, float], seed: int = 0,
@@ -177,9 +193,9 @@ def with_copies(docs: DataFrame, sources: Column, quotas: dict[str | None, float
     rest = {r["pattern"]: given[r["pattern"]] - full[r["pattern"]] * r["size"] for r in rows}
     chosen = _choose(sized, rest, full, sum(r["docs"] for r in rows)) if rows else []
     plan = docs.sparkSession.createDataFrame([(c.pattern, c.passes, c.last, c.extra) for c in chosen],
-                                             "_pattern string, _passes int, _last long, _extra long")
+                                             "_pattern string, _passes int, _last long, _extra array<long>")
     # One row for each pattern, all of which the driver has just held.
-    again = (F.col("_last") != _LEAST) & (order <= F.col("_last")) | (F.col("_extra") != _LEAST) & (order == F.col("_extra"))
+    again = (F.col("_last") != _LEAST) & (order <= F.col("_last")) | F.array_contains("_extra", order)
     return (docs.withColumn("_key", _key(sources)).join(F.broadcast(plan), F.col("_key") == F.col("_pattern"))
             .withColumn("copies", F.col("_passes") + again.cast("int"))
             .select(*(F.col(f"`{c}`") for c in docs.columns if c != "copies"), "copies"))
