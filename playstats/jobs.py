@@ -11,15 +11,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.operators.aggregates import season_span as _season_span
 from playstats.operators.lookup import collect_listing, listing_names, resolve_glossary
-from playstats.plans import dataset, distribution, forecast, ingest, plays, slumps
+from playstats.plans import dataset, distribution, forecast, ingest, plays, repeats, slump_choices, slumps
 from playstats.sources import tables
-from playstats.sources.sinks import read_csv, write_csv, write_partitioned, write_table
+from playstats.sources.sinks import read_csv, read_or_empty, write_csv, write_partitioned, write_table
 from playstats.sources.storage import new_run_dir
 
 MIN_YEAR = 2010
@@ -35,14 +34,6 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*df.columns)
 
 
-def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The Parquet table at ``path`` with ``like``'s columns; ``like`` itself when nothing was written."""
-    try:
-        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
-    except AnalysisException:
-        return like
-
-
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.prepared_plays_from(tables.read_play_events(spark, data_dir),
                                      tables.read_glossary(spark, data_dir))
@@ -102,14 +93,19 @@ def batting_totals_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.batting_totals(_prepared(spark, data_dir), "game")
 
 
+def _season_distribution(spark: SparkSession, data_dir: str, level: str, min_hits: int) -> DataFrame:
+    """The totals are written once, so the plays are read once and not for each part of the result."""
+    root = new_run_dir(spark, f"{level}_level_analysis")
+    totals = _written(spark, distribution.batting_totals(_prepared(spark, data_dir), level), os.path.join(root, "totals"))
+    return _written(spark, distribution.distribution_from_totals(totals, level, min_hits), os.path.join(root, "analysis"))
+
+
 def season_distribution_player(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = distribution.season_distribution(_prepared(spark, data_dir), "player", MIN_HITS_PLAYER)
-    return _written(spark, out, new_run_dir(spark, "player_level_analysis"))
+    return _season_distribution(spark, data_dir, "player", MIN_HITS_PLAYER)
 
 
 def season_distribution_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = distribution.season_distribution(_prepared(spark, data_dir), "game", MIN_HITS_GAME)
-    return _written(spark, out, new_run_dir(spark, "game_level_analysis"))
+    return _season_distribution(spark, data_dir, "game", MIN_HITS_GAME)
 
 
 def season_dispersion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,23 +355,23 @@ def _run_rollups(spark: SparkSession, data_dir: str, job: str, **what):
 def streaming_player_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batter game totals, updated as plays arrive, late plays included."""
     paths = _run_rollups(spark, data_dir, "streaming_player_game_totals")
-    return spark.read.parquet(paths.game_totals).select(
-        "mlb_season", "game_id", "game_date", "batter", "hits", "batting_avg", "strikeouts")
+    like = slumps.player_game_totals(_prepared(spark, data_dir))
+    return read_or_empty(spark, paths.game_totals, like.schema).select(*like.columns)
 
 
 def streaming_player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batter season totals, updated as plays arrive."""
     paths = _run_rollups(spark, data_dir, "streaming_player_season_totals")
-    return spark.read.parquet(paths.season_totals).select("mlb_season", "batter", "hits", "strikeouts")
+    like = slumps.player_season_totals(slumps.player_game_totals(_prepared(spark, data_dir)))
+    return read_or_empty(spark, paths.season_totals, like.schema).select(*like.columns)
 
 
 def streaming_season_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season distribution of qualifying batters, rewritten for the seasons each batch touches."""
     paths = _run_rollups(spark, data_dir, "streaming_season_distribution", totals=False,
                          min_hits=MIN_HITS_PLAYER)
-    empty = distribution.season_distribution(_prepared(spark, data_dir).limit(0), "player",
-                                             MIN_HITS_PLAYER)
-    return _read_or_empty(spark, paths.distribution, empty)
+    like = distribution.season_distribution(_prepared(spark, data_dir), "player", MIN_HITS_PLAYER)
+    return read_or_empty(spark, paths.distribution, like.schema).select(*like.columns)
 
 
 def streaming_slump_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,6 +382,29 @@ def streaming_slump_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_slump_features(spark, paths.feature_log)
 
 
+# Choices and repeats
+
+def slump_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slump counts per batter season for a grid of percentiles."""
+    return slump_choices.threshold_sensitivity(_games(spark, data_dir))
+
+
+def in_season_slump_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batter's last ten games against the season to date."""
+    return slump_choices.in_season_watch(_games(spark, data_dir))
+
+
+def reconcile_repeated_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One enriched row per play that was sent more than once; contradicting rows are set aside."""
+    root = new_run_dir(spark, "reconciled_plays")
+    events = tables.read_play_events(spark, data_dir)
+    versions = _written(spark, repeats.latest_versions(events), os.path.join(root, "versions"))
+    write_table(repeats.conflicting(events, versions), os.path.join(root, "conflicts"))
+    out = plays.prepared_plays_from(repeats.reconciled(versions), tables.read_glossary(spark, data_dir))
+    out = out.select(*[c for c in out.columns if c != "copies"], "copies")
+    return _written(spark, out, os.path.join(root, "plays"))
+
+
 # Profiles
 
 def batter_career_spans(spark: SparkSession, data_dir: str) -> DataFrame:

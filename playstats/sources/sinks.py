@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,9 +33,14 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("mlb_season
      .parquet(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a partitioned table back with its columns in the given order."""
-    return spark.read.parquet(path).select(*columns)
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

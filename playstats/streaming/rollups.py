@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playstats.plans import distribution, slumps
-from playstats.sources.sinks import write_partitioned
+from playstats.sources.sinks import read_or_empty, write_partitioned
 
 GAME_KEYS = ("mlb_season", "game_id", "game_date", "batter")
 SEASON_KEYS = ("mlb_season", "batter")
@@ -65,6 +65,10 @@ class RollupPaths:
         return os.path.join(self.root, "checkpoint")
 
 
+LOG_SCHEMA = ("game_id string, game_date date, batter string, hits bigint, plays bigint, strikeouts bigint, "
+              "mlb_season int, batch_id bigint")
+
+
 def partial_game_totals(prepared: DataFrame) -> DataFrame:
     """Per (season, game, date, batter) of one batch: hit and strikeout sums and play count."""
     return (prepared.filter(F.col("batter").isNotNull())
@@ -93,7 +97,8 @@ def season_totals_from_log(log: DataFrame) -> DataFrame:
 
 
 def _read_log(spark: SparkSession, path: str, seasons: list[int] | None = None) -> DataFrame:
-    log = spark.read.parquet(path)
+    # A batch of plays without batters writes no file from which a schema could be read.
+    log = spark.read.schema(LOG_SCHEMA).parquet(path)
     if seasons is not None:
         log = log.filter(F.col("mlb_season").isin(seasons))
     return log
@@ -169,9 +174,14 @@ def start_rollups(prepared_stream: DataFrame, paths: RollupPaths, totals: bool =
     return writer.start()
 
 
+FEATURE_LOG_SCHEMA = ("batter string, " + ", ".join(
+    f"{c} {'double' if c.endswith('avg_len') else 'bigint'}" for c in slumps.feature_columns())
+    + ", mlb_season int, batch_id bigint")
+
+
 def current_slump_features(spark: SparkSession, feature_log: str) -> DataFrame:
-    """Each batter season's features from its latest batch in the feature log."""
-    log = spark.read.parquet(feature_log)
+    """Each batter season's features from its latest batch in the feature log; no rows before the first."""
+    log = read_or_empty(spark, feature_log, FEATURE_LOG_SCHEMA)
     latest = Window.partitionBy(*SEASON_KEYS)
     return (log.withColumn("__last", F.max("batch_id").over(latest))
             .filter(F.col("batch_id") == F.col("__last"))

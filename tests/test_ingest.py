@@ -147,3 +147,51 @@ def test_ingest_from_csv_files(spark, raw, scratch):
     from pyspark.errors import AnalysisException
     with pytest.raises(AnalysisException):
         read_event_files(spark, folder, 2013, 2014).count()
+
+
+def _line(line_id, file_year, game, number, bad=False):
+    """A made-up raw line; a bad one lacks its last field."""
+    text = f"{game},{number},bmade001,pmade001,CX,R,,,,1,0" + ("" if bad else ",X")
+    return (line_id, f"all{file_year}.csv", text)
+
+
+YEARS = [_line(1, 2014, "ABC201404010", 1), _line(2, 2014, "ABC201404010", 2, bad=True),
+         _line(3, 2015, "ABC201404020", 1), _line(4, 2015, "ABC201504010", 1), _line(5, 2016, "ABC201504020", 1),
+         _line(6, 2016, "ABC201604010", 1, bad=True), _line(7, 2014, "ABC201304010", 1)]
+
+
+def _contents(spark, paths):
+    plays = spark.read.parquet(paths.prepared).select("game_id", "event_number", "mlb_season", "file_year").collect()
+    bad = spark.read.parquet(paths.quarantine).select("line_id", "reason").collect()
+    return sorted(map(tuple, plays)), sorted(map(tuple, bad))
+
+
+def test_years_in_any_order_end_in_the_same_rows(spark, raw, scratch):
+    _, listing, glossary = raw
+    lines = spark.createDataFrame(YEARS, "line_id bigint, file_name string, line string")
+    once = ingest.ingest_event_files(spark, lines, listing, glossary, 2014, 2016, os.path.join(scratch, "once"))
+    faulty = spark.createDataFrame([_line(1, 2014, "ABC201204010", 1)], lines.schema)
+    out = os.path.join(scratch, "parts")
+    for some, first, last in ((faulty, 2014, 2014), (lines, 2015, 2016), (lines, 2014, 2014), (lines, 2015, 2015)):
+        parts = ingest.ingest_event_files(spark, some, listing, glossary, first, last, out)
+    assert _contents(spark, parts) == _contents(spark, once)
+    assert len(_contents(spark, once)[0]) == 5
+
+
+def test_a_stopped_run_is_completed_by_the_next(spark, raw, scratch, monkeypatch):
+    _, listing, glossary = raw
+    lines = spark.createDataFrame(YEARS, "line_id bigint, file_name string, line string")
+    once = ingest.ingest_event_files(spark, lines, listing, glossary, 2014, 2016, os.path.join(scratch, "once"))
+    out = os.path.join(scratch, "stopped")
+    faulty = spark.createDataFrame([_line(1, 2014, "ABC201204010", 1)], lines.schema)
+    ingest.ingest_event_files(spark, faulty, listing, glossary, 2014, 2014, out)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "rebuild_seasons", stop)
+        with pytest.raises(RuntimeError):
+            ingest.ingest_event_files(spark, lines, listing, glossary, 2014, 2014, out)
+    again = ingest.ingest_event_files(spark, lines, listing, glossary, 2014, 2016, out)
+    assert _contents(spark, again) == _contents(spark, once)

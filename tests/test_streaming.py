@@ -100,4 +100,22 @@ def test_line_ingest_matches_batch(spark, small_dir, scratch):
     cols = list(batch.prepared_columns)
     _same(spark.read.parquet(plays_path).select(*cols), spark.read.parquet(batch.prepared).select(*cols))
     _same(spark.read.parquet(bad_path).select("line_id", "file_name", "line", "reason"),
-          spark.read.parquet(batch.quarantine))
+          spark.read.parquet(batch.quarantine).drop("file_year"))
+
+
+def test_first_batch_without_batters(spark, small_dir, scratch):
+    """Totals start with the first batch that has a batter; before that they are empty."""
+    events = tables.read_play_events(spark, small_dir)
+    nobody = events.limit(20).withColumn("batter", F.lit(None).cast("string"))
+    incoming = os.path.join(scratch, "incoming")
+    paths = RollupPaths(os.path.join(scratch, "totals"))
+    resolved = resolve_glossary(tables.read_glossary(spark, small_dir))
+    _deliver([nobody, events], incoming, 1)
+    start_rollups(plays.prepare_plays(_stream(spark, incoming, events), resolved), paths,
+                  slump_features=True).awaitTermination()
+    assert current_slump_features(spark, paths.feature_log).count() == 0
+    _deliver([nobody, events], incoming, 2)
+    start_rollups(plays.prepare_plays(_stream(spark, incoming, events), resolved), paths,
+                  slump_features=True).awaitTermination()
+    expected = slumps.player_game_totals(plays.prepare_plays(events, resolved))
+    _same(spark.read.parquet(paths.game_totals).select(*expected.columns), expected)
