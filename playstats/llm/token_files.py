@@ -165,7 +165,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("file_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (files.groupBy("file_part").agg(F.sum("n_tokens").alias("part_tokens"))
              .select("file_part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("part_start")))
-    return (files.join(parts, "file_part")
+    # A few bytes for each file, so every task can hold them and the ids need no shuffle.
+    return (files.join(F.broadcast(parts), "file_part")
             .select("doc_id", (F.col("part_start") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"))
 
 
