@@ -42,7 +42,7 @@ def _hash_words(words: list[str]) -> list[bytes]:
     return [xxhash.xxh64_digest((w.lower().strip(_EDGES) or w).encode("utf-8", "replace")) for w in words]
 
 
-_known = WordTable(_hash_words)
+_known = WordTable(_hash_words, most=100_000)
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

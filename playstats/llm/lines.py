@@ -29,7 +29,7 @@ NEAR_WORDS = 10
 
 _BASE = 0x9E3779B97F4A7C15
 _BACK = pow(_BASE, -1, 1 << 64)
-_hashes = WordTable(lambda words: [xxhash.xxh64_digest(w.encode("utf-8", "replace")) for w in words])
+_hashes = WordTable(lambda words: [xxhash.xxh64_digest(w.encode("utf-8", "replace")) for w in words], most=100_000)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
