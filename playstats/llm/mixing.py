@@ -135,7 +135,7 @@ def _choose(sized: DataFrame, rest: dict[str, int], passes: dict[str, int], docs
     """
     spark = sized.sparkSession
     bits = max(1, min(20, (docs // 500).bit_length()))
-    wanted = spark.createDataFrame([(p, w) for p, w in rest.items()], "pattern string, rest long")
+    wanted = spark.createDataFrame([(p, w) for p, w in rest.items() if w > 0], "pattern string, rest long")
     sized = sized.join(F.broadcast(wanted), "pattern").withColumn("stretch", F.shiftright("order", 64 - bits))
     running = Window.partitionBy("pattern").orderBy("stretch")
     cut = (sized.groupBy("pattern", "rest", "stretch").agg(F.sum("size").alias("words"))

@@ -70,7 +70,7 @@ def communication_matrix(partition_sizes: list[int], shard_sizes: list[int], see
 
 def _numbers(values: list[int]) -> Column:
     """A constant array column, kept short in the plan."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+    return F.split(F.lit(",".join(map(str, values or [0]))), ",").cast("array<long>")
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
