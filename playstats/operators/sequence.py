@@ -1,222 +1,92 @@
-"""Sequence windows over entity-by-period tables.
+"""Running values over tables sorted by entity and period, at any size.
 
-Each entity group (by default a batter season) is one window partition, so
-running values, ranks and run detection are computed where the group's rows
-already are, after a single hash exchange on the group key.
-
-Values that run over the whole sorted table instead of one group (table-wide
-row numbers, running sums and the previous rows' flags) are never computed
-with an unpartitioned window, which would pull every row into one task.
-They are built from three levels that each stay small or partitioned:
-
-* inside each group, an ordinary running window;
-* per group, its row count and total, with a running sum over the groups of
-  one season (one row per group, partitioned by season);
-* per season, the totals of all earlier seasons (one row per season).
+A window over one entity, or over the whole table, would put all its rows into
+one task.  Here the sorted table is cut into range partitions of about equal
+size, and every window stays inside one of them.  What a group brings along
+from earlier partitions comes from a table with one row per partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SEASON = "mlb_season"
+from playstats.sources.storage import saved
 
+PART = "__part"
 
-def _window(group: Sequence[str], order: Sequence[str]):
-    return Window.partitionBy(*group).orderBy(*order)
+# Six digits at a time keep every product within 64 bits; thirty digits tell
+# apart any two fractions whose denominators stay below 9e12.
+DIGITS, BLOCKS = 1_000_000, 5
 
 
-def running_mean(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
-                 out: str, pos: str = "__pos") -> DataFrame:
-    """``out`` = sum of ``value`` over the group's rows so far / their number.
+def in_order(df: DataFrame, order: Sequence[str], parts: int | None = None) -> DataFrame:
+    """``df`` cut into ranges of ``order`` and saved; ``__part`` numbers the ranges.
 
-    ``pos`` receives the 1-based position in the group.
+    The order columns should be unique together, so that no range has to be large.
     """
-    w = _window(group, order)
-    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (df.withColumn(pos, F.row_number().over(w))
-            .withColumn(out, F.sum(F.col(value)).over(so_far) / F.col(pos)))
+    columns = [F.col(c) for c in order]
+    ranges = df.repartitionByRange(parts, *columns) if parts else df.repartitionByRange(*columns)
+    return saved(ranges.withColumn(PART, F.spark_partition_id()), "sorted")
 
 
-def table_offsets(df: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per group: rows and value totals of all groups before it in table order.
+def running(df: DataFrame, group: Sequence[str], order: Sequence[str], sums: Mapping[str, Column],
+            maxima: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add running sums and maxima over a table made by ``in_order``.
 
-    ``group`` must start with the season column.  Returns the group columns,
-    ``__off_n`` and ``__off_v`` for each value.  One row per group; the
-    windows run over that small table, partitioned by season, plus a window
-    over one row per season.
-    """
-    group = list(group)
-    if group[0] != SEASON:
-        raise ValueError(f"the first group column must be {SEASON!r}")
-    totals = [F.count(F.lit(1)).alias("__n")] + [F.sum(F.col(v)).alias(f"__tot_{v}") for v in values]
-    groups = df.groupBy(*group).agg(*totals)
-
-    # Earlier groups of the same season: one row per group, partitioned by season.
-    before = Window.partitionBy(SEASON).orderBy(*group[1:]).rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.withColumn("__n_before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    for v in values:
-        groups = groups.withColumn(f"__before_{v}",
-                                   F.coalesce(F.sum(f"__tot_{v}").over(before), F.lit(0)))
-
-    # Earlier seasons: one row per season, so this window is tiny.
-    season_totals = groups.groupBy(SEASON).agg(
-        F.sum("__n").alias("__sn"), *[F.sum(f"__tot_{v}").alias(f"__stot_{v}") for v in values])
-    earlier = Window.orderBy(SEASON).rowsBetween(Window.unboundedPreceding, -1)
-    season_off = season_totals.select(
-        SEASON,
-        F.coalesce(F.sum("__sn").over(earlier), F.lit(0)).alias("__season_n_before"),
-        *[F.coalesce(F.sum(f"__stot_{v}").over(earlier), F.lit(0)).alias(f"__season_before_{v}")
-          for v in values])
-
-    # One row per season: small by construction, so it is broadcast.
-    return groups.join(F.broadcast(season_off), SEASON).select(
-        *group,
-        (F.col("__season_n_before") + F.col("__n_before")).alias("__off_n"),
-        *[(F.col(f"__season_before_{v}") + F.col(f"__before_{v}")).alias(f"__off_{v}")
-          for v in values])
-
-
-def with_table_positions(local: DataFrame, offsets: DataFrame, group: Sequence[str],
-                         values: Sequence[str], pos: str, global_pos: str) -> DataFrame:
-    """Shift in-group positions and running sums (``__local_v``) by the group offsets."""
-    out = local.join(offsets, list(group))
-    out = out.withColumn(global_pos, F.col("__off_n") + F.col(pos))
-    for v in values:
-        out = out.withColumn(f"__run_{v}", F.col(f"__off_{v}") + F.col(f"__local_{v}"))
-    drop = ["__off_n"] + [c for v in values for c in (f"__off_{v}", f"__local_{v}")]
-    return out.drop(*drop)
-
-
-def table_wide_positions(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                         values: Sequence[str], pos: str = "__pos",
-                         global_pos: str = "__k") -> DataFrame:
-    """Row numbers and running sums over the whole table sorted by ``group`` then ``order``.
-
-    ``group`` must start with the season column.  Adds ``pos`` (position in
-    the group), ``global_pos`` (position in the table) and, for each value
-    ``v``, ``__run_v`` (running sum in the table, never reset).
+    ``order`` is the order it was sorted by and ``group`` the leading columns at
+    whose changes the values restart; without any, they run over the whole table.
     """
-    group = list(group)
-    w = _window(group, order)
-    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn(pos, F.row_number().over(w))
-    for v in values:
-        local = local.withColumn(f"__local_{v}", F.sum(F.col(v)).over(so_far))
-    return with_table_positions(local, table_offsets(df, group, values), group, values, pos, global_pos)
-
-
-def previous_flags_by_position(df: DataFrame, flags: Sequence[str], global_pos: str) -> DataFrame:
-    """``__p1_f`` and ``__p2_f``: flag ``f`` of the rows at table positions k-1 and k-2.
-
-    Two equi-joins on the table position, which is unique and spread evenly,
-    so no key is hot; used when some groups are too large for a window.
+    steps = {**{n: (F.sum, c) for n, c in sums.items()}, **{n: (F.max, c) for n, c in (maxima or {}).items()}}
+    key = F.struct(*group) if group else F.lit(0)
+    pieces = df.groupBy(PART, key.alias("__key")).agg(*[f(c).alias(n) for n, (f, c) in steps.items()])
+    ends = pieces.groupBy(PART).agg(F.min("__key").alias("__open"), F.max("__key").alias("__last"),
+                                    *[F.max_by(n, "__key").alias(n) for n in steps])
+    # Only a partition's last group can go on in the next one.
+    same, parts = Window.partitionBy("__last").orderBy(PART), Window.orderBy(PART)
+    carried = (ends.select(PART, "__open", "__last", *[f(n).over(same).alias(n) for n, (f, _) in steps.items()])
+               .select(PART, "__open", F.lag("__last").over(parts).alias("__before"),
+                       *[F.lag(n).over(parts).alias(f"__carried_{n}") for n in steps])
+               .where("__open <=> __before").drop("__before"))
+
+    # One row per partition: bounded by the partition count.
+    out = df.join(F.broadcast(carried), PART, "left")
+    inside = (Window.partitionBy(PART, *group).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    goes_on = key.eqNullSafe(F.col("__open"))
+    values = {}
+    for n, (f, c) in steps.items():
+        before = F.when(goes_on, F.col(f"__carried_{n}"))
+        here = f(c).over(inside)
+        values[n] = here + F.coalesce(before, F.lit(0)) if f is F.sum else F.greatest(here, before)
+    return out.withColumns(values).drop("__open", *[f"__carried_{n}" for n in steps])
+
+
+def exact_ratio(total: Column, count: Column) -> Column:
+    """``total / count`` as whole number and decimal digits, which compare without rounding."""
+    digits, rest = [F.call_function("div", total, count)], total % count
+    for _ in range(BLOCKS):
+        digits.append(F.call_function("div", rest * DIGITS, count))
+        rest = (rest * DIGITS) % count
+    return F.struct(*[d.alias(f"d{i}") for i, d in enumerate(digits)])
+
+
+def run_ids(flag: Column, last_unflagged: Column) -> Column:
+    """Position of the first row of each flagged row's run; null on unflagged rows.
+
+    ``last_unflagged`` is the position of the last unflagged row so far in the
+    same group, null if there is none.
     """
-    flags = list(flags)
-    k = F.col(global_pos)
-    one = df.select((k + 1).alias(global_pos), *[F.col(f).alias(f"__p1_{f}") for f in flags])
-    two = df.select((k + 2).alias(global_pos), *[F.col(f).alias(f"__p2_{f}") for f in flags])
-    return df.join(one, global_pos, "left").join(two, global_pos, "left")
+    return F.when(flag == 1, F.coalesce(last_unflagged, F.lit(0)) + 1).cast("bigint")
 
 
-def percentile_flag(df: DataFrame, group: Sequence[str], value: str, q: int, direction: str,
-                    threshold: str, flag: str) -> DataFrame:
-    """Group percentile of ``value`` and the slump flag against it.
-
-    ``threshold`` is the exact ``q``th percentile (linear interpolation at
-    position 1 + q/100 (n-1)) of the group's values, repeated on every row.
-    ``direction="low"`` flags rows at or below it and ``"high"`` rows at or
-    above the percentile.  The flag uses the rank identity
-
-        low:  100 (r - 1) <= q (n - 1),        r = 1 + #(strictly smaller)
-        high: 100 (r - 1) <= (100 - q) (n - 1), r = 1 + #(strictly larger)
-
-    which equals the float comparison without its last-bit rounding.  Ties
-    count, so every group has at least one flagged row.
-    """
-    if direction not in ("low", "high"):
-        raise ValueError(f"direction must be 'low' or 'high', not {direction!r}")
-    if not 0 <= q <= 100 or int(q) != q:
-        raise ValueError(f"percentile must be a whole number from 0 to 100, not {q!r}")
-    g = Window.partitionBy(*group)
-    by_value = g.orderBy(F.col(value).asc() if direction == "low" else F.col(value).desc())
-    n = F.count(F.lit(1)).over(g)
-    r = F.rank().over(by_value)
-    share = q if direction == "low" else 100 - q
-    return (df.withColumn(threshold, F.percentile(F.col(value), F.lit(q / 100.0)).over(g))
-            .withColumn(flag, F.when(F.lit(100) * (r - 1) <= F.lit(share) * (n - 1), F.lit(1))
-                        .otherwise(F.lit(0))))
-
-
-def run_ids(df: DataFrame, group: Sequence[str], order: Sequence[str], flag: str, pos: str,
-            out: str) -> DataFrame:
-    """Gaps and islands: each flagged row gets the position of its run's first row.
-
-    A run is a maximal stretch of consecutive flagged rows within the group;
-    runs never cross groups.  Unflagged rows get null.
-    """
-    w = _window(group, order)
-    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = F.when((F.col(flag) == 1) & (F.lag(F.col(flag), 1, 0).over(w) == 0), F.col(pos))
-    return (df.withColumn("__start", starts)
-            .withColumn(out, F.when(F.col(flag) == 1, F.max("__start").over(so_far)).cast("bigint"))
-            .drop("__start"))
-
-
-def previous_flags_table_wide(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                              flags: Sequence[str], pos: str, global_pos: str) -> DataFrame:
-    """Each flag of the two rows before each row in whole-table order (null before row 1).
-
-    For every flag ``f`` in ``flags`` adds ``__p1_f`` and ``__p2_f``.  Inside a
-    group these are plain ``lag`` values.  The first row of a group needs the
-    last two rows before it, which are among the last two rows of earlier
-    groups (a group may have a single row).  One aggregate gives, per group,
-    its first table position and its last two rows for all flags at once;
-    those tail rows (two per group) are joined by table position to each
-    group's first position, and the result, one row per group, joins back on
-    the group key, on which the rows are already partitioned.
-    """
-    flags = list(flags)
-    w = _window(group, order)
-    with_n = df.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*group)))
-    last = F.col(pos) == F.col("__n")
-    second = F.col(pos) == F.col("__n") - 1
-    groups = with_n.groupBy(*group).agg(
-        F.min(global_pos).alias("__k1"),
-        F.max(global_pos).alias("__klast"),
-        *[F.max(F.when(last, F.col(f))).alias(f"__last_{f}") for f in flags],
-        *[F.max(F.when(second, F.col(f))).alias(f"__second_{f}") for f in flags],
-    )
-    tails = groups.select(F.explode(F.array(
-        F.struct(F.col("__klast").alias("k"), *[F.col(f"__last_{f}").alias(f) for f in flags]),
-        F.struct((F.col("__klast") - 1).alias("k"), *[F.col(f"__second_{f}").alias(f) for f in flags]),
-    )).alias("t")).select("t.*").filter(F.col(flags[0]).isNotNull())
-    t1 = tails.select(F.col("k").alias("__k1m1"), *[F.col(f).alias(f"__a_{f}") for f in flags])
-    t2 = tails.select(F.col("k").alias("__k1m2"), *[F.col(f).alias(f"__b_{f}") for f in flags])
-    heads = (groups.select(*group, "__k1")
-             .join(t1, F.col("__k1m1") == F.col("__k1") - 1, "left")
-             .join(t2, F.col("__k1m2") == F.col("__k1") - 2, "left")
-             .drop("__k1", "__k1m1", "__k1m2"))
-    out = with_n.drop("__n").join(heads, list(group), "left")
-    for f in flags:
-        p1 = F.when(F.col(pos) == 1, F.col(f"__a_{f}")).otherwise(F.lag(F.col(f), 1).over(w))
-        p2 = (F.when(F.col(pos) == 1, F.col(f"__b_{f}"))
-              .when(F.col(pos) == 2, F.col(f"__a_{f}"))
-              .otherwise(F.lag(F.col(f), 2).over(w)))
-        out = out.withColumn(f"__p1_{f}", p1).withColumn(f"__p2_{f}", p2)
-    return out.drop(*[c for f in flags for c in (f"__a_{f}", f"__b_{f}")])
-
-
-def literal_run_ids(flag: Column, prev1: Column, prev2: Column, global_pos: Column) -> Column:
+def literal_run_ids(flag: Column, last_unflagged: Column, position: Column) -> Column:
     """Run id as the table-wide shift arithmetic gives it.
 
-    Row k starts a run when it is flagged and row k-1 exists unflagged; it
-    gets k.  A flagged row right after a start gets k-1.  Every other row,
-    including the third and later rows of a run, gets null.
+    A flagged row right after an unflagged one starts a run and gets its own
+    position; the next flagged row gets the same.  Every other row, including
+    the third and later rows of a run, gets null.
     """
-    start = (flag == 1) & (prev1 == 0)
-    follows_start = (flag == 1) & (prev1 == 1) & (prev2 == 0)
-    return (F.when(start, global_pos).when(follows_start, global_pos - 1)).cast("bigint")
+    return F.when((flag == 1) & (last_unflagged >= position - 2), last_unflagged + 1).cast("bigint")

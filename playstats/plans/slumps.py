@@ -14,8 +14,9 @@ Two readings are offered through ``mode``:
   sorted by season, batter and game and never reset, and a run id is carried
   only one row forward, possibly into the next batter.
 
-Both metrics are computed in one window plan over the player-game table,
-which is shuffled once, by (season, batter).
+Both readings sort the player-game table across partitions and keep every
+window inside one of them (see ``operators.sequence``), so neither a batter who
+plays in most games nor a whole season has to fit into one task.
 """
 
 from __future__ import annotations
@@ -23,32 +24,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators.guards import guarded_left_join
-from playstats.operators.hot_groups import chunked_run_ids, chunked_running, order_statistics
-from playstats.sources.storage import checkpoint_root
-from playstats.operators.sequence import (
-    literal_run_ids,
-    percentile_flag,
-    previous_flags_by_position,
-    previous_flags_table_wide,
-    run_ids,
-    running_mean,
-    table_offsets,
-    table_wide_positions,
-    with_table_positions,
-)
+from playstats.operators.sequence import PART, exact_ratio, in_order, literal_run_ids, run_ids, running
+from playstats.sources.storage import saved
 
 KEYS = ("mlb_season", "batter")
 ORDER = ("game_date", "game_id")
 MODES = ("corrected", "literal")
 
-# Batter seasons with more games than this are split across tasks by date
-# instead of forming one window partition each.
-HOT_GROUP_ROWS = 1_000_000
-
 
 @dataclass(frozen=True)
 class SlumpSpec:
@@ -123,169 +109,82 @@ def _detail_columns(specs: Sequence[SlumpSpec]) -> list[str]:
     return cols
 
 
-def _hot_thresholds(means: DataFrame, sizes: DataFrame, s: SlumpSpec) -> DataFrame:
-    """Per hot batter season: the percentile threshold and the value a row is compared with.
+def _with_season_values(df: DataFrame, values: DataFrame) -> DataFrame:
+    """Join a table of one row per batter season; games without a season form one too."""
+    right = values.withColumnsRenamed({k: f"__{k}" for k in KEYS})
+    season, batter = (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in KEYS)
+    return df.join(right, season & batter).drop(*[f"__{k}" for k in KEYS])
 
-    The threshold interpolates the order statistics at the two positions
-    around (n - 1) q / 100, as the exact percentile does; the flag compares
-    with the order statistic at the rank given by the integer identity.
-    """
-    n = F.col("__n")
-    q = s.percentile
-    position = (n - 1).cast("double") * F.lit(q / 100.0)
-    exact = F.lit(q) * (n - 1)
-    flag_rank = (F.lit(1) + F.floor(exact / 100) if s.direction == "low"
-                 else F.lit(1) + F.ceil(exact / 100)).cast("long")
-    groups = sizes.select(*KEYS, position.alias("__p"),
-                          (F.floor(position) + 1).cast("long").alias("__rlo"),
-                          (F.ceil(position) + 1).cast("long").alias("__rhi"),
-                          flag_rank.alias("__rflag"))
-    ranks = groups.select(*KEYS, F.explode(F.array_distinct(F.array("__rlo", "__rhi", "__rflag")))
-                          .alias("rank"))
-    stats = order_statistics(means, KEYS, s.mean_col, ranks, "rank", "__value")
-    # One row per hot batter season: small by construction.
-    per = (stats.join(F.broadcast(groups), list(KEYS)).groupBy(*KEYS)
-           .agg(F.max(F.when(F.col("rank") == F.col("__rlo"), F.col("__value"))).alias("__vlo"),
-                F.max(F.when(F.col("rank") == F.col("__rhi"), F.col("__value"))).alias("__vhi"),
-                F.max(F.when(F.col("rank") == F.col("__rflag"), F.col("__value"))).alias("__vflag"),
-                F.first("__p").alias("__p"), F.first("__rlo").alias("__rlo"),
-                F.first("__rhi").alias("__rhi")))
-    lower, higher = F.col("__rlo") - 1, F.col("__rhi") - 1
-    threshold = (F.when((F.col("__rlo") == F.col("__rhi")) | (F.col("__vlo") == F.col("__vhi")),
-                        F.col("__vlo"))
-                 .otherwise((higher - F.col("__p")) * F.col("__vlo")
-                            + (F.col("__p") - lower) * F.col("__vhi")))
-    return per.select(*KEYS, threshold.alias(s.threshold_col),
-                      F.col("__vflag").alias(f"__vflag_{s.metric}")).checkpoint()
-
-
-def _hot_detail(hot: DataFrame, sizes: DataFrame, specs: Sequence[SlumpSpec]) -> DataFrame:
-    """Corrected detail for batter seasons too large for one task (see ``hot_groups``).
-
-    ``sizes`` has one row per hot batter season with its game count ``__n``.
-    """
-    checkpoint_root(hot.sparkSession)
-    df = chunked_running(hot, KEYS, "game_date", ORDER, [s.metric for s in specs], "__pos")
-    for s in specs:
-        df = df.withColumn(s.mean_col, F.col(f"__run_{s.metric}") / F.col("__pos"))
-    means = df.drop(*[f"__run_{s.metric}" for s in specs]).checkpoint()
-    flagged = means
-    for s in specs:
-        per = _hot_thresholds(means, sizes, s)
-        vflag = F.col(f"__vflag_{s.metric}")
-        cmp = (F.col(s.mean_col) <= vflag) if s.direction == "low" else (F.col(s.mean_col) >= vflag)
-        flagged = (flagged.join(F.broadcast(per), list(KEYS))
-                   .withColumn(s.flag_col, F.when(cmp, F.lit(1)).otherwise(F.lit(0)))
-                   .drop(f"__vflag_{s.metric}"))
-    out = flagged.checkpoint()
-    for s in specs:
-        out = chunked_run_ids(out, KEYS, "game_date", ORDER, s.flag_col, "__pos", s.id_col).checkpoint()
-    out = out.withColumn("increment_index", F.col("__pos").cast("bigint"))
-    return out.select(*_detail_columns(specs))
 
+def _mean(s: SlumpSpec) -> Column:
+    return F.col(f"__run_{s.metric}") / F.col("__pos")
 
-def _hot_literal_detail(base: DataFrame, sizes: DataFrame, specs: Sequence[SlumpSpec]) -> DataFrame:
-    """Literal detail when some batter seasons are too large for one task.
 
-    Ordinary batter seasons use windows; hot ones use date chunks and order
-    statistics.  Table positions come from the shared group offsets, and the
-    two previous rows' flags are looked up by table position for all rows.
-    """
-    checkpoint_root(base.sparkSession)
-    metrics = [s.metric for s in specs]
-    keys = list(KEYS)
-    hot_keys = F.broadcast(sizes.select(*keys))
-    offsets = table_offsets(base, keys, metrics).checkpoint()
-
-    normal = base.join(hot_keys, keys, "left_anti")
-    w = Window.partitionBy(*keys).orderBy(*ORDER)
-    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    normal_local = normal.withColumn("__pos", F.row_number().over(w))
-    for m in metrics:
-        normal_local = normal_local.withColumn(f"__local_{m}", F.sum(m).over(so_far))
-    normal_out = with_table_positions(normal_local, offsets, keys, metrics, "__pos", "__k")
-
-    hot = base.join(hot_keys, keys, "left_semi")
-    hot_local = chunked_running(hot, keys, "game_date", list(ORDER), metrics, "__pos")
-    hot_local = hot_local.withColumnsRenamed({f"__run_{m}": f"__local_{m}" for m in metrics})
-    # Offsets of the hot batter seasons only: one row each, so broadcast.
-    hot_offsets = F.broadcast(offsets.join(hot_keys, keys, "left_semi"))
-    hot_out = with_table_positions(hot_local, hot_offsets, keys, metrics, "__pos", "__k")
+def _exact_mean(s: SlumpSpec) -> Column:
+    return exact_ratio(F.col(f"__run_{s.metric}"), F.col("__pos"))
 
-    for s in specs:
-        normal_out = normal_out.withColumn(s.mean_col, F.col(f"__run_{s.metric}") / F.col("__k"))
-        hot_out = hot_out.withColumn(s.mean_col, F.col(f"__run_{s.metric}") / F.col("__k"))
-    hot_out = hot_out.checkpoint()
-    for s in specs:
-        normal_out = percentile_flag(normal_out, keys, s.mean_col, s.percentile, s.direction,
-                                     s.threshold_col, s.flag_col)
-        per = _hot_thresholds(hot_out, sizes, s)
-        vflag = F.col(f"__vflag_{s.metric}")
-        cmp = (F.col(s.mean_col) <= vflag) if s.direction == "low" else (F.col(s.mean_col) >= vflag)
-        hot_out = (hot_out.join(F.broadcast(per), keys)
-                   .withColumn(s.flag_col, F.when(cmp, F.lit(1)).otherwise(F.lit(0)))
-                   .drop(f"__vflag_{s.metric}"))
-    cols = [*keys, *ORDER, "__k"]
-    for s in specs:
-        cols += [s.metric, s.mean_col, s.threshold_col, s.flag_col]
-    flagged = normal_out.select(*cols).unionByName(hot_out.select(*cols)).checkpoint()
-    df = previous_flags_by_position(flagged, [s.flag_col for s in specs], "__k")
-    for s in specs:
-        f = s.flag_col
-        df = df.withColumn(s.id_col, literal_run_ids(F.col(f), F.col(f"__p1_{f}"),
-                                                     F.col(f"__p2_{f}"), F.col("__k")))
-    return df.withColumn("increment_index", F.col("__k").cast("bigint")).select(*_detail_columns(specs))
+
+def _thresholds(means: DataFrame, specs: Sequence[SlumpSpec]) -> DataFrame:
+    """Per batter season and metric: the percentile of the running means and the last mean that is flagged.
+
+    The percentile lies between the means at the two places around
+    (n - 1) q / 100 of the sorted season.  The flagged means end at the place
+    that whole-number arithmetic gives, and are compared as exact fractions, so
+    no flag depends on the last bit of a double.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("spec"), _exact_mean(s).alias("exact"), _mean(s).alias("mean"))
+                               for i, s in enumerate(specs)]))
+    order = ["spec", *KEYS, "exact", *ORDER]
+    values = in_order(means.select(*KEYS, *ORDER, "__n", each.alias("v")).select(*KEYS, *ORDER, "__n", "v.*"), order)
+    ranked = running(values, ["spec", *KEYS], order, {"rank": F.lit(1)})
+
+    steps = F.col("__n") - 1
+    needed, found, results = F.lit(False), [], []
+    for i, s in enumerate(specs):
+        place = steps.cast("double") * F.lit(s.percentile / 100.0)
+        lower, upper = F.floor(place), F.ceil(place)
+        last = F.call_function("div", steps * s.percentile + (0 if s.direction == "low" else 99), F.lit(100))
+        own = F.col("spec") == i
+        needed = needed | own & (F.col("rank") - 1).isin(lower, upper, last)
+        for name, at, value in (("lower", lower, "mean"), ("upper", upper, "mean"), ("last", last, "exact")):
+            found.append(F.max(F.when(own & (F.col("rank") - 1 == at), F.col(value))).alias(f"__{name}_{i}"))
+        low, high = F.col(f"__lower_{i}"), F.col(f"__upper_{i}")
+        between = (upper - place) * low + (place - lower) * high
+        results += [F.when(low == high, low).otherwise(between).alias(s.threshold_col), F.col(f"__last_{i}")]
+    return (ranked.where(needed).groupBy(*KEYS).agg(F.max("__n").alias("__n"), *found).select(*KEYS, *results))
 
 
 def slump_detail(games: DataFrame, specs: Sequence[SlumpSpec] = DEFAULT_SPECS,
-                 mode: str = "corrected", hot_group_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
+                 mode: str = "corrected") -> DataFrame:
     """Per batter game: running mean, threshold, flag, position and run id per metric.
 
     ``increment_index`` is the game's position in its batter season
-    (corrected) or in the whole sorted table (literal).  Batter seasons with
-    more than ``hot_group_rows`` games are computed by date chunks and
-    histogram order statistics instead of one window partition each
-    (``None`` turns the split off); the results are the same.
+    (corrected) or in the whole sorted table (literal).
     """
     _check_mode(mode)
     specs = list(specs)
-    base = games.select(*KEYS, *ORDER, *[s.metric for s in specs])
-    if hot_group_rows is not None:
-        sizes = base.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__n")).filter(
-            F.col("__n") > F.lit(hot_group_rows))
-        if mode == "literal" and sizes.limit(1).count() > 0:
-            return _hot_literal_detail(base, sizes.checkpoint(), specs)
-        if mode == "corrected" and sizes.limit(1).count() > 0:
-            # At most (rows / hot_group_rows) hot batter seasons: small by construction.
-            sizes = sizes.checkpoint()
-            hot_keys = F.broadcast(sizes)
-            normal = base.join(hot_keys, list(KEYS), "left_anti")
-            hot = base.join(hot_keys, list(KEYS), "inner")
-            return (slump_detail(normal, specs, mode, None)
-                    .unionByName(_hot_detail(hot, sizes, specs)))
-    if mode == "corrected":
-        df = base
-        for s in specs:
-            df = running_mean(df, KEYS, ORDER, s.metric, s.mean_col, pos="__pos")
-        df = df.withColumn("increment_index", F.col("__pos").cast("bigint"))
-    else:
-        df = table_wide_positions(base, KEYS, ORDER, [s.metric for s in specs],
-                                  pos="__pos", global_pos="__k")
-        for s in specs:
-            df = df.withColumn(s.mean_col, F.col(f"__run_{s.metric}") / F.col("__k"))
-        df = df.withColumn("increment_index", F.col("__k").cast("bigint"))
+    restart = list(KEYS) if mode == "corrected" else []
+    order = [*KEYS, *ORDER]
+    base = games.select(*order, *[s.metric for s in specs])
+    sizes = base.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__n"))
+    means = running(in_order(_with_season_values(base, sizes), order), restart, order,
+                    {"__pos": F.lit(1), **{f"__run_{s.metric}": F.col(s.metric) for s in specs}})
+    flagged = _with_season_values(means, _thresholds(means, specs))
+    for i, s in enumerate(specs):
+        last = F.col(f"__last_{i}")
+        beyond = _exact_mean(s) <= last if s.direction == "low" else _exact_mean(s) >= last
+        flagged = flagged.withColumns({s.mean_col: _mean(s), s.flag_col: F.when(beyond, 1).otherwise(0)})
+    flagged = saved(flagged.select(
+        PART, *order, F.col("__pos").cast("bigint").alias("increment_index"),
+        *[c for s in specs for c in (s.metric, s.mean_col, s.threshold_col, s.flag_col)]), "slump_flags")
+
+    position = F.col("increment_index")
+    df = running(flagged, restart, order, {},
+                 {f"__unflagged_{s.metric}": F.when(F.col(s.flag_col) == 0, position) for s in specs})
     for s in specs:
-        df = percentile_flag(df, KEYS, s.mean_col, s.percentile, s.direction,
-                             s.threshold_col, s.flag_col)
-    if mode == "corrected":
-        for s in specs:
-            df = run_ids(df, KEYS, ORDER, s.flag_col, "__pos", s.id_col)
-    else:
-        df = previous_flags_table_wide(df, KEYS, ORDER, [s.flag_col for s in specs], "__pos", "__k")
-        for s in specs:
-            f = s.flag_col
-            df = df.withColumn(s.id_col, literal_run_ids(F.col(f), F.col(f"__p1_{f}"),
-                                                         F.col(f"__p2_{f}"), F.col("__k")))
+        flag, unflagged = F.col(s.flag_col), F.col(f"__unflagged_{s.metric}")
+        df = df.withColumn(s.id_col, run_ids(flag, unflagged) if mode == "corrected"
+                           else literal_run_ids(flag, unflagged, position))
     return df.select(*_detail_columns(specs))
 
 

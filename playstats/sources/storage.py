@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +34,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder path, not yet existing, for one run of ``job``."""
     return os.path.join(checkpoint_root(spark), "runs", job, uuid.uuid4().hex)
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once and read back, so that later steps neither compute it again nor lose it."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

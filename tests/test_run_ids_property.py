@@ -46,15 +46,14 @@ def _literal(flags):
     return out
 
 
-@settings(max_examples=15, deadline=None)
-@given(groups)
-def test_run_ids_match_brute_force(spark, flags):
-    df = _frame(spark, flags)
-    corrected = S.run_ids(df, KEYS, ORDER, "flag", "pos", "rid").orderBy("k").collect()
-    assert [r.rid for r in corrected] == _corrected(flags)
-    table = S.previous_flags_table_wide(df, KEYS, ORDER, ["flag"], "pos", "k")
-    by_pos = S.previous_flags_by_position(df, ["flag"], "k")
-    for frame in (table, by_pos):
-        got = frame.withColumn("rid", S.literal_run_ids(F.col("flag"), F.col("__p1_flag"),
-                                                        F.col("__p2_flag"), F.col("k")))
-        assert [r.rid for r in got.orderBy("k").collect()] == _literal(flags)
+@settings(max_examples=6, deadline=None)
+@given(groups, st.integers(1, 5))
+def test_run_ids_match_brute_force(spark, flags, parts):
+    df = S.in_order(_frame(spark, flags), [*KEYS, *ORDER], parts)
+    flag, k, pos = F.col("flag"), F.col("k"), F.col("pos")
+    own = S.running(df, KEYS, [*KEYS, *ORDER], {"n": F.lit(1)}, {"last": F.when(flag == 0, pos)})
+    rows = own.withColumn("rid", S.run_ids(flag, F.col("last"))).orderBy("k").collect()
+    assert [r.rid for r in rows] == _corrected(flags) and all(r.n == r.pos for r in rows)
+    table = S.running(df, [], [*KEYS, *ORDER], {"n": F.lit(1)}, {"last": F.when(flag == 0, k)})
+    rows = table.withColumn("rid", S.literal_run_ids(flag, F.col("last"), k)).orderBy("k").collect()
+    assert [r.rid for r in rows] == _literal(flags) and all(r.n == r.k for r in rows)

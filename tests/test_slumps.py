@@ -55,28 +55,16 @@ def test_flags_and_summaries(spark, metric, seq, mode, thresholds, flags, summar
     assert _summary(spark, seq, metric, mode) == summary
 
 
-def test_run_ids_cross_boundaries(spark):
+def test_different_means_that_are_the_same_double(spark):
+    """The two fractions round to one double, yet only the smaller one is in the lowest place."""
     from pyspark.sql import functions as F
-    from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, DateType
-    from playstats.operators import sequence as S
-    flags = [("A", [1, 1, 0, 1, 1, 1, 0, 1]), ("B", [1, 1]), ("C", [1, 0])]
-    rows, k = [], 0
-    for batter, fs in flags:
-        for i, f in enumerate(fs):
-            k += 1
-            rows.append((2014, batter, dt.date(2014, 4, 1) + dt.timedelta(days=i), f"G{i:02d}", f, i + 1, k))
-    schema = StructType([StructField("mlb_season", IntegerType()), StructField("batter", StringType()),
-                         StructField("game_date", DateType()), StructField("game_id", StringType()),
-                         StructField("flag", IntegerType()), StructField("pos", IntegerType()),
-                         StructField("k", LongType())])
-    df = spark.createDataFrame(rows, schema)
-    keys, order = ["mlb_season", "batter"], ["game_date", "game_id"]
-    corrected = S.run_ids(df, keys, order, "flag", "pos", "rid").orderBy("k").collect()
-    assert [r.rid for r in corrected] == [1, 1, None, 4, 4, 4, None, 8, 1, 1, 1, None]
-    lit = S.previous_flags_table_wide(df, keys, order, ["flag"], "pos", "k")
-    lit = lit.withColumn("rid", S.literal_run_ids(F.col("flag"), F.col("__p1_flag"), F.col("__p2_flag"),
-                                                  F.col("k"))).orderBy("k").collect()
-    assert [r.rid for r in lit] == [None, None, None, 4, 4, None, None, 8, 8, None, None, None]
+    from playstats.operators.sequence import exact_ratio
+    df = spark.createDataFrame([(61803399, 200000033), (147726589, 478053362), (2, 4), (1, 2), (7, 3)], "a long, b long")
+    rows = df.select((F.col("a") / F.col("b")).alias("mean"), exact_ratio(F.col("a"), F.col("b")).alias("exact")).collect()
+    assert rows[0].mean == rows[1].mean
+    first_is_smaller = 61803399 * 478053362 < 147726589 * 200000033
+    assert rows[0].exact != rows[1].exact and (rows[0].exact < rows[1].exact) == first_is_smaller
+    assert rows[2].exact == rows[3].exact == (0, 500000, 0, 0, 0, 0) and rows[4].exact[:2] == (2, 333333)
 
 
 def test_corrected_days_equal_flagged_games(spark, medium_dir):
@@ -122,34 +110,22 @@ def test_unknown_metric_and_mode(spark):
         slumps.slump_detail(games_df(spark, SEQ_HITS, "hits"), mode="other")
 
 
-@pytest.mark.parametrize("threshold", [0, 30])
-def test_hot_batter_seasons_split_by_date_give_same_detail(spark, medium_dir, threshold):
-    """Batter seasons above the threshold go through date chunks and order statistics."""
-    from playstats import jobs
-    from tests.compare import rows_of_spark
-    games = jobs._games(spark, medium_dir)
-    plain = rows_of_spark(slumps.slump_detail(games, hot_group_rows=None))
-    split = rows_of_spark(slumps.slump_detail(games, hot_group_rows=threshold))
-
-    def key(r):
-        return tuple((x is None, x if x is not None else 0) for x in r)
-
-    assert sorted(plain, key=key) == sorted(split, key=key)
-
-
-@pytest.mark.parametrize("threshold", [0, 30])
-def test_hot_batter_seasons_split_give_same_literal_detail(spark, medium_dir, threshold):
-    """The table-wide reading, with some or all batter seasons treated as hot."""
+@pytest.mark.parametrize("mode", ["corrected", "literal"])
+def test_detail_ignores_where_the_sorted_table_is_cut(spark, small_dir, mode):
+    """Batter seasons that go on over several ranges give the rows that a single range gives."""
     from playstats import jobs
     from tests.compare import rows_of_spark
-    games = jobs._games(spark, medium_dir)
-    plain = rows_of_spark(slumps.slump_detail(games, mode="literal", hot_group_rows=None))
-    split = rows_of_spark(slumps.slump_detail(games, mode="literal", hot_group_rows=threshold))
-
-    def key(r):
-        return tuple((x is None, x if x is not None else 0) for x in r)
-
-    assert sorted(plain, key=key) == sorted(split, key=key)
+    games = jobs._games(spark, small_dir)
+    results, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for parts in ("1", "23"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append({tuple(r) for r in rows_of_spark(slumps.slump_detail(games, mode=mode))})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert results[0] == results[1] and len(results[0]) == games.count()
 
 
 @pytest.mark.parametrize("mode", ["corrected", "literal"])
