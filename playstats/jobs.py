@@ -19,12 +19,14 @@ from playstats.operators.lookup import collect_listing, listing_names, resolve_g
 from playstats.plans import dataset, distribution, forecast, ingest, plays, repeats, slump_choices, slumps
 from playstats.sources import tables
 from playstats.sources.sinks import read_csv, read_or_empty, write_csv, write_partitioned, write_table
-from playstats.sources.storage import new_run_dir
+from playstats.sources.storage import new_run_dir, saved
 
 MIN_YEAR = 2010
 MAX_YEAR = 2016
 MIN_HITS_PLAYER = 40
 MIN_HITS_GAME = 1
+HITS_PERCENTILE = slumps.HITS.percentile
+STRIKEOUTS_PERCENTILE = slumps.STRIKEOUTS.percentile
 PREVIEW_ROWS = 2000
 SAMPLE_YEAR = 2014
 
@@ -93,23 +95,18 @@ def batting_totals_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.batting_totals(_prepared(spark, data_dir), "game")
 
 
-def _season_distribution(spark: SparkSession, data_dir: str, level: str, min_hits: int) -> DataFrame:
-    """The totals are written once, so the plays are read once and not for each part of the result."""
-    root = new_run_dir(spark, f"{level}_level_analysis")
-    totals = _written(spark, distribution.batting_totals(_prepared(spark, data_dir), level), os.path.join(root, "totals"))
-    return _written(spark, distribution.distribution_from_totals(totals, level, min_hits), os.path.join(root, "analysis"))
+def season_distribution_player(spark: SparkSession, data_dir: str, min_hits: int = MIN_HITS_PLAYER) -> DataFrame:
+    out = distribution.season_distribution(_prepared(spark, data_dir), "player", min_hits)
+    return _written(spark, out, new_run_dir(spark, "player_level_analysis"))
 
 
-def season_distribution_player(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _season_distribution(spark, data_dir, "player", MIN_HITS_PLAYER)
+def season_distribution_game(spark: SparkSession, data_dir: str, min_hits: int = MIN_HITS_GAME) -> DataFrame:
+    out = distribution.season_distribution(_prepared(spark, data_dir), "game", min_hits)
+    return _written(spark, out, new_run_dir(spark, "game_level_analysis"))
 
 
-def season_distribution_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _season_distribution(spark, data_dir, "game", MIN_HITS_GAME)
-
-
-def season_dispersion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distribution.season_dispersion_summary(_prepared(spark, data_dir), MIN_HITS_PLAYER)
+def season_dispersion_summary(spark: SparkSession, data_dir: str, min_hits: int = MIN_HITS_PLAYER) -> DataFrame:
+    return distribution.season_dispersion_summary(_prepared(spark, data_dir), min_hits)
 
 
 def approx_season_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,30 +127,32 @@ def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return slumps.player_season_totals(slumps.player_game_totals(_prepared(spark, data_dir)))
 
 
-def _slump_detail(spark: SparkSession, data_dir: str, metric: str, mode: str) -> DataFrame:
-    spec = slumps.spec_for(metric)
+def _slump_detail(spark: SparkSession, data_dir: str, metric: str, mode: str, percentile: int) -> DataFrame:
+    spec = slumps.spec_for(metric, percentile)
     detail = slumps.metric_detail(slumps.slump_detail(_games(spark, data_dir), [spec], mode), spec)
     return _written(spark, detail, new_run_dir(spark, f"slump_detail_{metric}_{mode}"))
 
 
-def slump_detail_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _slump_detail(spark, data_dir, "hits", "corrected")
+def slump_detail_hits(spark: SparkSession, data_dir: str, percentile: int = HITS_PERCENTILE) -> DataFrame:
+    return _slump_detail(spark, data_dir, "hits", "corrected", percentile)
 
 
-def slump_detail_strikeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _slump_detail(spark, data_dir, "strikeouts", "corrected")
+def slump_detail_strikeouts(spark: SparkSession, data_dir: str, percentile: int = STRIKEOUTS_PERCENTILE) -> DataFrame:
+    return _slump_detail(spark, data_dir, "strikeouts", "corrected", percentile)
 
 
-def slump_detail_hits_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _slump_detail(spark, data_dir, "hits", "literal")
+def slump_detail_hits_literal(spark: SparkSession, data_dir: str, percentile: int = HITS_PERCENTILE) -> DataFrame:
+    return _slump_detail(spark, data_dir, "hits", "literal", percentile)
 
 
-def slump_detail_strikeouts_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _slump_detail(spark, data_dir, "strikeouts", "literal")
+def slump_detail_strikeouts_literal(spark: SparkSession, data_dir: str, percentile: int = STRIKEOUTS_PERCENTILE) -> DataFrame:
+    return _slump_detail(spark, data_dir, "strikeouts", "literal", percentile)
 
 
-def slump_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slumps.slump_features(_games(spark, data_dir), mode="corrected")
+def slump_features(spark: SparkSession, data_dir: str, hits_percentile: int = HITS_PERCENTILE,
+                   strikeouts_percentile: int = STRIKEOUTS_PERCENTILE) -> DataFrame:
+    specs = [slumps.spec_for("hits", hits_percentile), slumps.spec_for("strikeouts", strikeouts_percentile)]
+    return slumps.slump_features(_games(spark, data_dir), specs, "corrected")
 
 
 def slump_features_literal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,6 +250,13 @@ def forecast_backtest_by_season(spark: SparkSession, data_dir: str) -> DataFrame
     return _written(spark, out, new_run_dir(spark, "forecast_backtest"))
 
 
+def slump_features_forecast_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, the forecast's error with and without the slump features."""
+    labelled = saved(next_season_labels(spark, data_dir).where(F.col(dataset.LABEL).isNotNull()), "labelled")
+    seasons = [r["mlb_season"] for r in labelled.select("mlb_season").distinct().collect()]
+    return forecast.slump_feature_value(labelled, seasons)
+
+
 # Sinks
 
 def write_plays_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,41 +275,46 @@ def export_plays_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Raw event-file ingest
 
-def _ingest(spark: SparkSession, data_dir: str, strict: bool) -> ingest.IngestPaths:
+def _ingest(spark: SparkSession, data_dir: str, min_year: int, max_year: int, strict: bool) -> ingest.IngestPaths:
     return ingest.ingest_event_files(
         spark, tables.read_event_lines(spark, data_dir), tables.read_listing(spark, data_dir),
-        tables.read_glossary(spark, data_dir), MIN_YEAR, MAX_YEAR,
+        tables.read_glossary(spark, data_dir), min_year, max_year,
         new_run_dir(spark, "ingest"), strict=strict)
 
 
-def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest 2010-2016 raw lines; returns the season-partitioned prepared table read back."""
-    paths = _ingest(spark, data_dir, strict=False)
+def ingest_event_files(spark: SparkSession, data_dir: str, min_year: int = MIN_YEAR,
+                       max_year: int = MAX_YEAR) -> DataFrame:
+    """Ingest the raw lines of the year files; returns the season-partitioned prepared table read back."""
+    paths = _ingest(spark, data_dir, min_year, max_year, strict=False)
     return ingest.read_prepared(spark, paths.prepared, list(paths.prepared_columns))
 
 
-def ingest_event_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_event_files_strict(spark: SparkSession, data_dir: str, min_year: int = MIN_YEAR,
+                              max_year: int = MAX_YEAR) -> DataFrame:
     """As ``ingest_event_files``, but any bad line fails the job before anything is written."""
-    paths = _ingest(spark, data_dir, strict=True)
+    paths = _ingest(spark, data_dir, min_year, max_year, strict=True)
     return ingest.read_prepared(spark, paths.prepared, list(paths.prepared_columns))
 
 
-def event_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_line_quarantine(spark: SparkSession, data_dir: str, min_year: int = MIN_YEAR,
+                          max_year: int = MAX_YEAR) -> DataFrame:
     names = collect_listing(tables.read_listing(spark, data_dir))
-    parsed = ingest.classify_lines(tables.read_event_lines(spark, data_dir), names, MIN_YEAR, MAX_YEAR)
+    parsed = ingest.classify_lines(tables.read_event_lines(spark, data_dir), names, min_year, max_year)
     return ingest.quarantine(parsed)
 
 
-def combined_raw_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def combined_raw_plays(spark: SparkSession, data_dir: str, min_year: int = MIN_YEAR,
+                       max_year: int = MAX_YEAR) -> DataFrame:
     names = collect_listing(tables.read_listing(spark, data_dir))
-    parsed = ingest.classify_lines(tables.read_event_lines(spark, data_dir), names, MIN_YEAR, MAX_YEAR)
+    parsed = ingest.classify_lines(tables.read_event_lines(spark, data_dir), names, min_year, max_year)
     return _written(spark, ingest.combined_from_parsed(parsed, names), new_run_dir(spark, "combined"))
 
 
-def combined_plays_by_file_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def combined_plays_by_file_year(spark: SparkSession, data_dir: str, min_year: int = MIN_YEAR,
+                                max_year: int = MAX_YEAR) -> DataFrame:
     return ingest.combined_by_file_year(
         spark, tables.read_event_lines(spark, data_dir), tables.read_listing(spark, data_dir),
-        MIN_YEAR, MAX_YEAR, new_run_dir(spark, "combined_by_file_year"))
+        min_year, max_year, new_run_dir(spark, "combined_by_file_year"))
 
 
 # Streaming: each job consumes the table as a file stream until it is used up

@@ -73,6 +73,7 @@ def forecast(split: DataFrame, features: Sequence[str] = FEATURES, label: str =
     train, test = fill_with_train_means(train, [train, test], features)
     train = train.cache()
     model = fit_forest(train, features, label, seed=seed, **params)
+    train.unpersist()
     predictions = predict_next_season(model, test, label)
     cols = [*KEYS, *features, label, "predictedValue", "residual"]
     return train, test, predictions.select(*cols)
@@ -92,15 +93,46 @@ def backtest_by_season(labelled: DataFrame, seasons: Sequence[int], features: Se
         test = typed.filter(F.col("mlb_season") == F.lit(s))
         train_f, test_f = fill_with_train_means(train, [train, test], features)
         if train_f.filter(F.col(label).isNotNull()).limit(1).count() == 0:
-            continue
+            raise ValueError(f"no season before {s} has a known following season to learn from")
         model = fit_forest(train_f, features, label, seed=seed, **params)
         scored = predict_next_season(model, test_f, label)
         parts.append(scored.select(F.col("mlb_season").alias("test_season"), "batter",
                                    F.col(label).cast("bigint").alias(label), "predictedValue",
                                    "residual"))
+    typed.unpersist()
     if not parts:
         raise ValueError("backtest needs at least two labelled seasons")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def slump_feature_value(labelled: DataFrame, seasons: Sequence[int], label: str = LABEL,
+                        totals: Sequence[str] = ("hits", "strikeouts"), **params) -> DataFrame:
+    """Per test season: mean absolute errors of the forecast with and without slump features.
+
+    Only rows with a label count; each season after the first is predicted from
+    all earlier ones.  Two simple guesses, the mean training label and the
+    batter's own hits, show what the forests add.
+    """
+    known = as_double(labelled.where(F.col(label).isNotNull()), [*FEATURES, label]).cache()
+    rows = []
+    for s in sorted(seasons)[1:]:
+        train = known.where(F.col("mlb_season") < F.lit(s))
+        train, test = fill_with_train_means(train, [train, known.where(F.col("mlb_season") == F.lit(s))])
+        learnt = train.agg(F.count("*").alias("n"), F.avg(label).alias("mean")).first()
+        if not learnt["n"]:
+            continue
+        scored = test.withColumns({"mean_label": F.lit(learnt["mean"]), "same_hits": F.col("hits")})
+        for name, features in (("totals_only", totals), ("all_features", FEATURES)):
+            scored = (fit_forest(train, features, label, **params).transform(scored).drop("__features")
+                      .withColumnRenamed("predictedValue", name))
+        found = scored.agg(F.count("*").alias("n"), *[F.avg(F.abs(F.col(c) - F.col(label))).alias(c) for c in (
+            "mean_label", "same_hits", "totals_only", "all_features")]).first()
+        if found["n"]:
+            rows.append((s, learnt["n"], *found))
+    known.unpersist()
+    return labelled.sparkSession.createDataFrame(
+        rows, "test_season int, train_rows bigint, test_rows bigint, mean_label_error double, same_hits_error double, "
+              "totals_only_error double, all_features_error double")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstats.operators.sequence import exact_ratio
 from playstats.plans.slumps import KEYS, ORDER
 
 #: Shares of games, in percent, that count as a batter's worst.
@@ -27,8 +28,10 @@ def threshold_sensitivity(games: DataFrame, shares: tuple[int, ...] = WORST_SHAR
     """
     group = Window.partitionBy("metric", *KEYS)
     played = group.orderBy(*ORDER)
-    mean = F.sum("value").over(played.rowsBetween(Window.unboundedPreceding, 0)) / F.row_number().over(played)
-    ranked = (_by_metric(games).withColumn("badness", F.when(F.col("metric") == "hits", mean).otherwise(-mean))
+    bad = F.when(F.col("metric") == "hits", F.col("value")).otherwise(-F.col("value"))
+    total = F.sum(bad).over(played.rowsBetween(Window.unboundedPreceding, 0))
+    ranked = (_by_metric(games).withColumns({"total": total, "n": F.row_number().over(played)})
+              .withColumn("badness", exact_ratio(F.col("total"), F.col("n")))
               .withColumn("rank", F.rank().over(group.orderBy("badness"))).withColumn("games", F.count("*").over(group))
               .withColumn("before", F.lag("rank").over(played)))
 
