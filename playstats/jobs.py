@@ -354,43 +354,43 @@ def streaming_event_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame
     return columns
 
 
-def _run_rollups(spark: SparkSession, data_dir: str, job: str, **what):
-    from playstats.streaming.rollups import RollupPaths, start_rollups
-    paths = RollupPaths(new_run_dir(spark, job))
-    prepared = plays.prepare_plays(_play_stream(spark, data_dir),
-                                   resolve_glossary(tables.read_glossary(spark, data_dir)))
-    start_rollups(prepared, paths, **what).awaitTermination()
-    return paths
+def _prepared_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plays.prepare_plays(_play_stream(spark, data_dir), resolve_glossary(tables.read_glossary(spark, data_dir)))
 
 
 def streaming_player_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batter game totals, updated as plays arrive, late plays included."""
-    paths = _run_rollups(spark, data_dir, "streaming_player_game_totals")
-    like = slumps.player_game_totals(_prepared(spark, data_dir))
-    return read_or_empty(spark, paths.game_totals, like.schema).select(*like.columns)
+    from playstats.streaming import rollups
+    paths = rollups.RollupPaths(new_run_dir(spark, "streaming_player_game_totals"))
+    rollups.start_totals(_prepared_stream(spark, data_dir), rollups.GAME_KEYS, paths).awaitTermination()
+    return rollups.current_games(spark, paths)
 
 
 def streaming_player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batter season totals, updated as plays arrive."""
-    paths = _run_rollups(spark, data_dir, "streaming_player_season_totals")
-    like = slumps.player_season_totals(slumps.player_game_totals(_prepared(spark, data_dir)))
-    return read_or_empty(spark, paths.season_totals, like.schema).select(*like.columns)
+    from playstats.streaming import rollups
+    paths = rollups.RollupPaths(new_run_dir(spark, "streaming_player_season_totals"))
+    rollups.start_totals(_prepared_stream(spark, data_dir), rollups.SEASON_KEYS, paths).awaitTermination()
+    return rollups.current_totals(spark, paths, rollups.SEASON_KEYS).drop("plays")
 
 
 def streaming_season_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season distribution of qualifying batters, rewritten for the seasons each batch touches."""
-    paths = _run_rollups(spark, data_dir, "streaming_season_distribution", totals=False,
-                         min_hits=MIN_HITS_PLAYER)
-    like = distribution.season_distribution(_prepared(spark, data_dir), "player", MIN_HITS_PLAYER)
+    from playstats.streaming import rollups
+    paths = rollups.RollupPaths(new_run_dir(spark, "streaming_season_distribution"))
+    rollups.start_totals(_prepared_stream(spark, data_dir), rollups.SEASON_KEYS, paths,
+                         rollups.refresh_distribution(paths, MIN_HITS_PLAYER)).awaitTermination()
+    like = distribution.distribution_from_totals(distribution.batting_totals(_prepared(spark, data_dir)))
     return read_or_empty(spark, paths.distribution, like.schema).select(*like.columns)
 
 
 def streaming_slump_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slump features, recomputed for the batter seasons each batch touches."""
-    from playstats.streaming.rollups import current_slump_features
-    paths = _run_rollups(spark, data_dir, "streaming_slump_features", totals=False,
-                         slump_features=True)
-    return current_slump_features(spark, paths.feature_log)
+    from playstats.streaming import rollups
+    paths = rollups.RollupPaths(new_run_dir(spark, "streaming_slump_features"))
+    rollups.start_totals(_prepared_stream(spark, data_dir), rollups.GAME_KEYS, paths,
+                         rollups.refresh_slump_features(paths)).awaitTermination()
+    return rollups.current_slump_features(spark, paths.feature_log)
 
 
 # Choices and repeats

@@ -1,26 +1,23 @@
-"""Running totals, season distributions and slump features kept current as plays arrive.
-
-Each micro-batch is first rolled up to partial totals, which are written to
-a log partitioned by (season, batch id).  A batch's log partitions are
-overwritten when the batch is replayed, so the log holds every play exactly
-once, however often a batch runs.  Derived tables are then rebuilt only for
-what the batch touched (seasons, or batter seasons), from the log, and
-written idempotently as well:
-
-* totals tables are overwritten season by season (dynamic partition
-  overwrite), so a season's partition always equals the log's sum for it;
-* slump features are appended per batch to a feature log; the current
-  features of a batter season are those of its latest batch.
-
-Late plays only add to the log; no state is dropped and no watermark is
-needed.  Nothing here relies on a state store's memory: the state is the
-log on shared storage.
+"""Totals, season distributions and slump features kept current as plays arrive.
+
+Running totals live in Spark's state store, so a batch costs its own plays and
+not those before it.  Each batch appends the new totals of the keys it changed
+to a table of changes, in a folder of its own that a replayed batch overwrites;
+the current total of a key is that of its latest batch.  Late plays only change
+totals again: no watermark drops them.
+
+The season distribution and the slump features need more than one key's totals.
+They are computed again for the seasons, or batter seasons, that a batch changed.
+
+The state grows with the number of keys.  With many games, set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which
+keeps it on disk.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +29,9 @@ from playstats.sources.sinks import read_or_empty, write_partitioned
 
 GAME_KEYS = ("mlb_season", "game_id", "game_date", "batter")
 SEASON_KEYS = ("mlb_season", "batter")
+TYPES = {"mlb_season": "int", "game_id": "string", "game_date": "date", "batter": "string", "hits": "bigint",
+         "plays": "bigint", "strikeouts": "bigint", "batch_id": "bigint"}
+VALUES = ("hits", "plays", "strikeouts")
 
 
 @dataclass(frozen=True)
@@ -41,16 +41,8 @@ class RollupPaths:
     root: str
 
     @property
-    def game_log(self) -> str:
-        return os.path.join(self.root, "game_log")
-
-    @property
-    def game_totals(self) -> str:
-        return os.path.join(self.root, "player_game_totals")
-
-    @property
-    def season_totals(self) -> str:
-        return os.path.join(self.root, "player_season_totals")
+    def changes(self) -> str:
+        return os.path.join(self.root, "changed_totals")
 
     @property
     def distribution(self) -> str:
@@ -65,113 +57,74 @@ class RollupPaths:
         return os.path.join(self.root, "checkpoint")
 
 
-LOG_SCHEMA = ("game_id string, game_date date, batter string, hits bigint, plays bigint, strikeouts bigint, "
-              "mlb_season int, batch_id bigint")
+#: What a job does after the totals that a batch changed are written: gets these and the batch's number.
+Refresh = Callable[[DataFrame, int], None]
 
 
-def partial_game_totals(prepared: DataFrame) -> DataFrame:
-    """Per (season, game, date, batter) of one batch: hit and strikeout sums and play count."""
-    return (prepared.filter(F.col("batter").isNotNull())
-            .groupBy(*GAME_KEYS)
-            .agg(F.sum("hit_flag").cast("bigint").alias("hits"),
-                 F.count(F.lit(1)).alias("plays"),
-                 F.sum("strikeout_flag").cast("bigint").alias("strikeouts")))
+def start_totals(prepared_stream: DataFrame, keys: Sequence[str], paths: RollupPaths,
+                 refresh: Refresh | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep hits, plays and strikeouts per ``keys`` current over a stream of prepared plays."""
+    totals = (prepared_stream.filter(F.col("batter").isNotNull()).groupBy(*keys)
+              .agg(F.sum("hit_flag").cast("bigint").alias("hits"), F.count(F.lit(1)).alias("plays"),
+                   F.sum("strikeout_flag").cast("bigint").alias("strikeouts")))
 
+    def write(changed: DataFrame, batch_id: int) -> None:
+        folder = os.path.join(paths.changes, f"batch_id={batch_id}")
+        changed.write.mode("overwrite").partitionBy("mlb_season").parquet(folder)
+        if refresh is not None:
+            schema = ", ".join(f"{c} {TYPES[c]}" for c in (*keys, *VALUES))
+            refresh(changed.sparkSession.read.schema(schema).parquet(folder), batch_id)
 
-def game_totals_from_log(log: DataFrame) -> DataFrame:
-    """Current player-game totals: the log's partial sums added up per game."""
-    return (log.groupBy(*GAME_KEYS)
-            .agg(F.sum("hits").cast("bigint").alias("hits"),
-                 F.sum("plays").alias("__plays"),
-                 F.sum("strikeouts").cast("bigint").alias("strikeouts"))
-            .select(*GAME_KEYS, "hits", (F.col("hits") / F.col("__plays")).alias("batting_avg"),
-                    "strikeouts"))
+    writer = (totals.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
+              .foreachBatch(write))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def season_totals_from_log(log: DataFrame) -> DataFrame:
-    """Per (season, batter): hits, strikeouts and plays from the log."""
-    return (log.groupBy(*SEASON_KEYS)
-            .agg(F.sum("hits").cast("bigint").alias("hits"),
-                 F.sum("strikeouts").cast("bigint").alias("strikeouts"),
-                 F.sum("plays").cast("bigint").alias("at_bats")))
+def current_totals(spark: SparkSession, paths: RollupPaths, keys: Sequence[str],
+                   seasons: Sequence[int] | None = None) -> DataFrame:
+    """The latest totals of every key, or of those in ``seasons``; no rows before the first batch."""
+    schema = ", ".join(f"{c} {TYPES[c]}" for c in (*keys, *VALUES, "batch_id"))
+    changes = read_or_empty(spark, paths.changes, schema)
+    if seasons is not None:
+        changes = changes.filter(F.col("mlb_season").isin(list(seasons)))
+    return (changes.groupBy(*keys).agg(F.max_by(F.struct(*VALUES), "batch_id").alias("latest"))
+            .select(*keys, "latest.*"))
 
 
-def _read_log(spark: SparkSession, path: str, seasons: list[int] | None = None) -> DataFrame:
-    # A batch of plays without batters writes no file from which a schema could be read.
-    log = spark.read.schema(LOG_SCHEMA).parquet(path)
-    if seasons is not None:
-        log = log.filter(F.col("mlb_season").isin(seasons))
-    return log
-
-
-def _log_batch(batch: DataFrame, batch_id: int, paths: RollupPaths) -> tuple[DataFrame, list[int]]:
-    """Write the batch's partial totals to the game log; return them and the seasons touched."""
-    partial = partial_game_totals(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    write_partitioned(partial, paths.game_log, ("mlb_season", "batch_id"))
-    spark = batch.sparkSession
-    written = _read_log(spark, paths.game_log).filter(F.col("batch_id") == F.lit(batch_id))
-    seasons = [r["mlb_season"] for r in written.select("mlb_season").distinct().collect()]
-    return written, seasons
-
-
-def _refresh_totals(spark: SparkSession, paths: RollupPaths, seasons: list[int]) -> None:
-    if not seasons:
-        return
-    log = _read_log(spark, paths.game_log, seasons)
-    write_partitioned(game_totals_from_log(log), paths.game_totals, ("mlb_season",))
-    write_partitioned(season_totals_from_log(log).select(*SEASON_KEYS, "hits", "strikeouts"),
-                      paths.season_totals, ("mlb_season",))
-
-
-def _refresh_distribution(spark: SparkSession, paths: RollupPaths, seasons: list[int],
-                          min_hits: int) -> None:
-    if not seasons:
-        return
-    totals = season_totals_from_log(_read_log(spark, paths.game_log, seasons))
-    batting = totals.select(*SEASON_KEYS, "hits",
-                            (F.col("hits") / F.col("at_bats")).alias("batting_average"), "at_bats")
-    dist = distribution.distribution_from_totals(batting, "player", min_hits)
-    write_partitioned(dist, paths.distribution, ("mlb_season",))
-
-
-def _refresh_slump_features(spark: SparkSession, paths: RollupPaths, written: DataFrame,
-                            seasons: list[int], batch_id: int) -> None:
-    if not seasons:
-        return
-    touched = written.select(*SEASON_KEYS).distinct()
-    games = game_totals_from_log(_read_log(spark, paths.game_log, seasons))
-    games = games.join(touched, list(SEASON_KEYS), "left_semi")
-    feats = slumps.slump_features(games, mode="corrected").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    write_partitioned(feats, paths.feature_log, ("mlb_season", "batch_id"))
-
-
-def batch_writer(paths: RollupPaths, totals: bool = True, min_hits: int | None = None,
-                 slump_features: bool = False) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function: log the batch, then refresh what it touched."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        written, seasons = _log_batch(batch, batch_id, paths)
-        if totals:
-            _refresh_totals(spark, paths, seasons)
-        if min_hits is not None:
-            _refresh_distribution(spark, paths, seasons, min_hits)
-        if slump_features:
-            _refresh_slump_features(spark, paths, written, seasons, batch_id)
-
-    return write
-
-
-def start_rollups(prepared_stream: DataFrame, paths: RollupPaths, totals: bool = True,
-                  min_hits: int | None = None, slump_features: bool = False,
-                  available_now: bool = True) -> StreamingQuery:
-    """Start the incremental job over a stream of prepared plays."""
-    writer = (prepared_stream.writeStream
-              .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(batch_writer(paths, totals, min_hits, slump_features)))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def current_games(spark: SparkSession, paths: RollupPaths, seasons: Sequence[int] | None = None) -> DataFrame:
+    """Player-game totals, as the batch job gives them."""
+    return current_totals(spark, paths, GAME_KEYS, seasons).select(
+        *GAME_KEYS, "hits", (F.col("hits") / F.col("plays")).alias("batting_avg"), "strikeouts")
+
+
+def _seasons(changed: DataFrame) -> list[int]:
+    return [r["mlb_season"] for r in changed.select("mlb_season").distinct().collect()]
+
+
+def refresh_distribution(paths: RollupPaths, min_hits: int) -> Refresh:
+    """Rewrite the distribution of the seasons in which a batter's totals changed."""
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        seasons = _seasons(changed)
+        if seasons:
+            totals = current_totals(changed.sparkSession, paths, SEASON_KEYS, seasons)
+            batting = totals.select(*SEASON_KEYS, "hits", (F.col("hits") / F.col("plays")).alias("batting_average"),
+                                    F.col("plays").alias("at_bats"))
+            write_partitioned(distribution.distribution_from_totals(batting, "player", min_hits), paths.distribution)
+
+    return refresh
+
+
+def refresh_slump_features(paths: RollupPaths) -> Refresh:
+    """Compute the slump features of the changed batter seasons again, from all their games."""
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        seasons = _seasons(changed)
+        if seasons:
+            games = current_games(changed.sparkSession, paths, seasons)
+            games = games.join(changed.select(*SEASON_KEYS).distinct(), list(SEASON_KEYS), "left_semi")
+            features = slumps.slump_features(games).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            write_partitioned(features, paths.feature_log, ("mlb_season", "batch_id"))
+
+    return refresh
 
 
 FEATURE_LOG_SCHEMA = ("batter string, " + ", ".join(

@@ -12,7 +12,7 @@ from playstats.operators.lookup import collect_listing, resolve_glossary
 from playstats.plans import distribution, ingest, plays, slumps
 from playstats.sources import tables
 from playstats.streaming.appends import start_event_line_ingest, start_prepared_plays
-from playstats.streaming.rollups import RollupPaths, current_slump_features, start_rollups
+from playstats.streaming import rollups
 from playstats.streaming.sources import stream_folder
 from tests.compare import rows_of_spark
 
@@ -61,14 +61,17 @@ def test_prepared_plays_survive_restart(spark, small_dir, play_arrivals, scratch
     _same(spark.read.parquet(out).select(*expected.columns), expected)
 
 
-def test_rollups_survive_restart(spark, small_dir, play_arrivals, scratch):
+def test_totals_survive_restart(spark, small_dir, play_arrivals, scratch):
     events, batches, incoming = play_arrivals
     resolved = resolve_glossary(tables.read_glossary(spark, small_dir))
-    paths = RollupPaths(os.path.join(scratch, "rollups"))
+    by_game, by_season = (rollups.RollupPaths(os.path.join(scratch, n)) for n in ("games", "seasons"))
 
     def run():
-        stream = plays.prepare_plays(_stream(spark, incoming, events), resolved)
-        start_rollups(stream, paths, totals=True, min_hits=5, slump_features=True).awaitTermination()
+        for keys, paths, refresh in (
+                (rollups.GAME_KEYS, by_game, rollups.refresh_slump_features(by_game)),
+                (rollups.SEASON_KEYS, by_season, rollups.refresh_distribution(by_season, 5))):
+            stream = plays.prepare_plays(_stream(spark, incoming, events), resolved)
+            rollups.start_totals(stream, keys, paths, refresh).awaitTermination()
 
     _deliver(batches, incoming, 1)
     run()
@@ -77,12 +80,25 @@ def test_rollups_survive_restart(spark, small_dir, play_arrivals, scratch):
     run()
     prepared = plays.prepare_plays(events, resolved)
     games = slumps.player_game_totals(prepared)
-    _same(spark.read.parquet(paths.game_totals).select(*games.columns), games)
+    _same(rollups.current_games(spark, by_game).select(*games.columns), games)
     seasons = slumps.player_season_totals(games)
-    _same(spark.read.parquet(paths.season_totals).select(*seasons.columns), seasons)
+    _same(rollups.current_totals(spark, by_season, rollups.SEASON_KEYS).select(*seasons.columns), seasons)
     dist = distribution.season_distribution(prepared, "player", 5)
-    _same(spark.read.parquet(paths.distribution).select(*dist.columns), dist)
-    _same(current_slump_features(spark, paths.feature_log), slumps.slump_features(games))
+    _same(spark.read.parquet(by_season.distribution).select(*dist.columns), dist)
+    _same(rollups.current_slump_features(spark, by_game.feature_log), slumps.slump_features(games))
+
+
+def test_a_batch_writes_only_the_keys_it_changed(spark, small_dir, scratch):
+    """The second batch brings one play, so it adds one row, whatever came before."""
+    events = tables.read_play_events(spark, small_dir)
+    one = events.filter("batter IS NOT NULL").limit(1)
+    incoming, paths = os.path.join(scratch, "incoming"), rollups.RollupPaths(os.path.join(scratch, "totals"))
+    resolved = resolve_glossary(tables.read_glossary(spark, small_dir))
+    for upto in (1, 2):
+        _deliver([events, one], incoming, upto)
+        rollups.start_totals(plays.prepare_plays(_stream(spark, incoming, events), resolved), rollups.SEASON_KEYS,
+                             paths).awaitTermination()
+    assert spark.read.parquet(paths.changes).filter("batch_id = 1").count() == 1
 
 
 def test_line_ingest_matches_batch(spark, small_dir, scratch):
@@ -108,14 +124,14 @@ def test_first_batch_without_batters(spark, small_dir, scratch):
     events = tables.read_play_events(spark, small_dir)
     nobody = events.limit(20).withColumn("batter", F.lit(None).cast("string"))
     incoming = os.path.join(scratch, "incoming")
-    paths = RollupPaths(os.path.join(scratch, "totals"))
+    paths = rollups.RollupPaths(os.path.join(scratch, "totals"))
     resolved = resolve_glossary(tables.read_glossary(spark, small_dir))
-    _deliver([nobody, events], incoming, 1)
-    start_rollups(plays.prepare_plays(_stream(spark, incoming, events), resolved), paths,
-                  slump_features=True).awaitTermination()
-    assert current_slump_features(spark, paths.feature_log).count() == 0
-    _deliver([nobody, events], incoming, 2)
-    start_rollups(plays.prepare_plays(_stream(spark, incoming, events), resolved), paths,
-                  slump_features=True).awaitTermination()
+    assert rollups.current_games(spark, paths).count() == 0
+    for upto in (1, 2):
+        _deliver([nobody, events], incoming, upto)
+        rollups.start_totals(plays.prepare_plays(_stream(spark, incoming, events), resolved), rollups.GAME_KEYS, paths,
+                             rollups.refresh_slump_features(paths)).awaitTermination()
+        if upto == 1:
+            assert rollups.current_slump_features(spark, paths.feature_log).count() == 0
     expected = slumps.player_game_totals(plays.prepare_plays(events, resolved))
-    _same(spark.read.parquet(paths.game_totals).select(*expected.columns), expected)
+    _same(rollups.current_games(spark, paths).select(*expected.columns), expected)
