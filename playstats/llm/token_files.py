@@ -64,6 +64,10 @@ class Encoder:
         self.words = WordTable(self._encode_words)
         self.words["\n"] = np.array([self.line_end], dtype="<i4").tobytes()
 
+    def _ids(self, text: str) -> list[int]:
+        """Ids alone; the batch call leaves out each token's place in the text, which takes a third of the time."""
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of words, each with the space before it, or the line end that it begins with."""
         found: dict[str, bytes] = {"\n": np.array([self.line_end], dtype="<i4").tobytes()}
@@ -72,7 +76,7 @@ class Encoder:
             for i in range(0, len(some), 1000):
                 part = some[i:i + 1000]
                 text = "".join(part) if after_line else "\n " + "\n ".join(part)
-                ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<i4")
+                ids = np.array(self._ids(text), dtype="<i4")
                 starts = np.flatnonzero(ids == self.line_end)
                 first = starts if after_line else starts + 1
                 joined = ids.tobytes()
@@ -101,7 +105,7 @@ class Encoder:
             parts.append(pa.ListArray.from_arrays(offsets, np.roll(ids, -1)))
         if whole.any():
             rest = texts.filter(pa.array(whole)).to_pylist()
-            found = [[*self.tokenizer.encode(t, add_special_tokens=False).ids, end_id] for t in rest]
+            found = [[*self._ids(t), end_id] for t in rest]
             parts.append(pa.array(found, type=pa.list_(pa.int32())))
         if len(parts) == 1:
             return parts[0].cast(pa.list_(pa.int32()))
