@@ -93,7 +93,8 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
             keys.append(F.struct(F.lit(_signed(1 << bit)).alias("bit"),
                                  F.col("fingerprint").bitwiseAND(F.lit(_signed(mask))).alias("rest")))
     index = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("key")).select("fingerprint", "key.*")
-    a, b = index.alias("a"), index.alias("b")
+    # Spark does not count the variants when it guesses a table's size, so it would send an index of any size to every task.
+    a, b = index.alias("a"), index.hint("merge").alias("b")
     apart = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     return (a.join(b, (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
                    & (F.col("a.fingerprint") < F.col("b.fingerprint")) & (F.bit_count(apart) <= max_bits)
