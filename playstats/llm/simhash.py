@@ -130,7 +130,8 @@ def keep_first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     Rows without a ``doc_id`` can't be told apart and all stay.
     """
     groups = saved(near_duplicate_groups(docs, shingle_words, max_bits).select("doc_id", "component_id"), "near-duplicates")
-    left_out = groups.where("doc_id != component_id").select("doc_id").distinct()
+    # Saved, so that Spark plans by the size of this list, not of all ids, whether the texts have to move.
+    left_out = saved(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
     kept = docs.join(left_out, "doc_id", "left_anti").select(*docs.columns)
     repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
