@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product, with balanced posting lists.
 
 Lists belong to centroids that split a sample of the vectors evenly.  A vector
-near the border between lists is filed in several of them.  A graph over the
-centroids, held in memory, finds the nearest ones; a query then reads only lists
-whose centroid is not much farther than the nearest.
+near the border between lists is filed in several of them, which a graph over the
+centroids, held in memory, finds.  A query reads the lists of its nearest
+centroids.  How many it takes depends on the table: some queries are compared with
+all vectors, and the lists that hold their true neighbours tell.
 """
 
 from __future__ import annotations
@@ -20,12 +21,15 @@ from playstats.llm.storage import saved
 
 #: Vectors that the centroids are fitted on, and about how many one list holds.
 SAMPLE_VECTORS, LIST_VECTORS = 40_000, 256
-#: A vector is filed in lists up to this many times as far as its nearest one, a query searches them.
+#: A vector is filed in lists up to this many times as far as its nearest one.
 FILE_RATIO, FILE_LISTS = 1.08, 4
-SEARCH_RATIO, SEARCH_LISTS = 1.35, 48
+#: A query searches at least so many lists, and as many as give ``TRIAL_QUERIES`` this share of their true neighbours.
+SEARCH_LISTS, RECALL, TRIAL_QUERIES = 48, 0.97, 256
 REFINEMENTS = 6
-#: Rows of a list that one task compares at once.
-PART_VECTORS = 20_000
+#: Neighbouring lists form a region, to which a query is sent once: at least so many regions, of at most so many lists.
+REGIONS, REGION_LISTS = 64, 32
+#: Rows of a region that one task compares at once.
+PART_VECTORS = 40_000
 
 
 @dataclass
@@ -75,18 +79,21 @@ class CentroidGraph:
         far = np.sqrt(np.maximum(0, far + (points ** 2).sum(axis=1, keepdims=True)))
         return numbers[:, :most], far[:, :most]
 
-    def lists(self, vectors: np.ndarray, query: bool) -> tuple[np.ndarray, np.ndarray]:
-        """(row, list) pairs: where vectors are filed, or what queries search."""
-        ratio, most = (SEARCH_RATIO, SEARCH_LISTS) if query else (FILE_RATIO, FILE_LISTS)
+    def filed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, list) pairs: where vectors are filed."""
         rows, found = [], []
         for i in range(0, len(vectors), 512):
-            numbers, far = self.nearest(self.raised(vectors[i:i + 512], query), most)
-            near = np.isfinite(far) & (far <= ratio * far[:, :1])
+            numbers, far = self.nearest(self.raised(vectors[i:i + 512], query=False), FILE_LISTS)
+            near = np.isfinite(far) & (far <= FILE_RATIO * far[:, :1])
             row, at = np.nonzero(near)
             rows.append(row + i)
             found.append(numbers[row, at])
         return np.concatenate(rows), np.concatenate(found)
 
+    def distances(self, queries: np.ndarray) -> np.ndarray:
+        """What orders all lists by their distance from each query."""
+        return (self.centroids ** 2).sum(axis=1) - 2 * self.raised(queries, query=True) @ self.centroids.T
+
 
 def fit_centroids(sample: np.ndarray, lists: int, length: float) -> CentroidGraph:
     """Halve the sample along its widest direction until there are enough parts, then let their means settle."""
@@ -127,6 +134,43 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
             .where(F.col("vec_id").isNotNull() & x.isNotNull() & ~bad & F.exists(x, lambda v: v != 0)))
 
 
+def lists_to_search(graph: CentroidGraph, entries: DataFrame, asked: DataFrame, k: int) -> int:
+    """How many of its nearest lists a query has to search in this table.
+
+    Some queries are compared with every filed vector.  The place of a true
+    neighbour's list, in the order of nearness, is how far a search must go to find it.
+    """
+    trial = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIAL_QUERIES).collect()
+    least = min(SEARCH_LISTS, len(graph.centroids))
+    if not trial:
+        return least
+    queries = np.array([r["embedding"] for r in trial])
+    places = np.argsort(np.argsort(graph.distances(queries), axis=1), axis=1).astype(np.int32)
+    enough = FILE_LISTS * (k + 1)
+
+    def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for frame in frames:
+            if not len(frame):
+                continue
+            score = queries @ np.vstack(frame["embedding"].to_numpy()).T
+            now = [score, np.tile(frame["vec_id"].to_numpy(), (len(queries), 1)), places[:, frame["list"].to_numpy()]]
+            kept = [np.hstack(both) for both in zip(kept, now)] if kept else now
+            top = np.argsort(-kept[0], axis=1, kind="stable")[:, :enough]
+            kept = [np.take_along_axis(values, top, 1) for values in kept]
+        if kept:
+            score, ids, place = (values.ravel() for values in kept)
+            yield pd.DataFrame({"query": np.repeat(np.arange(len(queries)), len(score) // len(queries)),
+                                "vec_id": ids, "score": score, "place": place})
+
+    near = (entries.mapInPandas(best, "query int, vec_id long, score double, place int")
+            .groupBy("query", "vec_id").agg(F.max("score").alias("score"), F.min("place").alias("place"))
+            .groupBy("query").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id", "place"))),
+                                          1, k + 1).alias("near")).collect())
+    needed = sorted(n["place"] for r in near for n in [n for n in r["near"] if n["vec_id"] != trial[r["query"]]["vec_id"]][:k])
+    return max(least, needed[int(np.ceil(RECALL * len(needed))) - 1] + 1) if needed else least
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` nearest found.
 
@@ -147,46 +191,64 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20) -> DataFr
     sample = np.array([r[0] for r in sample] or [usable.first()["embedding"]])
     graph = fit_centroids(sample, min(count // LIST_VECTORS, len(sample) // 8), float(np.sqrt(length)))
 
-    def filed(query: bool):
-        def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                if len(frame):
-                    rows, lists = graph.lists(np.vstack(frame["embedding"].to_numpy()), query)
-                    yield frame.iloc[rows].assign(list=lists.astype(np.int32))
-        return place
+    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                rows, lists = graph.filed(np.vstack(frame["embedding"].to_numpy()))
+                yield frame.iloc[rows].assign(list=lists.astype(np.int32))
 
-    placed = "vec_id long, embedding array<double>, list int"
     # Of equal vectors only the k + 1 smallest ids can be among the k nearest of
     # anything, so a vector that very many rows share takes no more room than that.
     first = Window.partitionBy("embedding").orderBy("vec_id")
     entries = saved(usable.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1).drop("n")
-                    .mapInPandas(filed(False), placed), "vector-lists")
+                    .mapInPandas(place, "vec_id long, embedding array<double>, list int"), "vector-lists")
     queries = usable.where(is_query)
     # Equal queries are answered once.
     asked = queries.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "embedding")
-    most = entries.groupBy("list").count().agg(F.max("count")).first()[0]
+    searched = lists_to_search(graph, entries, asked, k)
+    width = max(1, min(REGION_LISTS, len(graph.centroids) // REGIONS))
+    entries = entries.withColumn("region", F.floor(F.col("list") / width).cast("int"))
+    most = entries.groupBy("region").count().agg(F.max("count")).first()[0]
     parts = -(-most // PART_VECTORS)
     entries = entries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-    asked_lists = (asked.mapInPandas(filed(True), placed)
+
+    def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for i in range(0, len(frame), 256):
+                some = frame.iloc[i:i + 256]
+                far = graph.distances(np.vstack(some["embedding"].to_numpy()))
+                lists = np.sort(np.argpartition(far, searched - 1, axis=1)[:, :searched], axis=1).astype(np.int32)
+                regions = lists // width
+                new = np.ones(lists.shape, dtype=bool)
+                new[:, 1:] = regions[:, 1:] != regions[:, :-1]
+                yield (some.iloc[np.nonzero(new)[0]]
+                       .assign(lists=np.split(lists.ravel(), np.flatnonzero(new)[1:]), region=regions[new]))
+
+    asked_lists = (asked.mapInPandas(send, "vec_id long, embedding array<double>, lists array<int>, region int")
                    .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
 
     def compare(some: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(some) and len(held):
-            x, ids = np.vstack(held["embedding"].to_numpy()), held["vec_id"].to_numpy()
-            for query, q in zip(some["vec_id"].to_numpy(), some["embedding"].to_numpy()):
-                score = x @ q
-                if len(score) > k + 1:
-                    least = np.partition(score, -k - 1)[-k - 1]
+            held = held.sort_values("list", kind="stable")
+            x, ids, filed = np.vstack(held["embedding"].to_numpy()), held["vec_id"].to_numpy(), held["list"].to_numpy()
+            enough = FILE_LISTS * (k + 1)  # a vector can be in several of the lists
+            for query, q, lists in zip(some["vec_id"].to_numpy(), some["embedding"].to_numpy(), some["lists"].to_numpy()):
+                spans = list(zip(np.searchsorted(filed, lists), np.searchsorted(filed, lists, side="right")))
+                score = np.concatenate([x[a:b] @ q for a, b in spans])
+                near = np.arange(len(score))
+                if len(score) > enough:
+                    least = np.partition(score, -enough)[-enough]
                     near = np.flatnonzero(score >= least - 1e-9 * max(1.0, abs(least)))
-                else:
-                    near = np.arange(len(score))
+                near = np.concatenate([np.arange(a, b) for a, b in spans])[near]
+                near = near[np.unique(ids[near], return_index=True)[1]]
                 exact = (x[near] * q).sum(axis=1)  # does not depend on where a row lies, so equals stay equal
                 order = np.lexsort((ids[near], -exact))[:k + 1]
-                found.append(pd.DataFrame({"asked": query, "vec_id": ids[near][order], "score": exact[order]}))
-        return pd.concat(found) if found else pd.DataFrame({"asked": [], "vec_id": [], "score": []})
+                found.append((np.full(len(order), query), ids[near][order], exact[order]))
+        columns = map(np.concatenate, zip(*found)) if found else ([], [], [])
+        return pd.DataFrame(dict(zip(("asked", "vec_id", "score"), columns)))
 
-    nearest = (asked_lists.groupBy("list", "part").cogroup(entries.groupBy("list", "part"))
+    nearest = (asked_lists.groupBy("region", "part").cogroup(entries.groupBy("region", "part"))
                .applyInPandas(compare, "asked long, vec_id long, score double")
                .groupBy("asked").agg(F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("far"), "vec_id"))),
                                              1, k + 1).alias("near")))

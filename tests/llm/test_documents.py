@@ -198,3 +198,14 @@ def test_neighbours(spark):
         found += len({v for v, _ in near} & set(best.tolist()))
     assert found >= 0.9 * 10 * len(answers)
     assert neighbours.nearest_neighbours(table.where("vec_id >= 5000"), "true").count() == 0
+
+
+def test_neighbours_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_VECTORS", 8)  # as many lists as a much larger table has
+    x = np.random.default_rng(2).normal(size=(6000, 24))
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(table, "vec_id % 20 = 0", k=10).collect()}
+    score = x[::20] @ x.T
+    score[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    best = {(20 * q, int(v)) for q, near in enumerate(np.argsort(-score, axis=1)[:, :10]) for v in near}
+    assert len(got) == 3000 and len(got & best) >= 0.93 * 3000
