@@ -3,8 +3,9 @@
 Lines are compared by their words.  Two lines that are one edit apart (a word
 put in, left out or replaced) become equal once the right word is deleted from
 one or both, so every deletion of a word is emitted as a hashed key, and equal
-keys bring such lines together.  The edit distance of what meets is verified,
-and the earliest line stays.
+keys bring such lines together: a whole line and the lines with one word more, or
+lines that differ in one place.  The edit distance of what meets is verified, and
+the earliest line stays.
 
 One edit also leaves one half of a line untouched.  Only lines that share a half
 with another line have neighbours, so only they emit deletions.
@@ -27,6 +28,9 @@ from playstats.llm.words import WordTable, distinct, gathered, steps
 #: Lines of fewer words are only removed when another has the very same words.
 NEAR_WORDS = 10
 
+#: What a key stands for: all words of a line, all but one, or all but the one at a certain place.
+WHOLE, SHORTENED, GAPPED = 0, 1, 2
+
 _BASE = 0x9E3779B97F4A7C15
 _BACK = pow(_BASE, -1, 1 << 64)
 _hashes = WordTable(lambda words: [xxhash.xxh64_digest(w.encode("utf-8", "replace")) for w in words], most=100_000)
@@ -76,8 +80,8 @@ class HashedLines:
             keys.append(_mixed(self.stretch(self.ends - rest, self.ends), 2 * rest + 1))
         return np.stack(keys, axis=1)
 
-    def neighbourhood(self) -> tuple[np.ndarray, np.ndarray]:
-        """(line, key) for each line itself and each deletion of a word.
+    def neighbourhood(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(line, key, what it stands for) for each line itself and each deletion of a word.
 
         A deletion gives two keys: one that meets lines without that word, and
         one with its place, which meets lines with another word there.
@@ -89,7 +93,8 @@ class HashedLines:
             + (self.sums[end] - self.sums[at + 1]) * self.back[start + 1]
         size = self.sizes[line]
         return (np.concatenate([np.arange(len(self.sizes)), line, line]),
-                np.concatenate([self.whole(), _mixed(left, size - 1), _mixed(left, (size << 24) + at - start + (1 << 60))]))
+                np.concatenate([self.whole(), _mixed(left, size - 1), _mixed(left, (size << 24) + at - start + (1 << 60))]),
+                np.repeat(np.array([WHOLE, SHORTENED, GAPPED], dtype=np.int8), [len(self.sizes), len(line), len(line)]))
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -139,14 +144,21 @@ def _with_near_earlier_line(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, limit=1 << 20):
-            line, keys = HashedLines(batch.column("text")).neighbourhood()
-            yield pa.RecordBatch.from_arrays([batch.column("at").take(pa.array(line)), pa.array(keys)], names=["at", "key"])
-
-    variants = saved(lines.mapInArrow(delete, "at struct<doc_id:long,line:int,hash:long>, key long"), "line-variants")
-    # The earliest line of a key stands for all others there, so what meets grows with the lines and not their pairs.
-    earliest = variants.groupBy("key").agg(F.min("at").alias("earlier"), F.max("at").alias("last")).where("earlier != last")
-    met = (variants.join(earliest.select("key", "earlier"), "key").where("earlier < at")
-           .select("at", "earlier").distinct())
+            line, keys, kinds = HashedLines(batch.column("text")).neighbourhood()
+            yield pa.RecordBatch.from_arrays([batch.column("at").take(pa.array(line)), pa.array(keys), pa.array(kinds)],
+                                             names=["at", "key", "kind"])
+
+    variants = saved(lines.mapInArrow(delete, "at struct<doc_id:long,line:int,hash:long>, key long, kind byte"), "line-variants")
+    # A line with one word more is near the whole line of its key, and that one is near the earliest of those.  Lines
+    # that differ in one place are all near each other, so the earliest stands for them.  What meets thus grows with
+    # the lines and not their pairs.
+    shortened = F.col("kind") == SHORTENED
+    earliest = (variants.groupBy("key").agg(F.min(F.when(~shortened, F.col("at"))).alias("base"),
+                                            F.min(F.when(shortened, F.col("at"))).alias("longer"), F.max("at").alias("last"))
+                .where("base IS NOT NULL AND (longer IS NOT NULL OR base != last)").drop("last"))
+    met = (variants.join(earliest, "key")
+           .withColumn("earlier", F.when(F.col("kind") == WHOLE, F.col("longer")).otherwise(F.col("base")))
+           .where("earlier < at").select("at", "earlier").distinct())
     a, b = lines.select("at", F.col("text").alias("own")), lines.select(F.col("at").alias("earlier"), F.col("text").alias("other"))
     near = F.udf(one_edit_apart, "boolean")
     return met.join(a, "at").join(b, "earlier").where(near("own", "other")).select("at.hash").distinct()

@@ -176,6 +176,16 @@ def test_repeated_lines(spark):
     assert lines.repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_near_lines_meet_past_an_earlier_variant(spark):
+    line = _sentence(random.Random(7), "xx", 12)
+    first, *words = line.split()
+    texts = ["new " + line, line, line + " end", " ".join([first, "more", *words]), " ".join(["other", *words]),
+             " ".join(["another", *words, "end"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # The last one differs from the third in one word.
+    assert {r.doc_id: r.repeated for r in lines.repeated_lines(docs).collect()} == {0: [], **{i: [0] for i in range(1, 6)}}
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 8))
