@@ -109,16 +109,25 @@ class Choice:
     """How often documents of a pattern are taken.
 
     All are ``passes`` times, and once more those up to ``last`` in the seeded
-    order and those at ``extra``; the least long as ``last`` stands for none.
+    order, those of each later span (after, upto, most words) and those at
+    ``extra``; the least long as ``last`` stands for none.
     """
 
     pattern: str
     passes: int
     last: int
+    spans: list[tuple[int, int, int]]
     extra: list[int]
 
 
-_LEAST = -(1 << 63)
+_LEAST, _MOST = -(1 << 63), (1 << 63) - 1
+_SPANS = "array<struct<after:long,upto:long,most:long>>"
+
+
+def _in_order(order: Column, size: Column, last: str, spans: str) -> Column:
+    """Whether a document is taken by its place in the seeded order."""
+    return (F.col(last) != _LEAST) & (order <= F.col(last)) | F.exists(
+        spans, lambda s: (order > s["after"]) & (order <= s["upto"]) & (size <= s["most"]))
 
 
 def _key(sources: Column) -> Column:
@@ -126,17 +135,18 @@ def _key(sources: Column) -> Column:
     return F.to_json(F.struct(F.array_sort(F.array_distinct(sources)).alias("s")), {"ignoreNullFields": "false"})
 
 
-def _choose(sized: DataFrame, rest: dict[str, int], passes: dict[str, int], docs: int) -> list[Choice]:
-    """Cut each pattern's seeded order where it has given the ``rest`` of its flow.
+def _cut(sized: DataFrame, gaps: dict[str, tuple[int, int, int]], bits: int) -> dict[str, tuple[int, int, int | None]]:
+    """Cut each pattern's seeded order where its gap is filled: the last place taken, words missing, the place refused.
 
-    Sums over equal stretches of the order tell in which stretch the cut lies;
-    only documents in it are then looked at one by one.  What is still missing
-    is made up by a few later documents.
+    ``gaps`` has the words wanted, the place to start after and the most words
+    a document may have.  Sums over equal stretches of the order tell in which
+    stretch the cut lies; only documents in it are then looked at one by one.
+    No place is refused if all documents together don't fill the gap.
     """
-    spark = sized.sparkSession
-    bits = max(1, min(20, (docs // 500).bit_length()))
-    wanted = spark.createDataFrame([(p, w) for p, w in rest.items() if w > 0], "pattern string, rest long")
-    sized = sized.join(F.broadcast(wanted), "pattern").withColumn("stretch", F.shiftright("order", 64 - bits))
+    wanted = sized.sparkSession.createDataFrame([(p, *g) for p, g in gaps.items()], "pattern string, rest long, after long, most long")
+    sized = (sized.join(F.broadcast(wanted), "pattern").where("order > after AND size <= most")
+             .withColumn("stretch", F.shiftright("order", 64 - bits)))
+    totals = {r["pattern"]: r["words"] for r in sized.groupBy("pattern").agg(F.sum("size").alias("words")).collect()}
     running = Window.partitionBy("pattern").orderBy("stretch")
     cut = (sized.groupBy("pattern", "rest", "stretch").agg(F.sum("size").alias("words"))
            .withColumn("before", F.sum("words").over(running) - F.col("words"))
@@ -146,18 +156,49 @@ def _choose(sized: DataFrame, rest: dict[str, int], passes: dict[str, int], docs
     ends = (near.groupBy("pattern", "rest", "stretch", "before", "order").agg(F.sum("size").alias("words"))
             .withColumn("upto", F.col("before") + F.sum("words").over(each))
             .groupBy("pattern", "rest", "stretch", "before")
-            .agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.struct("order", "upto"))).alias("end")))
-    found = {r["pattern"]: (r["end"]["order"], r["rest"] - r["end"]["upto"]) if r["end"]
-             else (max(_LEAST, (r["stretch"] << (64 - bits)) - 1), r["rest"] - r["before"]) for r in ends.collect()}
-    gaps = spark.createDataFrame([(p, last) for p, (last, _) in found.items()], "pattern string, last long")
-    # A few later documents of every order of magnitude are enough to fill the gap.
+            .agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.struct("order", "upto"))).alias("end"),
+                 F.min(F.when(F.col("upto") > F.col("rest"), F.col("order"))).alias("refused")))
+    found = {p: (_MOST, gap - totals.get(p, 0), None) for p, (gap, _, _) in gaps.items()}
+    for r in ends.collect():
+        last, upto = r["end"] or (max(gaps[r["pattern"]][1], (r["stretch"] << (64 - bits)) - 1), r["before"])
+        found[r["pattern"]] = last, r["rest"] - upto, r["refused"]
+    return found
+
+
+def _choose(sized: DataFrame, rest: dict[str, int], passes: dict[str, int], docs: int) -> list[Choice]:
+    """Take documents of each pattern in the seeded order until they have given the ``rest`` of its flow.
+
+    A document that doesn't fit is left out, and the order goes on with those no
+    longer than the gap, until less than a thousandth is missing or none is
+    left.  A few later documents make up for that.
+    """
+    spark = sized.sparkSession
+    bits = max(1, min(20, (docs // 500).bit_length()))
+    last, missing = dict.fromkeys(rest, _LEAST), dict.fromkeys(rest, 0)
+    spans: dict[str, list[tuple[int, int, int]]] = {p: [] for p in rest}
+    gaps = {p: (w, _LEAST, _MOST) for p, w in rest.items() if w > 0}
+    while gaps:
+        following = {}
+        for p, (upto, gap, refused) in _cut(sized, gaps, bits).items():
+            _, after, most = gaps[p]
+            if most == _MOST:
+                last[p] = upto
+            else:
+                spans[p].append((after, upto, most))
+            missing[p] = gap
+            if refused is not None and gap > rest[p] // 1000:
+                following[p] = gap, refused, gap
+        gaps = following
+    taken = spark.createDataFrame([(p, last[p], spans[p]) for p in rest if missing[p] > 0], f"pattern string, last long, spans {_SPANS}")
+    # A few later documents of every order of magnitude are enough to fill what is still missing.
     alike = Window.partitionBy("pattern", "magnitude").orderBy("order")
     later: dict[str, list[tuple[int, int]]] = {}
-    for r in (sized.join(F.broadcast(gaps), "pattern").where((F.col("order") > F.col("last")) & (F.col("size") > 0))
+    for r in (sized.join(F.broadcast(taken), "pattern").where(~_in_order(F.col("order"), F.col("size"), "last", "spans") & (F.col("size") > 0))
+              .groupBy("pattern", "order").agg(F.sum("size").alias("size"))  # repeated rows share their place
               .withColumn("magnitude", F.floor(F.log2("size"))).withColumn("n", F.row_number().over(alike))
               .where(F.col("n") <= FILLERS).select("pattern", "size", "order").collect()):
         later.setdefault(r["pattern"], []).append((r["size"], r["order"]))
-    return [Choice(p, passes[p], found.get(p, (_LEAST, 0))[0], _fill(found.get(p, (0, 0))[1], later.get(p, []))) for p in rest]
+    return [Choice(p, passes[p], last[p], spans[p], _fill(missing[p], later.get(p, []))) for p in rest]
 
 
 def _fill(gap: int, later: list[tuple[int, int]]) -> list[int]:
@@ -192,10 +233,10 @@ def with_copies(docs: DataFrame, sources: Column, quotas: dict[str | None, float
     full = {r["pattern"]: given[r["pattern"]] // r["size"] if r["size"] else 0 for r in rows}
     rest = {r["pattern"]: given[r["pattern"]] - full[r["pattern"]] * r["size"] for r in rows}
     chosen = _choose(sized, rest, full, sum(r["docs"] for r in rows)) if rows else []
-    plan = docs.sparkSession.createDataFrame([(c.pattern, c.passes, c.last, c.extra) for c in chosen],
-                                             "_pattern string, _passes int, _last long, _extra array<long>")
+    plan = docs.sparkSession.createDataFrame([(c.pattern, c.passes, c.last, c.spans, c.extra) for c in chosen],
+                                             f"_pattern string, _passes int, _last long, _spans {_SPANS}, _extra array<long>")
     # One row for each pattern, all of which the driver has just held.
-    again = (F.col("_last") != _LEAST) & (order <= F.col("_last")) | F.array_contains("_extra", order)
+    again = _in_order(order, word_count(F.col("text")), "_last", "_spans") | F.array_contains("_extra", order)
     return (docs.withColumn("_key", _key(sources)).join(F.broadcast(plan), F.col("_key") == F.col("_pattern"))
             .withColumn("copies", F.col("_passes") + again.cast("int"))
             .select(*(F.col(f"`{c}`") for c in docs.columns if c != "copies"), "copies"))

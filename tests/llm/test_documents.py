@@ -135,11 +135,21 @@ def test_mixture(docs):
     taken = Counter()
     for r in rows:
         taken[r.source] += r.n * r.copies
-    assert all(abs(taken[s] - t) <= max(60, 0.02 * t) or sizes[s] > 5000 for s, t in targets.items())
+    assert all(abs(taken[s] - t) <= max(60, 0.02 * t) for s, t in targets.items())
     assert mixing.mixed(docs).columns == docs.columns
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_mixture_goes_on_past_a_long_document(spark):
+    docs = spark.createDataFrame([(i, "w " * (20_000 if i == 0 else 20)) for i in range(2000)], "doc_id long, text string")
+    for seed in range(3):
+        order = F.xxhash64(F.lit(seed), F.col("doc_id"))
+        before = docs.where(order < docs.where("doc_id = 0").select(order).first()[0]).count() * 20
+        target = min(before + 10_000, 39_980)  # the long document lies at the cut
+        counted = mixing.with_copies(docs, F.array(F.lit("a")), {"a": target}, seed)
+        assert abs(counted.agg(F.sum(mixing.word_count(F.col("text")) * F.col("copies"))).first()[0] - target) <= 20
+
+
 def test_benchmark_passages(spark, docs):
     rng = random.Random(8)
     passage = _sentence(rng, "yy", 30).split()
