@@ -26,8 +26,8 @@ OVERLAP_WORDS, SUBSTITUTIONS = 13, 2
 #: Marked places of each mask.  In any 13 words with two substitutions, one of
 #: these masks lies somewhere without touching either.
 MASKS = ((0, 2, 3, 5, 6, 7), (0, 1, 2, 5, 7, 8))
-#: Shorter benchmark texts than an overlap count as found when all their words
-#: are there; those of fewer words than this say too little to be looked for.
+#: Shorter benchmark texts than an overlap count as found when all their words but
+#: one are there, in their places; those of fewer words than this say too little to be looked for.
 SHORTEST_ITEM = 6
 #: Benchmark text that tasks hold at once; a larger benchmark takes more passes.
 BLOCK_BYTES = 32 << 20
@@ -76,7 +76,9 @@ class PassageIndex:
                 for mask in MASKS:
                     found.setdefault(mask, []).append((number, _masked(words, mask)))
             elif len(words) >= SHORTEST_ITEM:
-                found.setdefault(tuple(range(len(words))), []).append((number, _masked(words, tuple(range(len(words))))))
+                for changed in range(len(words)):
+                    mask = tuple(i for i in range(len(words)) if i != changed)
+                    found.setdefault(mask, []).append((number, _masked(words, mask)))
         for mask, each in found.items():
             keys = np.concatenate([k for _, k in each])
             order = np.argsort(keys, kind="stable")
@@ -107,7 +109,7 @@ class PassageIndex:
                 continue
             same = np.concatenate([[0], np.cumsum(words[low:high] == item[low - shift:high - shift])])
             good = np.flatnonzero(same[length:] - same[:-length]
-                                  >= length - (SUBSTITUTIONS if length == OVERLAP_WORDS else 0))
+                                  >= length - (SUBSTITUTIONS if length == OVERLAP_WORDS else 1))
             if len(good):
                 found.append((text, number, low + int(good[0]) - start, int(good[-1] - good[0]) + length))
         return found
@@ -132,7 +134,8 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_bytes:
     """``doc_id``, ``item_id``, ``first_word`` and ``words`` of each benchmark passage in a document.
 
     A passage is at least 13 neighbouring words with up to two substitutions,
-    or a whole shorter item.  Documents without one give no row, nor do null or
+    or a whole shorter item with up to one.  Items of fewer than 6 words are not
+    looked for.  Documents without one give no row, nor do null or
     empty texts; repeated documents and items are reported each.
     """
     result = None

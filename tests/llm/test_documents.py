@@ -167,6 +167,15 @@ def test_benchmark_passages(spark, docs):
     assert decontamination.find_benchmark_overlaps(texts, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_with_a_changed_word(spark):
+    item = "a b c d e f".split()
+    texts = [" ".join(["x", *item[:i], "other", *item[i + 1:], "y"]) for i in range(6)] + ["a b other d other f", "b c d e f"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows = decontamination.find_benchmark_overlaps(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.first_word, r.words) for r in rows) == [(i, 1, 6) for i in range(6)]
+
+
 def test_masks_miss_no_overlap():
     for changed in combinations(range(decontamination.OVERLAP_WORDS), decontamination.SUBSTITUTIONS):
         assert any(not {at + m for m in mask} & set(changed) for mask in decontamination.MASKS
