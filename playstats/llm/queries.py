@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.llm import (decontamination, language, lines, mixing, neighbours, quality, sharding, simhash, token_counts,
-                           token_files)
+from playstats.llm import (decontamination, fill_in_middle, filter_audit, language, lines, mixing, neighbours, quality,
+                           sharding, simhash, token_counts, token_files)
 from playstats.sources.storage import new_run_dir
 
 
@@ -93,3 +93,17 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = token_counts.with_prefix_counts(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
     n = token_counts.tokens_of(F.col("prefix_tokens"))
     return counted.select("doc_id", "n_bytes", n.alias("n_tokens"), (n > 4096).alias("over_limit"))
+
+
+def documents_with_middle_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and put back, as digests."""
+    out = fill_in_middle.rearranged(_table(spark, data_dir, "documents"))
+    back = fill_in_middle.restored(F.col("text"), F.col("form"))
+    return out.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2("text", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, for every order in which they may run."""
+    counts = filter_audit.failure_counts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return filter_audit.audit(counts)
