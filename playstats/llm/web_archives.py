@@ -6,8 +6,8 @@ bytes after it.  WARC records say more: they have identifiers, exact times, type
 digests, which are derived here from the record and its place.  A record whose payload
 another one has too is written without it and refers to that one.
 
-One task reads or writes whole archives.  They are kept to ``ARCHIVE_BYTES`` on
-writing; archives of a few hundred megabytes, as crawlers made them, can be read too.
+One task reads or writes whole archives.  They are kept to about
+``ARCHIVE_BYTES`` on writing; archives of a few hundred megabytes, as crawlers made them, can be read too.
 """
 
 from __future__ import annotations
@@ -184,7 +184,8 @@ def _revisits(found: DataFrame, newest: Column, least_bytes: int) -> DataFrame:
             .groupBy("path").agg(F.collect_list(original).alias("revisits")))
 
 
-def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, newest: Column | None = None, least_bytes: int = 0) -> None:
+def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, newest: Column | None = None, least_bytes: int = 0,
+                archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Convert the ARC archives in one folder to compressed WARC archives in another, new one.
 
     Of responses with the same payload of ``least_bytes`` or more, the one with the
@@ -205,7 +206,7 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, newest: Colu
                 for record in arc_records(content.as_py()):
                     held.append(as_warc(record, name, originals.get(record.place)))
                     size += len(held[-1])
-                    if size >= ARCHIVE_BYTES:
+                    if size >= archive_bytes:
                         yield packed(held)
                         held, size = [], 0
                 if held:
