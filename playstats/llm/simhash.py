@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -102,6 +103,17 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
             .select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``near_duplicate_groups`` with ``root``, a fingerprint that names the group."""
+    marked = saved(with_fingerprints(docs, shingle_words), "fingerprints")
+    values = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "fingerprints")
+    roots = connected_components(near_fingerprints(values, max_bits))
+    joined = (values.join(roots, F.col("fingerprint") == F.col("node"), "left")
+              .select("fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root")))
+    smallest = joined.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    return marked.join(joined.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links reach.
 
@@ -109,14 +121,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     linked.  Documents without words share fingerprint 0 and link like others.
     Repeated rows are returned each; an empty table gives no rows.
     """
-    marked = saved(with_fingerprints(docs, shingle_words), "fingerprints")
-    values = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "fingerprints")
-    roots = connected_components(near_fingerprints(values, max_bits))
-    joined = (values.join(roots, F.col("fingerprint") == F.col("node"), "left")
-              .select("fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root")))
-    smallest = joined.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    groups = joined.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def fingerprint_text(value: Column) -> Column:
@@ -127,13 +132,26 @@ def fingerprint_text(value: Column) -> Column:
 def keep_first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row for each group of near duplicates, that of the smallest ``doc_id``, with all its columns.
 
-    Rows without a ``doc_id`` can't be told apart and all stay.
+    Rows that share a ``doc_id`` but not their text are told apart by their
+    fingerprints, so each group keeps its own; of rows alike in both, the one with
+    the smallest text stays.  Rows without a ``doc_id`` all stay.
     """
-    groups = saved(near_duplicate_groups(docs, shingle_words, max_bits).select("doc_id", "component_id"), "near-duplicates")
-    # Saved, so that Spark plans by the size of this list, not of all ids, whether the texts have to move.
+    groups = saved(_grouped(docs, shingle_words, max_bits), "near-duplicates")
+    # Saved, so that Spark plans by the size of these lists, not of all ids, whether the texts have to move.
     left_out = saved(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
+    repeated = saved(groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "near-duplicates")
     kept = docs.join(left_out, "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    firsts = (groups.where("doc_id = component_id").join(repeated, "doc_id")
+              .groupBy("root").agg(F.first("doc_id").alias("_doc"), F.min("fingerprint").alias("_fingerprint")))
+
+    @F.pandas_udf("long")
+    def fingerprints(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: fingerprint(t, shingle_words)).astype("int64")
+
+    told_apart = (docs.join(repeated, "doc_id", "left_semi")
+                  .select(F.struct(*docs.columns).alias("_row"), "text", F.col("doc_id").cast("long").alias("_doc"),
+                          fingerprints("text").alias("_fingerprint"))
+                  .join(firsts, ["_doc", "_fingerprint"]).groupBy("_doc", "_fingerprint").agg(F.min_by("_row", F.struct("text")).alias("_row")))
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(told_apart.select("_row.*"))

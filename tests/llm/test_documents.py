@@ -79,10 +79,20 @@ def test_near_duplicates(spark, docs):
     assert all(r.component_id == least[root(r.fingerprint & (2 ** 64 - 1))] for r in groups)
     kept = simhash.keep_first_of_groups(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least.values()))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(least.values())
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    a, b, c = (_sentence(random.Random(i), "xx", 40) for i in range(3))
+    rows = [(5, a), (203, a), (203, b), (300, b), (9, c), (9, c), (11, None), (11, ""), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter(tuple(r) for r in simhash.keep_first_of_groups(docs).collect())
+    assert kept == Counter([(5, a), (203, b), (9, c), (11, None), (None, a)])
+    both = spark.createDataFrame([(7, a), (7, b)], "doc_id long, text string")
+    assert {r.text for r in simhash.keep_first_of_groups(both).collect()} == {a, b}
+
+
 def test_near_fingerprints_come_once(spark):
     rng = random.Random(2)
     base = [rng.getrandbits(64) for _ in range(30)]
