@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from playstats.operators.aggregates import season_span as _season_span
 from playstats.operators.lookup import collect_listing, listing_names, resolve_glossary
-from playstats.plans import dataset, distribution, forecast, ingest, plays, repeats, slump_choices, slumps
+from playstats.plans import (dataset, distribution, forecast, ingest, pitch_patterns, plays, repeats, run_values,
+                             slump_choices, slumps)
 from playstats.sources import tables
 from playstats.sources.sinks import read_csv, read_or_empty, write_csv, write_partitioned, write_table
 from playstats.sources.storage import new_run_dir, saved
@@ -380,8 +381,7 @@ def streaming_season_distribution(spark: SparkSession, data_dir: str) -> DataFra
     paths = rollups.RollupPaths(new_run_dir(spark, "streaming_season_distribution"))
     rollups.start_totals(_prepared_stream(spark, data_dir), rollups.SEASON_KEYS, paths,
                          rollups.refresh_distribution(paths, MIN_HITS_PLAYER)).awaitTermination()
-    like = distribution.distribution_from_totals(distribution.batting_totals(_prepared(spark, data_dir)))
-    return read_or_empty(spark, paths.distribution, like.schema).select(*like.columns)
+    return plays.order_columns(read_or_empty(spark, paths.distribution, distribution.PLAYER_SCHEMA), ["mlb_season"])
 
 
 def streaming_slump_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,6 +405,17 @@ def in_season_slump_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     return slump_choices.in_season_watch(_games(spark, data_dir))
 
 
+def batter_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that each batter's plays added, against the expected runs of their situations, which are written."""
+    expected = os.path.join(new_run_dir(spark, "run_values"), "expected_runs")
+    return run_values.batter_run_values(reconcile_repeated_plays(spark, data_dir), expected)
+
+
+def strikeout_pitch_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent runs of pitches, and how much more often than usual their plays end in a strikeout."""
+    return pitch_patterns.strikeout_pitch_patterns(_prepared(spark, data_dir))
+
+
 def reconcile_repeated_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """One enriched row per play that was sent more than once; contradicting rows are set aside."""
     root = new_run_dir(spark, "reconciled_plays")

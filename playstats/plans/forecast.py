@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.plans.dataset import FEATURES, KEYS, LABEL
+from playstats.plans.plays import union_seasons
 
 NUM_TREES = 12
 SEED = 42
@@ -102,10 +103,7 @@ def backtest_by_season(labelled: DataFrame, seasons: Sequence[int], features: Se
     typed.unpersist()
     if not parts:
         raise ValueError("backtest needs at least two labelled seasons")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_seasons(parts)
 
 
 def slump_feature_value(labelled: DataFrame, seasons: Sequence[int], label: str = LABEL,

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.operators.sequence import exact_ratio
+from playstats.operators.sequence import exact_ratio, in_order, running
 from playstats.plans.slumps import KEYS, ORDER
+from playstats.sources.storage import saved
 
 #: Shares of games, in percent, that count as a batter's worst.
 WORST_SHARES = (5, 10, 15, 20, 25, 30)
 RECENT_GAMES = 10
+#: Games of one batter season that a window looks at together.
+BLOCK_GAMES = 1000
+GROUP = ["metric", *KEYS]
 
 
 def _by_metric(games: DataFrame) -> DataFrame:
@@ -19,30 +23,41 @@ def _by_metric(games: DataFrame) -> DataFrame:
     return games.select(*KEYS, *ORDER, F.explode(metrics).alias("m")).select("m.metric", *KEYS, *ORDER, "m.value")
 
 
+def _season_to_date(games: DataFrame, value: Column) -> DataFrame:
+    """``total`` of ``value`` and number ``n`` of each batter season's games so far, per metric."""
+    order = ["metric", *KEYS, *ORDER]
+    return running(in_order(_by_metric(games), order), GROUP, order, {"total": value, "n": F.lit(1)})
+
+
 def threshold_sensitivity(games: DataFrame, shares: tuple[int, ...] = WORST_SHARES) -> DataFrame:
     """Slump counts, days and average length per batter season for a grid of percentiles.
 
     A game is flagged when its season-to-date mean ranks among the batter's
     worst ``share`` percent: the lowest for hits, the highest for strikeouts.
-    Means and ranks are computed once and serve the whole grid.
+    The means are sorted once; the places that the shares lead to give the last
+    mean that each of them flags.
     """
-    group = Window.partitionBy("metric", *KEYS)
-    played = group.orderBy(*ORDER)
     bad = F.when(F.col("metric") == "hits", F.col("value")).otherwise(-F.col("value"))
-    total = F.sum(bad).over(played.rowsBetween(Window.unboundedPreceding, 0))
-    ranked = (_by_metric(games).withColumns({"total": total, "n": F.row_number().over(played)})
-              .withColumn("badness", exact_ratio(F.col("total"), F.col("n")))
-              .withColumn("rank", F.rank().over(group.orderBy("badness"))).withColumn("games", F.count("*").over(group))
-              .withColumn("before", F.lag("rank").over(played)))
+    total, n = F.col("total"), F.col("n")
+    # The mean before a game follows from the sums after it, so no game has to look for the one before.
+    means = saved(_season_to_date(games, bad).select(
+        *GROUP, *ORDER, exact_ratio(total, n).alias("badness"),
+        F.when(n > 1, exact_ratio(total - bad, F.greatest(n - 1, F.lit(1)))).alias("before")), "season_means")
+    order = [*GROUP, "badness", *ORDER]
+    ranked = running(in_order(means.drop("before"), order), GROUP, order, {"place": F.lit(1)})
+    sizes = means.groupBy(*GROUP).agg(F.count("*").alias("games"))
+    ends = [F.call_function("div", (F.col("games") - 1) * share, F.lit(100)) + 1 for share in shares]
+    last = (ranked.join(sizes, GROUP).where(F.col("place").isin(*ends)).groupBy(*GROUP)
+            .agg(*(F.max(F.when(F.col("place") == e, F.col("badness"))).alias(f"last_{s}") for s, e in zip(shares, ends))))
 
-    def flagged(rank: str, share: int) -> Column:
-        return 100 * (F.col(rank) - 1) <= share * (F.col("games") - 1)
+    def flagged(mean: str, share: int) -> Column:
+        return F.coalesce(F.col(mean) <= F.col(f"last_{share}"), F.lit(False))
 
     counts = F.array(*(F.struct(
         F.when(F.col("metric") == "hits", share).otherwise(100 - share).alias("percentile"),
-        F.count_if(flagged("rank", share) & ~F.coalesce(flagged("before", share), F.lit(False))).alias("slump_count"),
-        F.count_if(flagged("rank", share)).alias("slump_days")) for share in shares))
-    return (ranked.groupBy("metric", *KEYS).agg(counts.alias("grid")).withColumn("g", F.explode("grid"))
+        F.count_if(flagged("badness", share) & ~flagged("before", share)).alias("slump_count"),
+        F.count_if(flagged("badness", share)).alias("slump_days")) for share in shares))
+    return (means.join(last, GROUP).groupBy(*GROUP).agg(counts.alias("grid")).withColumn("g", F.explode("grid"))
             .select("metric", "g.percentile", *KEYS, "g.slump_count", "g.slump_days",
                     (F.col("g.slump_days") / F.col("g.slump_count")).alias("slump_avg_len")))
 
@@ -53,10 +68,13 @@ def in_season_watch(games: DataFrame) -> DataFrame:
     A slump is a last-ten mean more than 15% worse than the season's so far.
     Sums are compared as integers, so a difference of exactly 15% is none.
     """
-    played = Window.partitionBy("metric", *KEYS).orderBy(*ORDER)
-    total = F.sum("value").over(played.rowsBetween(Window.unboundedPreceding, 0))
-    recent = F.sum("value").over(played.rowsBetween(1 - RECENT_GAMES, 0))
-    out = _by_metric(games).withColumns({"n": F.row_number().over(played), "total": total, "recent": recent})
+    # A season's games are looked at in blocks, to which the last few of the block before are added.
+    block = F.call_function("div", F.col("n") - 1, F.lit(BLOCK_GAMES))
+    carried = F.pmod(F.col("n") - 1, F.lit(BLOCK_GAMES)) > BLOCK_GAMES - RECENT_GAMES
+    blocks = F.explode(F.when(carried, F.array(block, block + 1)).otherwise(F.array(block)))
+    played = Window.partitionBy(*GROUP, "block").orderBy("n").rowsBetween(1 - RECENT_GAMES, 0)
+    out = (_season_to_date(games, F.col("value")).withColumn("block", blocks)
+           .withColumn("recent", F.sum("value").over(played)).where(F.col("block") == block))
     twice = 2 * F.col("n") * F.col("recent")
     worse = F.when(F.col("metric") == "hits", twice < 17 * F.col("total")).otherwise(twice > 23 * F.col("total"))
     full = F.col("n") >= RECENT_GAMES
