@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from playstats.operators.aggregates import season_span as _season_span
 from playstats.operators.lookup import collect_listing, listing_names, resolve_glossary
-from playstats.plans import (dataset, distribution, forecast, ingest, pitch_patterns, plays, repeats, run_values,
-                             slump_choices, slumps)
+from playstats.plans import (dataset, distribution, forecast, hit_chance, ingest, lost_plays, opponents, pitch_patterns, plays,
+                             repeats, run_values, slump_choices, slumps, turning_points)
 from playstats.sources import tables
 from playstats.sources.sinks import read_csv, read_or_empty, write_csv, write_partitioned, write_table
 from playstats.sources.storage import new_run_dir, saved
@@ -416,6 +416,27 @@ def strikeout_pitch_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return pitch_patterns.strikeout_pitch_patterns(_prepared(spark, data_dir))
 
 
+def opponent_adjusted_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's batters and pitchers by their hit average against an average opponent."""
+    return opponents.opponent_adjusted_averages(_prepared(spark, data_dir))
+
+
+def season_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batter season cut into stretches of steady form."""
+    return turning_points.season_turning_points(_prepared(spark, data_dir))
+
+
+def next_game_hit_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batter's chance of a hit in each game of the latest season, from what was known before it."""
+    return hit_chance.next_game_hit_chance(_prepared(spark, data_dir))
+
+
+def games_with_lost_plays(spark: SparkSession, data_dir: str, min_year: int = MIN_YEAR, max_year: int = MAX_YEAR) -> DataFrame:
+    """Games that lost plays in the ingest, and where the lost plays are."""
+    names = collect_listing(tables.read_listing(spark, data_dir))
+    return lost_plays.games_with_lost_plays(tables.read_event_lines(spark, data_dir), names, min_year, max_year)
+
+
 def reconcile_repeated_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """One enriched row per play that was sent more than once; contradicting rows are set aside."""
     root = new_run_dir(spark, "reconciled_plays")
