@@ -8,10 +8,12 @@ fits by repeated sums over the meetings of batters and pitchers.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playstats.plans.plays import union_seasons
@@ -20,6 +22,8 @@ from playstats.sources.storage import saved
 #: Cost of a squared effect, against log-likelihood.
 PENALTY = 12.5
 ROLES = ("batter", "pitcher")
+#: Seasons that are fitted at the same time.
+AT_ONCE = 4
 
 
 def player_effects(meetings: DataFrame, penalty: float = PENALTY) -> tuple[float, DataFrame]:
@@ -38,7 +42,7 @@ def player_effects(meetings: DataFrame, penalty: float = PENALTY) -> tuple[float
                                VectorAssembler(inputCols=columns, outputCol="players")]).fit(rows)
     # The library divides the likelihood by the number of plays and halves the squares.
     model = LogisticRegression(featuresCol="players", labelCol="hit", weightCol="weight", standardization=False,
-                               regParam=2 * penalty / plays, maxIter=500, tol=1e-13).fit(prepare.transform(rows))
+                               regParam=2 * penalty / plays, maxIter=500, tol=1e-10).fit(prepare.transform(rows))
     rows.unpersist()
     effects = iter(model.coefficients.toArray().tolist())
     found = [(role, player, next(effects)) for role, players in zip(ROLES, prepare.stages[0].labelsArray) for player in players]
@@ -53,21 +57,23 @@ def opponent_adjusted_averages(plays: DataFrame, penalty: float = PENALTY) -> Da
     """
     meetings = saved(plays.where("batter IS NOT NULL AND pitcher IS NOT NULL").groupBy("mlb_season", *ROLES)
                      .agg(F.count("*").alias("plays"), F.sum("hit_flag").alias("hits")), "meetings")
-    raw = F.col("hits") / F.col("plays")
-    seasons = []
-    for season in meetings.groupBy("mlb_season").agg(F.sum("plays").alias("plays"), F.sum("hits").alias("hits")).collect():
-        own = meetings.where(F.col("mlb_season") == season["mlb_season"])
-        sides = F.explode(F.array(*(F.struct(F.lit(r).alias("role"), F.col(r).alias("player")) for r in ROLES)))
-        players = (own.select("mlb_season", sides.alias("side"), "plays", "hits").groupBy("mlb_season", "side.role", "side.player")
-                   .agg(F.sum("plays").alias("plays"), F.sum("hits").alias("hits")).withColumn("raw_average", raw))
-        if 0 < season["hits"] < season["plays"]:
-            level, effects = player_effects(own, penalty)
-            chance = 1 / (1 + F.exp(-(F.lit(level) + F.col("effect"))))
-            players = players.join(effects, ["role", "player"]).withColumn("adjusted_average", chance).drop("effect")
-        else:
-            players = players.withColumn("adjusted_average", F.col("raw_average"))
-        seasons.append(players.select("mlb_season", "role", "player", "plays", "hits", "raw_average", "adjusted_average"))
+    seasons = meetings.groupBy("mlb_season").agg(F.sum("plays").alias("plays"), F.sum("hits").alias("hits")).collect()
     if not seasons:
         return meetings.sparkSession.createDataFrame([], "mlb_season int, role string, player string, plays bigint, hits bigint, "
                                                          "raw_average double, adjusted_average double")
-    return union_seasons(seasons)
+
+    def adjusted(season: Row) -> DataFrame:
+        own = meetings.where(F.col("mlb_season") == season["mlb_season"])
+        sides = F.explode(F.array(*(F.struct(F.lit(r).alias("role"), F.col(r).alias("player")) for r in ROLES)))
+        players = (own.select("mlb_season", sides.alias("side"), "plays", "hits").groupBy("mlb_season", "side.role", "side.player")
+                   .agg(F.sum("plays").alias("plays"), F.sum("hits").alias("hits"))
+                   .withColumn("raw_average", F.col("hits") / F.col("plays")))
+        if not 0 < season["hits"] < season["plays"]:
+            return players.withColumn("adjusted_average", F.col("raw_average"))
+        level, effects = player_effects(own, penalty)
+        chance = 1 / (1 + F.exp(-(F.lit(level) + F.col("effect"))))
+        return (players.join(effects, ["role", "player"])
+                .select("mlb_season", "role", "player", "plays", "hits", "raw_average", chance.alias("adjusted_average")))
+
+    with ThreadPool(AT_ONCE) as pool:
+        return union_seasons(pool.map(adjusted, seasons))

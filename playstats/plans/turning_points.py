@@ -64,12 +64,14 @@ def season_turning_points(plays: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("plays"), F.sum("hit_flag").alias("hits")))
 
     def cut(season: pd.DataFrame) -> pd.DataFrame:
-        season = season.sort_values("game_date", ignore_index=True)
-        begins = stretches(season["plays"].to_numpy(), season["hits"].to_numpy())
-        season["stretch"] = np.searchsorted(begins, np.arange(len(season)), side="right")
-        out = season.groupby(["mlb_season", "batter", "stretch"], as_index=False).agg(
-            first_date=("game_date", "first"), last_date=("game_date", "last"), plays=("plays", "sum"), hits=("hits", "sum"))
-        return out.assign(hit_rate=out["hits"] / out["plays"])
+        order = np.argsort(season["game_date"].to_numpy())
+        dates, plays, hits = (season[c].to_numpy()[order] for c in ("game_date", "plays", "hits"))
+        begins = stretches(plays, hits)
+        played, hit = np.add.reduceat(plays, begins), np.add.reduceat(hits, begins)
+        return pd.DataFrame({
+            "mlb_season": season["mlb_season"].iloc[0], "batter": season["batter"].iloc[0], "stretch": np.arange(1, len(begins) + 1),
+            "first_date": dates[begins], "last_date": dates[[*(b - 1 for b in begins[1:]), -1]], "plays": played, "hits": hit,
+            "hit_rate": hit / played})
 
     return days.groupBy("mlb_season", "batter").applyInPandas(
         cut, "mlb_season int, batter string, stretch int, first_date date, last_date date, plays bigint, hits bigint, hit_rate double")
