@@ -101,6 +101,25 @@ def test_a_batch_writes_only_the_keys_it_changed(spark, small_dir, scratch):
     assert spark.read.parquet(paths.changes).filter("batch_id = 1").count() == 1
 
 
+def test_late_batches_do_not_read_all_earlier_ones(spark, small_dir, scratch):
+    """Totals that were written in full stand for the changes before them, also after a restart."""
+    events = tables.read_play_events(spark, small_dir)
+    batches = _arrivals(events, "loaded_at", 5)
+    incoming, paths = os.path.join(scratch, "incoming"), rollups.RollupPaths(os.path.join(scratch, "totals"))
+    resolved = resolve_glossary(tables.read_glossary(spark, small_dir))
+    for upto in (3, 5):
+        _deliver(batches, incoming, upto)
+        rollups.start_totals(plays.prepare_plays(_stream(spark, incoming, events), resolved), rollups.SEASON_KEYS, paths,
+                             merge_batches=2).awaitTermination()
+    expected = slumps.player_season_totals(slumps.player_game_totals(plays.prepare_plays(events, resolved)))
+    # What the full table covers may be lost: it isn't read again.
+    for batch in range(4):
+        for folder, _, files in os.walk(os.path.join(paths.changes, f"batch_id={batch}")):
+            for file in files:
+                os.remove(os.path.join(folder, file))
+    _same(rollups.current_totals(spark, paths, rollups.SEASON_KEYS).select(*expected.columns), expected)
+
+
 def test_line_ingest_matches_batch(spark, small_dir, scratch):
     lines = tables.read_event_lines(spark, small_dir)
     listing = tables.read_listing(spark, small_dir)
