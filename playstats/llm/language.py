@@ -20,7 +20,7 @@ from playstats.llm.words import steps
 
 #: n-grams in a profile, and how many of its own a document is judged by.
 PROFILE_SIZE = 400
-#: About so many documents of each language are read to learn its profile.
+#: About so many different texts of each language are read to learn its profile.
 LEARNING_DOCS = 5_000
 UNDETERMINED = "und"
 
@@ -88,15 +88,19 @@ class Profiles:
 def learn_profiles(labelled: DataFrame, learning_docs: int = LEARNING_DOCS) -> Profiles:
     """Profiles from rows with ``text`` and ``lang``; rows without a language are left out.
 
-    About ``learning_docs`` documents of each language are read whole, chosen
-    by a hash of their text.
+    About ``learning_docs`` different texts of each language are read whole, chosen
+    by a hash of the text; with fewer than that all are.  Copies count once.
     """
+    content = F.xxhash64("text")
     labelled = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
-    shares = {r["lang"]: learning_docs / r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct(content, 0.02).alias("n")).collect()
+    # Some room for the error of the estimate, so that all are read where there are few.
+    shares = {r["lang"]: 1.2 * learning_docs / max(1, r["n"]) for r in texts}
     if not shares:
         return Profiles([], [])
     share = F.element_at(F.create_map(*(F.lit(x) for pair in sorted(shares.items()) for x in pair)), F.col("lang"))
-    chosen = labelled.where((F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000))
+    chosen = (labelled.where((F.pmod(content, F.lit(1_000_000)) < share * 1_000_000))
+              .groupBy("lang", content.alias("content")).agg(F.min("text").alias("text")).select("text", "lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.llm.storage import saved
@@ -31,6 +31,9 @@ NEAR_WORDS = 10
 #: What a key stands for: all words of a line, all but one, or all but the one at a certain place.
 WHOLE, SHORTENED, GAPPED = 0, 1, 2
 
+#: What names a document.
+DOCUMENT = ["doc_id", "content"]
+
 _BASE = 0x9E3779B97F4A7C15
 _BACK = pow(_BASE, -1, 1 << 64)
 _hashes = WordTable(lambda words: [xxhash.xxh64_digest(w.encode("utf-8", "replace")) for w in words], most=100_000)
@@ -97,17 +100,24 @@ class HashedLines:
                 np.repeat(np.array([WHOLE, SHORTENED, GAPPED], dtype=np.int8), [len(self.sizes), len(line), len(line)]))
 
 
-def one_edit_apart(a: str, b: str) -> bool:
-    """Whether the word sequences differ by at most one word put in, left out or replaced."""
-    x, y = a.split(), b.split()
-    if abs(len(x) - len(y)) > 1:
-        return False
-    same = next((i for i, (v, w) in enumerate(zip(x, y)) if v != w), min(len(x), len(y)))
-    return x[same + (len(x) >= len(y)):] == y[same + (len(y) >= len(x)):]
+def one_edit_apart(a: Column, b: Column) -> Column:
+    """Whether two lines' words differ by at most one put in, left out or replaced."""
+    x, y = (F.filter(F.split(c, r"[\x20\x09-\x0D]+"), lambda w: w != "") for c in (a, b))
+    longer, shorter = F.when(F.size(x) >= F.size(y), x).otherwise(y), F.when(F.size(x) >= F.size(y), y).otherwise(x)
+    differs = F.zip_with(longer, shorter, lambda v, w: ~v.eqNullSafe(w))
+    first = F.array_position(differs, True).cast("int")
+    without = F.concat(F.slice(longer, 1, F.greatest(first - 1, F.lit(0))), F.slice(longer, first + 1, F.size(longer)))
+    return (F.when(F.size(x) == F.size(y), F.size(F.filter(differs, lambda d: d)) <= 1)
+            .otherwise((F.size(longer) == F.size(shorter) + 1) & (without == shorter)))
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """Texts with what names them: rows that share an id but not their text are different documents."""
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (number from 0), ``hash`` and ``halves`` of all lines with words."""
+    """``doc_id``, ``content``, ``line`` (number from 0), ``hash`` and ``halves`` of all lines with words."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             lists = pc.split_pattern(pc.fill_null(batch.column("text").cast(pa.string()), ""), "\n")
@@ -121,12 +131,11 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
             halves, long = hashed.halves(), hashed.sizes >= NEAR_WORDS
             ends = np.concatenate([[0], np.cumsum(4 * long)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(doc[full])), pa.array(number[full].astype(np.int32)),
+                [*(batch.column(c).take(pa.array(doc[full])) for c in DOCUMENT), pa.array(number[full].astype(np.int32)),
                  pa.array(hashed.whole()), pa.ListArray.from_arrays(ends, halves[long].ravel())],
-                names=["doc_id", "line", "hash", "halves"])
+                names=[*DOCUMENT, "line", "hash", "halves"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        split, "doc_id long, line int, hash long, halves array<long>")
+    return _named(docs).mapInArrow(split, "doc_id long, content long, line int, hash long, halves array<long>")
 
 
 def _with_near_earlier_line(docs: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -134,13 +143,16 @@ def _with_near_earlier_line(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     halves = firsts.select("hash", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("half")
     possible = halves.join(shared, "half", "left_semi").select("hash").distinct()
-    wanted = (firsts.join(possible, "hash", "left_semi")
-              .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "hash")).alias("wanted")))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-    lines = saved(texts.withColumn("lines", F.split("text", "\n"))
-                  .select("doc_id", F.explode(F.transform("wanted", lambda w: F.struct(
-                      w["line"].alias("line"), w["hash"].alias("hash"), F.get("lines", w["line"]).alias("text")))).alias("l"))
-                  .select(F.struct("doc_id", "l.line", "l.hash").alias("at"), "l.text"), "lines")
+    wanted = (firsts.join(possible, "hash", "left_semi").select("first.*", "hash")
+              .groupBy(*DOCUMENT).agg(F.collect_list(F.struct("line", "hash")).alias("wanted")))
+    found = (_named(docs).dropDuplicates(DOCUMENT).join(wanted, DOCUMENT).withColumn("lines", F.split("text", "\n"))
+             .select(*DOCUMENT, F.explode(F.transform("wanted", lambda w: F.struct(
+                 w["line"].alias("line"), w["hash"].alias("hash"), F.get("lines", w["line"]).alias("text")))).alias("l"))
+             .select(*DOCUMENT, "l.*"))
+    # Numbers given in this order are smaller for earlier lines.
+    order = [*DOCUMENT, "line"]
+    lines = saved(found.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .select(F.monotonically_increasing_id().alias("at"), "hash", "text"), "lines")
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, limit=1 << 20):
@@ -148,7 +160,7 @@ def _with_near_earlier_line(docs: DataFrame, firsts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("at").take(pa.array(line)), pa.array(keys), pa.array(kinds)],
                                              names=["at", "key", "kind"])
 
-    variants = saved(lines.mapInArrow(delete, "at struct<doc_id:long,line:int,hash:long>, key long, kind byte"), "line-variants")
+    variants = saved(lines.select("at", "text").mapInArrow(delete, "at long, key long, kind byte"), "line-variants")
     # A line with one word more is near the whole line of its key, and that one is near the earliest of those.  Lines
     # that differ in one place are all near each other, so the earliest stands for them.  What meets thus grows with
     # the lines and not their pairs.
@@ -159,9 +171,8 @@ def _with_near_earlier_line(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     met = (variants.join(earliest, "key")
            .withColumn("earlier", F.when(F.col("kind") == WHOLE, F.col("longer")).otherwise(F.col("base")))
            .where("earlier < at").select("at", "earlier").distinct())
-    a, b = lines.select("at", F.col("text").alias("own")), lines.select(F.col("at").alias("earlier"), F.col("text").alias("other"))
-    near = F.udf(one_edit_apart, "boolean")
-    return met.join(a, "at").join(b, "earlier").where(near("own", "other")).select("at.hash").distinct()
+    a, b = lines.withColumnRenamed("text", "own"), lines.select(F.col("at").alias("earlier"), F.col("text").alias("other"))
+    return met.join(a, "at").join(b, "earlier").where(one_edit_apart(F.col("own"), F.col("other"))).select("hash").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -169,27 +180,34 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     A line goes if an earlier one, by ``doc_id`` and place, has the same words
     or, from ten words on, is one word edit away.  Lines without words always
-    stay.  A null text has no lines.  Rows that repeat a ``doc_id`` count as one
-    document and are returned each; an empty table gives no rows.
+    stay.  A null text has no lines.  Rows that share a ``doc_id`` but not their
+    text are different documents, in an order of their own; rows alike in both count
+    as one document and are returned each.  An empty table gives no rows.
     """
-    lines = saved(_hashed_lines(docs), "lines")
-    firsts = saved(lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("halves").alias("halves"),
+    return _with_repeated(docs).drop("content")
+
+
+def _with_repeated(docs: DataFrame) -> DataFrame:
+    """``repeated_lines`` with ``content``."""
+    lines, place = saved(_hashed_lines(docs), "lines"), F.struct(*DOCUMENT, "line")
+    firsts = saved(lines.groupBy("hash").agg(F.min(place).alias("first"), F.first("halves").alias("halves"),
                                              F.count("*").alias("times")), "lines")
     near = saved(_with_near_earlier_line(docs, firsts).withColumn("near", F.lit(True)), "lines")
     # Only lines that occur again or lie near another one matter from here on.
     judged = firsts.join(near, "hash", "left").where("times > 1 OR near").select("hash", "first", "near")
-    removed = (lines.select("doc_id", "line", "hash").join(judged, "hash")
-               .where(F.coalesce("near", F.lit(False)) | (F.struct("doc_id", "line") != F.col("first")))
-               .groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("repeated")))
+    removed = (lines.drop("halves").join(judged, "hash")
+               .where(F.coalesce("near", F.lit(False)) | (place != F.col("first")))
+               .groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("line")).alias("repeated")))
     count = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
-    return (docs.select(F.col("doc_id").cast("long"), F.when(F.col("text").isNull(), 0).otherwise(count).alias("lines"))
-            .join(removed, "doc_id", "left")
-            .select("doc_id", "lines", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated")))
+    return (_named(docs).select(*DOCUMENT, F.when(F.col("text").isNull(), 0).otherwise(count).alias("lines"))
+            .join(removed, DOCUMENT, "left")
+            .select(*DOCUMENT, "lines", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated")))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the texts left after removal; all other columns stay as they are."""
-    marked = repeated_lines(docs).select(F.col("doc_id").alias("_doc"), F.col("repeated").alias("_repeated")).dropDuplicates(["_doc"])
+    marked = (_with_repeated(docs).where(F.size("repeated") > 0).dropDuplicates(DOCUMENT)
+              .select(F.col("doc_id").alias("_doc"), F.col("content").alias("_content"), F.col("repeated").alias("_repeated")))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_repeated", i)), "\n")
-    return (docs.join(marked, F.col("doc_id") == F.col("_doc"), "left")
-            .withColumn("text", F.when(F.size("_repeated") > 0, kept).otherwise(F.col("text"))).select(*docs.columns))
+    return (docs.join(marked, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_content")), "left")
+            .withColumn("text", F.when(F.col("_repeated").isNotNull(), kept).otherwise(F.col("text"))).select(*docs.columns))

@@ -214,7 +214,7 @@ def _fill(gap: int, later: list[tuple[int, int]]) -> list[int]:
 
 def with_copies(docs: DataFrame, sources: Column, quotas: dict[str | None, float], seed: int = 0,
                 passes: int = MOST_PASSES) -> DataFrame:
-    """All rows with ``copies``: how often the mix takes them, 0 to ``passes``.
+    """All rows with ``copies``: how often the mix takes them, 0 to ``passes``.  A column of that name is replaced.
 
     ``sources`` is an array column with all sources of a row; ``quotas`` gives
     the words wanted from each.  Sources and the sets of them that occur must
@@ -222,6 +222,12 @@ def with_copies(docs: DataFrame, sources: Column, quotas: dict[str | None, float
     the seed, so reruns agree and repeated rows share their fate.  Rows whose
     text is null or has no words never change a sum; an empty table gives no rows.
     """
+    counted = _counted(docs, sources, quotas, seed, passes)
+    return counted.select(*(F.col(f"row.`{c}`") for c in docs.columns if c != "copies"), "copies")
+
+
+def _counted(docs: DataFrame, sources: Column, quotas: dict[str | None, float], seed: int, passes: int) -> DataFrame:
+    """Every row of ``docs``, held together as ``row``, with its ``copies``."""
     order = F.xxhash64(F.lit(seed), F.col("doc_id"))
     sized = saved(docs.select(_key(sources).alias("pattern"), F.array_sort(F.array_distinct(sources)).alias("sources"),
                               word_count(F.col("text")).alias("size"), order.alias("order")), "mixing")
@@ -234,12 +240,12 @@ def with_copies(docs: DataFrame, sources: Column, quotas: dict[str | None, float
     rest = {r["pattern"]: given[r["pattern"]] - full[r["pattern"]] * r["size"] for r in rows}
     chosen = _choose(sized, rest, full, sum(r["docs"] for r in rows)) if rows else []
     plan = docs.sparkSession.createDataFrame([(c.pattern, c.passes, c.last, c.spans, c.extra) for c in chosen],
-                                             f"_pattern string, _passes int, _last long, _spans {_SPANS}, _extra array<long>")
+                                             f"pattern string, passes int, last long, spans {_SPANS}, extra array<long>")
     # One row for each pattern, all of which the driver has just held.
-    again = _in_order(order, word_count(F.col("text")), "_last", "_spans") | F.array_contains("_extra", order)
-    return (docs.withColumn("_key", _key(sources)).join(F.broadcast(plan), F.col("_key") == F.col("_pattern"))
-            .withColumn("copies", F.col("_passes") + again.cast("int"))
-            .select(*(F.col(f"`{c}`") for c in docs.columns if c != "copies"), "copies"))
+    again = _in_order(F.col("order"), F.col("size"), "last", "spans") | F.array_contains("extra", F.col("order"))
+    return (docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), _key(sources).alias("pattern"),
+                        order.alias("order"), word_count(F.col("text")).alias("size"))
+            .join(F.broadcast(plan), "pattern").select("row", (F.col("passes") + again.cast("int")).alias("copies")))
 
 
 def source_sizes(docs: DataFrame) -> dict[str | None, int]:
@@ -249,6 +255,6 @@ def source_sizes(docs: DataFrame) -> dict[str | None, int]:
 
 def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: rows of ``docs`` as often as they are taken."""
-    counted = with_copies(docs, F.array("source"), source_targets(source_sizes(docs)), seed)
-    return (counted.where("copies > 0").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-            .select(*docs.columns))
+    counted = _counted(docs, F.array("source"), source_targets(source_sizes(docs)), seed, MOST_PASSES)
+    return (counted.where("copies > 0").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+            .select("row.*"))

@@ -67,7 +67,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
-    docs = _table(spark, data_dir, "documents")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source")
     sizes = mixing.source_sizes(docs)
     targets = mixing.source_targets(sizes)
     counted = mixing.with_copies(docs, F.array("source"), targets)

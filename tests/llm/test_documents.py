@@ -47,6 +47,14 @@ def test_languages(docs):
     assert {r.lang_pred for r in language.predict_language(docs, nothing).collect()} == {"und"}
 
 
+def test_language_with_one_text_many_times(spark):
+    text = _sentence(random.Random(1), "yy", 50)
+    other = [(_sentence(random.Random(i), "xx", 20), "xx") for i in range(300)]
+    for copies in range(5):  # whatever the text's hash is
+        profiles = language.learn_profiles(spark.createDataFrame([(f"{text} {copies}", "yy")] * 200 + other, "text string, lang string"), 10)
+        assert profiles.languages == ["xx", "yy"]
+
+
 def test_quality(spark, docs):
     rng = random.Random(1)
     junk = spark.createDataFrame([(1000 + i, " ".join(["###%%"] * rng.randint(20, 60)), "xx", "a", "s", 1) for i in range(40)], SCHEMA)
@@ -147,6 +155,11 @@ def test_mixture(docs):
         taken[r.source] += r.n * r.copies
     assert all(abs(taken[s] - t) <= max(60, 0.02 * t) for s, t in targets.items())
     assert mixing.mixed(docs).columns == docs.columns
+    clashing = docs.withColumns({c: F.lit(f"own {c}") for c in (
+        "copies", "_key", "pattern", "order", "size", "passes", "last", "spans", "extra", "row", "target", "of", "col")})
+    mixed = mixing.mixed(clashing).collect()
+    assert Counter(r.doc_id for r in mixed) == Counter(r.doc_id for r in mixing.mixed(docs).collect())
+    assert all(r[c] == f"own {c}" for r in mixed for c in clashing.columns[6:]) and {r.copies for r in mixed} == {"own copies"}
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
@@ -205,6 +218,48 @@ def test_repeated_lines(spark):
     assert lines.repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_of_texts_that_share_an_id(spark):
+    rows = [(1, "a shared line"), (2, "a shared line"), (2, "a unique line"), (2, None), (3, "a shared line"), (3, "a shared line")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = Counter(tuple(r) for r in lines.without_repeated_lines(docs).collect())
+    assert left == Counter([(1, "a shared line"), (2, ""), (2, "a unique line"), (2, None), (3, ""), (3, "")])
+    assert lines.repeated_lines(docs).count() == 6
+
+
+def test_repeated_lines_by_brute_force(spark):
+    """Many lines that differ in a few words, against comparing each with those before it that stay or go."""
+    rng, texts = random.Random(9), []
+    base = [_sentence(rng, "xx", 11).split() for _ in range(4)]
+    for _ in range(60):
+        own = []
+        for _ in range(rng.randint(0, 3)):
+            words = list(rng.choice(base))
+            for _ in range(rng.choice([0, 1, 1, 3])):
+                at = rng.randrange(len(words))
+                words[at:at + rng.randint(0, 1)] = rng.choice([[], [f"n{rng.randint(0, 99)}"]])
+            own.append(" ".join(words))
+        texts.append("\n".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.repeated for r in lines.repeated_lines(docs).collect()}
+
+    def apart(x, y):
+        if len(x) == len(y):
+            return sum(v != w for v, w in zip(x, y)) <= 1
+        x, y = sorted((x, y), key=len)
+        return any(y[:i] + y[i + 1:] == x for i in range(len(y)))
+
+    seen, expected = [], {}
+    for i, text in enumerate(texts):
+        expected[i] = []
+        for n, line in enumerate(text.split("\n")):
+            words = line.split()
+            if words and any(words == w or min(len(words), len(w)) >= lines.NEAR_WORDS and apart(words, w) for w in seen):
+                expected[i].append(n)
+            if words:
+                seen.append(words)
+    assert got == expected
+
+
 def test_near_lines_meet_past_an_earlier_variant(spark):
     line = _sentence(random.Random(7), "xx", 12)
     first, *words = line.split()
