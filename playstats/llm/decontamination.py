@@ -26,12 +26,14 @@ OVERLAP_WORDS, SUBSTITUTIONS = 13, 2
 #: Marked places of each mask.  In any 13 words with two substitutions, one of
 #: these masks lies somewhere without touching either.
 MASKS = ((0, 2, 3, 5, 6, 7), (0, 1, 2, 5, 7, 8))
-#: Shorter benchmark texts than an overlap count as found when all their words but
-#: one are there, in their places; those of fewer words than this say too little to be looked for.
+#: Shorter benchmark texts than an overlap count as found when all their words but one are there, in their
+#: places.  Those of fewer words than this must be there word for word, and say too little to leave a document out.
 SHORTEST_ITEM = 6
 #: Benchmark text that tasks hold at once; a larger benchmark takes more passes.
 BLOCK_BYTES = 32 << 20
 
+#: Pairs of places with equal hashes that are looked at together.
+_PAIRS = 1 << 18
 _FILTER_BITS = 22
 _FACTORS = np.array([int(xxhash.xxh64_intdigest(bytes([i]))) | 1 for i in range(OVERLAP_WORDS)], dtype=np.uint64)
 _EDGES = ".,;:!?\"'()[]{}*#%&$|"
@@ -67,6 +69,7 @@ class PassageIndex:
     """Masked hashes of a block of benchmark texts, in order, with the item and place that each comes from."""
 
     items: list[tuple[int, np.ndarray]]
+    shortest: int = 1
     tables: dict = field(default_factory=dict)
 
     def __post_init__(self):
@@ -79,6 +82,8 @@ class PassageIndex:
                 for changed in range(len(words)):
                     mask = tuple(i for i in range(len(words)) if i != changed)
                     found.setdefault(mask, []).append((number, _masked(words, mask)))
+            elif len(words) >= self.shortest:
+                found.setdefault(tuple(range(len(words))), []).append((number, _masked(words, tuple(range(len(words))))))
         for mask, each in found.items():
             keys = np.concatenate([k for _, k in each])
             order = np.argsort(keys, kind="stable")
@@ -87,38 +92,72 @@ class PassageIndex:
             self.tables[mask] = (keys[order], np.concatenate([np.full(len(k), n) for n, k in each])[order],
                                  np.concatenate([np.arange(len(k)) for _, k in each])[order], possible)
 
-    def overlaps(self, words: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """(text, item, first word, words) of each overlap, from its first to its last matching stretch."""
-        lines = []
+    def _diagonals(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Distinct (text, item, shift) at which a text and an item have a hash in common, in order.
+
+        Texts that repeat themselves have very many pairs of places but few shifts.
+        """
+        found, longest = [np.empty(0, dtype=np.int64)], max(len(w) for _, w in self.items)
+        span = len(words) + longest
         for mask, (keys, numbers, places, possible) in self.tables.items():
             own = _masked(words, mask)
             at = np.flatnonzero(possible[own >> np.uint64(64 - _FILTER_BITS)])
-            first, last = np.searchsorted(keys, own[at]), np.searchsorted(keys, own[at], side="right")
-            count = last - first
-            hit = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            place = np.repeat(at, count)
-            text = np.searchsorted(ends, place, side="right")
-            lines.append(np.stack([text, numbers[hit], place - places[hit]], axis=1))
-        found = []
-        for text, number, shift in np.unique(np.concatenate(lines), axis=0).tolist() if lines else []:
-            item = self.items[number][1]
+            first = np.searchsorted(keys, own[at])
+            count = np.searchsorted(keys, own[at], side="right") - first
+            at, first, count = (x[count > 0] for x in (at, first, count))
+            blocks = np.cumsum(count) // _PAIRS
+            for i, j in zip(*(np.flatnonzero(np.diff(blocks, **edge)) for edge in ({"prepend": -1}, {"append": -1}))):
+                some, start, n = at[i:j + 1], first[i:j + 1], count[i:j + 1]
+                hit = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+                place = np.repeat(some, n)
+                text = np.searchsorted(ends, place, side="right")
+                found.append(np.unique((text * len(self.items) + numbers[hit]) * span + place - places[hit] + longest))
+                if sum(map(len, found)) > 4 * _PAIRS:
+                    found = [np.unique(np.concatenate(found))]
+        which, shift = np.divmod(np.unique(np.concatenate(found)), span)
+        return np.stack([*np.divmod(which, len(self.items)), shift - longest], axis=1)
+
+    def overlaps(self, words: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """(text, item, first word, words) of each overlap; those of one item that touch count as one."""
+        lines, found = self._diagonals(words, ends), []
+        cuts = np.flatnonzero(np.any(lines[1:, :2] != lines[:-1, :2], axis=1)) + 1
+        for same in np.split(lines, cuts) if len(lines) else []:
+            text, number = same[0, :2].tolist()
             start, stop = int(ends[text - 1]) if text else 0, int(ends[text])
-            low, high = max(start, shift), min(stop, shift + len(item))
-            length = min(OVERLAP_WORDS, len(item))
-            if high - low < length:
-                continue
-            same = np.concatenate([[0], np.cumsum(words[low:high] == item[low - shift:high - shift])])
-            good = np.flatnonzero(same[length:] - same[:-length]
-                                  >= length - (SUBSTITUTIONS if length == OVERLAP_WORDS else 1))
-            if len(good):
-                found.append((text, number, low + int(good[0]) - start, int(good[-1] - good[0]) + length))
+            found += [(text, number, a, b - a) for a, b in _stretches(words[start:stop], self.items[number][1], same[:, 2] - start)]
         return found
 
 
-def passage_indexes(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[PassageIndex]:
+def _stretches(text: np.ndarray, item: np.ndarray, shifts: np.ndarray) -> list[tuple[int, int]]:
+    """First word and end of each stretch of a text that an item overlaps at one of these shifts.
+
+    Shifts that lie an item's length apart are tried first.  Where the text is
+    covered already, the shifts between them are left out.
+    """
+    length = min(OVERLAP_WORDS, len(item))
+    allowed = SUBSTITUTIONS if length == OVERLAP_WORDS else int(length >= SHORTEST_ITEM)
+    covered = np.zeros(len(text), dtype=bool)
+    while len(shifts):
+        chosen = np.unique(shifts // len(item), return_index=True)[1]
+        for shift in shifts[chosen].tolist():
+            low, high = max(0, shift), min(len(text), shift + len(item))
+            same = np.concatenate([[0], np.cumsum(text[low:high] == item[low - shift:high - shift])])
+            good = np.flatnonzero(same[length:] - same[:-length] >= length - allowed)
+            if len(good):
+                covered[low + good[0]:low + good[-1] + length] = True
+        shifts = np.delete(shifts, chosen)
+        total = np.concatenate([[0], np.cumsum(covered)])
+        low, high = np.maximum(0, shifts), np.minimum(len(text), shifts + len(item))
+        shifts = shifts[(high - low >= length) & (total[high] - total[low] < high - low)]
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]])))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+
+
+def passage_indexes(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES, shortest: int = 1) -> Iterator[PassageIndex]:
     """Indexes over blocks of about ``block_bytes`` of benchmark text; every item is in one of them.
 
-    Items without an id or a text can't be reported or found and are left out.
+    Items without an id or a text can't be reported or found and are left out, as
+    are those of fewer words than ``shortest``.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -127,16 +166,16 @@ def passage_indexes(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Ite
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         if rows:
             words, ends = hashed_words(pa.array([r["text"] for r in rows], pa.string()))
-            yield PassageIndex([(r["item_id"], w) for r, w in zip(rows, np.split(words, ends[:-1]))])
+            yield PassageIndex([(r["item_id"], w) for r, w in zip(rows, np.split(words, ends[:-1]))], shortest)
 
 
 def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, ``item_id``, ``first_word`` and ``words`` of each benchmark passage in a document.
 
-    A passage is at least 13 neighbouring words with up to two substitutions,
-    or a whole shorter item with up to one.  Items of fewer than 6 words are not
-    looked for.  Documents without one give no row, nor do null or
-    empty texts; repeated documents and items are reported each.
+    A passage is at least 13 neighbouring words with up to two substitutions, or a
+    whole shorter item with up to one, or with none if it has fewer than 6 words.
+    Passages of one item that touch or overlap are one.  Documents without one give
+    no row, nor do null or empty texts; repeated documents and items are reported each.
     """
     result = None
     for index in passage_indexes(benchmark, block_bytes):
@@ -170,7 +209,10 @@ def _is_clean(index: PassageIndex) -> Column:
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
-    for index in passage_indexes(benchmark, block_bytes):
+    """The rows of ``docs`` that hold no benchmark passage, with all their columns.
+
+    Items of fewer than 6 words don't count here: ordinary texts hold them by chance.
+    """
+    for index in passage_indexes(benchmark, block_bytes, SHORTEST_ITEM):
         docs = docs.where(_is_clean(index))
     return docs

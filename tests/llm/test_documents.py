@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,18 +180,51 @@ def test_benchmark_passages(spark, docs):
     passage = _sentence(rng, "yy", 30).split()
     changed = [w if i % 7 else "other" for i, w in enumerate(passage)]
     found = [(1, " ".join(["before"] * 5 + passage[:20])), (2, "x\n" + " ".join(changed) + " y"), (3, "A b c d e f, g h!")]
-    clean = [(4, " ".join(passage[:12])), (5, "a b c d e f g"), (6, None), (7, "")]
+    clean = [(4, " ".join(passage[:12])), (5, "a b c d e f g"), (6, None), (7, ""), (8, "ef gh wx yz")]
     texts = spark.createDataFrame(found + clean, "doc_id long, text string")
-    benchmark = spark.createDataFrame([(10, " ".join(passage)), (11, "a b c d e f g h"), (12, None), (13, "too short")],
+    benchmark = spark.createDataFrame([(10, " ".join(passage)), (11, "a b c d e f g h"), (12, None), (13, "too short"), (14, "Gh wx.")],
                                       "item_id long, text string")
     rows = decontamination.find_benchmark_overlaps(texts, benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in rows} == {(1, 10), (2, 10), (3, 11)}
+    assert {(r.doc_id, r.item_id) for r in rows} == {(1, 10), (2, 10), (3, 11), (8, 14)}
     blocks = decontamination.find_benchmark_overlaps(texts, benchmark, block_bytes=60)
     assert sorted(map(tuple, blocks.collect())) == sorted(map(tuple, rows))
-    assert {r.doc_id for r in decontamination.without_benchmark_passages(texts, benchmark).collect()} == {4, 5, 6, 7}
+    assert {r.doc_id for r in decontamination.without_benchmark_passages(texts, benchmark).collect()} == {4, 5, 6, 7, 8}
     assert decontamination.find_benchmark_overlaps(texts, benchmark.limit(0)).count() == 0
 
 
+def test_passages_by_brute_force(spark):
+    """Texts of few different words, so that there are many chance meetings, against comparing at every shift."""
+    rng = random.Random(12)
+    items = [[rng.choice("abcde") for _ in range(n)] for n in (2, 4, 6, 9, 12, 13, 14, 20, 40)] + [["a"] * 30, ["a", "b"] * 10]
+    texts = [[rng.choice("abcde") for _ in range(60)] for _ in range(40)] + [["a"] * 200, ["x", *["a", "b"] * 50, "x"]]
+    for text in texts[:30]:
+        item = list(rng.choice(items))
+        item[rng.randrange(len(item))] = "other"
+        text[10:10 + len(item)] = item
+    expected = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            n = min(len(item), 13)
+            allowed, covered = (2 if n == 13 else 1 if n >= 6 else 0), set()
+            for shift in range(-len(item), len(text)):
+                good = [at for at in range(max(0, shift), min(len(text), shift + len(item)) - n + 1)
+                        if sum(text[at + k] != item[at + k - shift] for k in range(n)) <= allowed]
+                covered |= set(range(good[0], good[-1] + n)) if good else set()
+            expected |= {(d, i, a, next(b for b in range(a, 999) if b not in covered) - a) for a in covered if a - 1 not in covered}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert {tuple(r) for r in decontamination.find_benchmark_overlaps(docs, benchmark).collect()} == expected
+
+
+def test_long_text_of_one_word_is_one_passage():
+    words, ends = decontamination.hashed_words(pa.array(["same " * 30_000]))
+    item = decontamination.hashed_words(pa.array(["same " * 500]))[0]
+    tracemalloc.start()
+    assert decontamination.PassageIndex([(1, item)]).overlaps(words, ends) == [(0, 0, 0, 30_000)]
+    assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    tracemalloc.stop()
+
+
 def test_short_benchmark_items_with_a_changed_word(spark):
     item = "a b c d e f".split()
     texts = [" ".join(["x", *item[:i], "other", *item[i + 1:], "y"]) for i in range(6)] + ["a b other d other f", "b c d e f"]
