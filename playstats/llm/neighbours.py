@@ -2,9 +2,10 @@
 
 Lists belong to centroids that split a sample of the vectors evenly.  A vector
 near the border between lists is filed in several of them, which a graph over the
-centroids, held in memory, finds.  A query reads the lists of its nearest
-centroids.  How many it takes depends on the table: some queries are compared with
-all vectors, and the lists that hold their true neighbours tell.
+centroids, held in memory, finds.  A query walks the same graph and reads the lists
+whose centroids are not much farther away than its nearest one.  How much that may
+be depends on the table: some queries are compared with all vectors, and the lists
+that hold their true neighbours tell.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from playstats.llm.storage import saved
 SAMPLE_VECTORS, LIST_VECTORS = 40_000, 256
 #: A vector is filed in lists up to this many times as far as its nearest one.
 FILE_RATIO, FILE_LISTS = 1.08, 4
-#: A query searches at least so many lists, and as many as give ``TRIAL_QUERIES`` this share of their true neighbours.
-SEARCH_LISTS, RECALL, TRIAL_QUERIES = 48, 0.97, 256
+#: The ratio, and the most lists that a query looks at, are such that each alone gives ``TRIAL_QUERIES`` queries
+#: this share of their true neighbours.  A query may always look at so many lists.
+RECALL, TRIAL_QUERIES, SEARCH_LISTS = 0.985, 256, 48
 REFINEMENTS = 6
 #: Neighbouring lists form a region, to which a query is sent once: at least so many regions, of at most so many lists.
 REGIONS, REGION_LISTS = 64, 32
-#: Rows of a region that one task compares at once.
-PART_VECTORS = 40_000
+#: Vectors and queries of a region that one task compares with each other.
+PART_VECTORS, PART_QUERIES = 40_000, 20_000
 
 
 @dataclass
@@ -55,8 +57,9 @@ class CentroidGraph:
     def nearest(self, points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and distances of about the ``most`` nearest centroids of each point, nearest first.
 
-        All points walk the graph at once: each keeps its best centroids so far
-        and looks at their neighbours until nothing gets better.
+        All points walk the graph at once: each keeps its best centroids so far and
+        looks at the neighbours of all of them, the nearest first, until nothing gets
+        better.
         """
         norms = (self.centroids ** 2).sum(axis=1)
         width = min(max(most, 16), len(self.centroids))
@@ -69,13 +72,14 @@ class CentroidGraph:
             return np.take_along_axis(numbers, order, 1), np.take_along_axis(far, order, 1)
 
         numbers, far = best(np.tile(self.entries, (len(points), 1)))
-        while True:
-            around = self.links[numbers[:, :8]].reshape(len(points), -1)
+        at = 0
+        while at < numbers.shape[1]:
+            around = self.links[numbers[:, at:at + 8]].reshape(len(points), -1)
             further, now = best(np.hstack([numbers, around]))
-            done = now.shape == far.shape and np.array_equal(now, far)
+            same = min(numbers.shape[1], further.shape[1])
+            changed = np.flatnonzero(np.any(now[:, :same] != far[:, :same], axis=0))
+            at = min(at + 8, changed[0] // 8 * 8 if len(changed) else same)
             numbers, far = further, now
-            if done:
-                break
         far = np.sqrt(np.maximum(0, far + (points ** 2).sum(axis=1, keepdims=True)))
         return numbers[:, :most], far[:, :most]
 
@@ -91,8 +95,10 @@ class CentroidGraph:
         return np.concatenate(rows), np.concatenate(found)
 
     def distances(self, queries: np.ndarray) -> np.ndarray:
-        """What orders all lists by their distance from each query."""
-        return (self.centroids ** 2).sum(axis=1) - 2 * self.raised(queries, query=True) @ self.centroids.T
+        """The distance of each query from every centroid."""
+        points = self.raised(queries, query=True)
+        far = (self.centroids ** 2).sum(axis=1) - 2 * points @ self.centroids.T + (points ** 2).sum(axis=1, keepdims=True)
+        return np.sqrt(np.maximum(0, far))
 
 
 def fit_centroids(sample: np.ndarray, lists: int, length: float) -> CentroidGraph:
@@ -134,18 +140,19 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
             .where(F.col("vec_id").isNotNull() & x.isNotNull() & ~bad & F.exists(x, lambda v: v != 0)))
 
 
-def lists_to_search(graph: CentroidGraph, entries: DataFrame, asked: DataFrame, k: int) -> int:
-    """How many of its nearest lists a query has to search in this table.
+def search_limits(graph: CentroidGraph, entries: DataFrame, asked: DataFrame, k: int) -> tuple[int, float]:
+    """How many lists a query has to look at in this table, and how much farther than the nearest they may be.
 
-    Some queries are compared with every filed vector.  The place of a true
-    neighbour's list, in the order of nearness, is how far a search must go to find it.
+    Some queries are compared with every filed vector.  The distances of the lists
+    that hold their true neighbours tell how far a search must go to find them.
     """
     trial = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIAL_QUERIES).collect()
     least = min(SEARCH_LISTS, len(graph.centroids))
     if not trial:
-        return least
+        return least, 1.0
     queries = np.array([r["embedding"] for r in trial])
-    places = np.argsort(np.argsort(graph.distances(queries), axis=1), axis=1).astype(np.int32)
+    far = graph.distances(queries)
+    places, far = np.argsort(np.argsort(far, axis=1), axis=1).astype(np.int32), np.sort(far, axis=1)
     enough = FILE_LISTS * (k + 1)
 
     def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,8 +174,13 @@ def lists_to_search(graph: CentroidGraph, entries: DataFrame, asked: DataFrame,
             .groupBy("query", "vec_id").agg(F.max("score").alias("score"), F.min("place").alias("place"))
             .groupBy("query").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id", "place"))),
                                           1, k + 1).alias("near")).collect())
-    needed = sorted(n["place"] for r in near for n in [n for n in r["near"] if n["vec_id"] != trial[r["query"]]["vec_id"]][:k])
-    return max(least, needed[int(np.ceil(RECALL * len(needed))) - 1] + 1) if needed else least
+    needed = [(r["query"], n["place"]) for r in near
+              for n in [n for n in r["near"] if n["vec_id"] != trial[r["query"]]["vec_id"]][:k]]
+    if not needed:
+        return least, 1.0
+    query, place = np.array(needed).T
+    ratios = far[query, place] / np.maximum(far[query, 0], 1e-300)
+    return max(least, int(np.quantile(place, RECALL, method="higher")) + 1), float(np.quantile(ratios, RECALL, method="higher")) + 1e-9
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
@@ -177,11 +189,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20) -> DataFr
     ``is_query`` is a condition on ``vec_id``; candidates are all usable rows
     but the query's own.  Nearness is the inner product in double precision,
     ties go to the smaller ``vec_id``.  All vectors need the same dimensions.
-    Rows whose vector is null, zero or not finite take no part; repeated rows
-    of one ``vec_id`` count once; an empty table gives no rows.
+    Rows whose vector is null, zero or not finite take no part; of several vectors
+    with one ``vec_id`` the first in order of its numbers counts; an empty table
+    gives no rows.
     """
     spark = vectors.sparkSession
-    usable = saved(usable_vectors(vectors).dropDuplicates(["vec_id"]), "vectors")
+    usable = saved(usable_vectors(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vectors")
     count, length = usable.agg(F.count("*"), F.max(F.aggregate("embedding", F.lit(0.0), lambda a, v: a + v * v))).first()
     result = "query_id long, rank int, vec_id long, score double"
     if not count:
@@ -205,27 +218,32 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20) -> DataFr
     queries = usable.where(is_query)
     # Equal queries are answered once.
     asked = queries.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "embedding")
-    searched = lists_to_search(graph, entries, asked, k)
+    searched, ratio = search_limits(graph, entries, asked, k)
     width = max(1, min(REGION_LISTS, len(graph.centroids) // REGIONS))
     entries = entries.withColumn("region", F.floor(F.col("list") / width).cast("int"))
-    most = entries.groupBy("region").count().agg(F.max("count")).first()[0]
-    parts = -(-most // PART_VECTORS)
-    entries = entries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
 
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for i in range(0, len(frame), 256):
                 some = frame.iloc[i:i + 256]
-                far = graph.distances(np.vstack(some["embedding"].to_numpy()))
-                lists = np.sort(np.argpartition(far, searched - 1, axis=1)[:, :searched], axis=1).astype(np.int32)
-                regions = lists // width
-                new = np.ones(lists.shape, dtype=bool)
-                new[:, 1:] = regions[:, 1:] != regions[:, :-1]
-                yield (some.iloc[np.nonzero(new)[0]]
-                       .assign(lists=np.split(lists.ravel(), np.flatnonzero(new)[1:]), region=regions[new]))
+                numbers, far = graph.nearest(graph.raised(np.vstack(some["embedding"].to_numpy()), query=True), searched)
+                row, at = np.nonzero(np.isfinite(far) & (far <= ratio * far[:, :1]))
+                order = np.lexsort((numbers[row, at], row))
+                row, lists = row[order], numbers[row, at][order].astype(np.int32)
+                region = lists // width
+                new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (region[1:] != region[:-1])]))
+                yield some.iloc[row[new]].assign(lists=np.split(lists, new[1:]), region=region[new])
 
-    asked_lists = (asked.mapInPandas(send, "vec_id long, embedding array<double>, lists array<int>, region int")
-                   .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    asked_lists = saved(asked.mapInPandas(send, "vec_id long, embedding array<double>, lists array<int>, region int"), "vector-queries")
+    # A region with many vectors or queries is compared in several tasks, each with a part of both.
+    parts, shares = (max(1, -(-(df.groupBy("region").count().agg(F.max("count")).first()[0] or 0) // most))
+                     for df, most in ((entries, PART_VECTORS), (asked_lists, PART_QUERIES)))
+
+    def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
+        return (df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1)))))
+
+    entries, asked_lists = dealt(entries, "part", parts, "share", shares), dealt(asked_lists, "share", shares, "part", parts)
 
     def compare(some: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -248,7 +266,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20) -> DataFr
         columns = map(np.concatenate, zip(*found)) if found else ([], [], [])
         return pd.DataFrame(dict(zip(("asked", "vec_id", "score"), columns)))
 
-    nearest = (asked_lists.groupBy("region", "part").cogroup(entries.groupBy("region", "part"))
+    nearest = (asked_lists.groupBy("region", "part", "share").cogroup(entries.groupBy("region", "part", "share"))
                .applyInPandas(compare, "asked long, vec_id long, score double")
                .groupBy("asked").agg(F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("far"), "vec_id"))),
                                              1, k + 1).alias("near")))

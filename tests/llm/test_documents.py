@@ -329,6 +329,18 @@ def test_neighbours(spark):
     assert neighbours.nearest_neighbours(table.where("vec_id >= 5000"), "true").count() == 0
 
 
+def test_neighbours_in_small_parts(spark, monkeypatch):
+    """Regions split into parts of vectors and of queries give the same rows; of two vectors with one id one counts."""
+    x = np.random.default_rng(3).normal(size=(2000, 8))
+    rows = [*enumerate(x.tolist()), (20, [9.0] + [0.0] * 7)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = neighbours.nearest_neighbours(table, "vec_id % 20 = 0", k=5).collect()
+    monkeypatch.setattr(neighbours, "PART_VECTORS", 50)
+    monkeypatch.setattr(neighbours, "PART_QUERIES", 7)
+    assert Counter(neighbours.nearest_neighbours(table.repartition(5), "vec_id % 20 = 0", k=5).collect()) == Counter(whole)
+    assert len(whole) == 500
+
+
 def test_neighbours_among_many_lists(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LIST_VECTORS", 8)  # as many lists as a much larger table has
     x = np.random.default_rng(2).normal(size=(6000, 24))
