@@ -27,6 +27,8 @@ FILE_RATIO, FILE_LISTS = 1.08, 4
 #: The ratio, and the most lists that a query looks at, are such that each alone gives ``TRIAL_QUERIES`` queries
 #: this share of their true neighbours.  A query may always look at so many lists.
 RECALL, TRIAL_QUERIES, SEARCH_LISTS = 0.985, 256, 48
+#: Some lists are searched however far they are, so that a query next to a small one finds enough.
+FEWEST_LISTS = 8
 REFINEMENTS = 6
 #: Neighbouring lists form a region, to which a query is sent once: at least so many regions, of at most so many lists.
 REGIONS, REGION_LISTS = 64, 32
@@ -57,9 +59,9 @@ class CentroidGraph:
     def nearest(self, points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and distances of about the ``most`` nearest centroids of each point, nearest first.
 
-        All points walk the graph at once: each keeps its best centroids so far and
-        looks at the neighbours of all of them, the nearest first, until nothing gets
-        better.
+        All points walk the graph at once, from centroids spread over all of it: each
+        keeps its best ones so far and looks at the neighbours of the nearest quarter
+        until nothing gets better.
         """
         norms = (self.centroids ** 2).sum(axis=1)
         width = min(max(most, 16), len(self.centroids))
@@ -71,13 +73,15 @@ class CentroidGraph:
             order = np.argsort(far, axis=1, kind="stable")[:, :width]
             return np.take_along_axis(numbers, order, 1), np.take_along_axis(far, order, 1)
 
-        numbers, far = best(np.tile(self.entries, (len(points), 1)))
-        at = 0
-        while at < numbers.shape[1]:
+        far = norms[self.entries] - 2 * points @ self.centroids[self.entries].T
+        order = np.argsort(far, axis=1, kind="stable")[:, :width]
+        numbers, far = self.entries[order], np.take_along_axis(far, order, 1)
+        at, rounding = 0, 1e-12 * self.length ** 2
+        while at < min(numbers.shape[1], max(1, most // 4)):
             around = self.links[numbers[:, at:at + 8]].reshape(len(points), -1)
             further, now = best(np.hstack([numbers, around]))
             same = min(numbers.shape[1], further.shape[1])
-            changed = np.flatnonzero(np.any(now[:, :same] != far[:, :same], axis=0))
+            changed = np.flatnonzero(np.any(now[:, :same] < far[:, :same] - rounding, axis=0))
             at = min(at + 8, changed[0] // 8 * 8 if len(changed) else same)
             numbers, far = further, now
         far = np.sqrt(np.maximum(0, far + (points ** 2).sum(axis=1, keepdims=True)))
@@ -128,7 +132,7 @@ def fit_centroids(sample: np.ndarray, lists: int, length: float) -> CentroidGrap
     near = np.argsort(apart, axis=1, kind="stable")[:, :24]
     rng = np.random.default_rng(0)
     far = rng.integers(0, len(centroids), (len(centroids), 4))
-    entries = np.unique(np.linspace(0, len(centroids) - 1, max(32, int(len(centroids) ** 0.5))).astype(int))
+    entries = np.unique(np.linspace(0, len(centroids) - 1, max(32, int(8 * len(centroids) ** 0.5))).astype(int))
     return CentroidGraph(centroids, np.hstack([near, far]), entries, length)
 
 
@@ -227,7 +231,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20) -> DataFr
             for i in range(0, len(frame), 256):
                 some = frame.iloc[i:i + 256]
                 numbers, far = graph.nearest(graph.raised(np.vstack(some["embedding"].to_numpy()), query=True), searched)
-                row, at = np.nonzero(np.isfinite(far) & (far <= ratio * far[:, :1]))
+                near = (far <= ratio * far[:, :1]) | (np.arange(far.shape[1]) < FEWEST_LISTS)
+                row, at = np.nonzero(np.isfinite(far) & near)
                 order = np.lexsort((numbers[row, at], row))
                 row, lists = row[order], numbers[row, at][order].astype(np.int32)
                 region = lists // width
