@@ -49,6 +49,34 @@ def test_languages(docs):
     assert {r.lang_pred for r in language.predict_language(docs, nothing).collect()} == {"und"}
 
 
+def test_language_by_brute_force(spark):
+    """Profiles and distances counted with plain dictionaries."""
+    rng = random.Random(21)
+    learnt = [(_sentence(rng, lang, rng.randint(1, 30)), lang) for lang in ("xx", "yy") for _ in range(15)]
+    asked = [_sentence(rng, rng.choice(["xx", "yy"]), rng.randint(1, 6)) + rng.choice(["", " bala schön", " 7,ß"]) for _ in range(60)]
+
+    def ranked(texts):
+        counts = Counter()
+        for text in texts:
+            chars = "".join(c if c.isalpha() else " " for c in text.lower())
+            line = f" {' '.join(chars.split())} "
+            for n in (1, 2, 3):
+                for i in range(len(line) - n + 1):
+                    gram = line[i:i + n]
+                    if gram.strip() and " " not in gram[1:-1]:
+                        counts[gram] += 1
+        return sorted(counts, key=lambda g: (-counts[g], len(g), [ord(c) for c in g]))[:language.PROFILE_SIZE]
+
+    profiles = {lang: {g: i for i, g in enumerate(ranked([t for t, x in learnt if x == lang]))} for lang in ("xx", "yy")}
+    expected = {}
+    for i, text in enumerate(asked):
+        far = {lang: sum(min(abs(p[g] - n), 400) if g in p else 400 for n, g in enumerate(ranked([text]))) for lang, p in profiles.items()}
+        expected[i] = min(far, key=lambda x: (far[x], x)), round(1 - min(far.values()) / (400 * len(ranked([text]))), 9)
+    found = language.learn_profiles(spark.createDataFrame(learnt, "text string, lang string"))
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    assert {r.doc_id: (r.lang_pred, round(r.score, 9)) for r in language.predict_language(docs, found).collect()} == expected
+
+
 def test_language_with_one_text_many_times(spark):
     text = _sentence(random.Random(1), "yy", 50)
     other = [(_sentence(random.Random(i), "xx", 20), "xx") for i in range(300)]
