@@ -393,6 +393,14 @@ def streaming_slump_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.current_slump_features(spark, paths.feature_log)
 
 
+def streaming_slump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts raised when a batter enters a slump and cleared when it ends, as plays arrive."""
+    from playstats.streaming import alerts
+    paths = alerts.AlertPaths(new_run_dir(spark, "streaming_slump_alerts"))
+    alerts.start_alerts(_prepared_stream(spark, data_dir), paths).awaitTermination()
+    return alerts.slump_alerts(spark, paths, all_arrived=True)
+
+
 # Choices and repeats
 
 def slump_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,11 +62,20 @@ def threshold_sensitivity(games: DataFrame, shares: tuple[int, ...] = WORST_SHAR
                     (F.col("g.slump_days") / F.col("g.slump_count")).alias("slump_avg_len")))
 
 
+def much_worse(metric: str, games: int | Column, season: int | Column, recent: int | Column) -> bool | Column:
+    """Whether the mean of the last ten games is over 15% worse than that of all ``games`` so far.
+
+    ``season`` and ``recent`` are sums.  They are compared as integers, so a
+    difference of exactly 15% is none.
+    """
+    twice = 2 * games * recent
+    return twice < 17 * season if metric == "hits" else twice > 23 * season
+
+
 def in_season_watch(games: DataFrame) -> DataFrame:
     """Each batter game's last ten games against the season to date, from games up to then only.
 
     A slump is a last-ten mean more than 15% worse than the season's so far.
-    Sums are compared as integers, so a difference of exactly 15% is none.
     """
     # A season's games are looked at in blocks, to which the last few of the block before are added.
     block = F.call_function("div", F.col("n") - 1, F.lit(BLOCK_GAMES))
@@ -75,8 +84,8 @@ def in_season_watch(games: DataFrame) -> DataFrame:
     played = Window.partitionBy(*GROUP, "block").orderBy("n").rowsBetween(1 - RECENT_GAMES, 0)
     out = (_season_to_date(games, F.col("value")).withColumn("block", blocks)
            .withColumn("recent", F.sum("value").over(played)).where(F.col("block") == block))
-    twice = 2 * F.col("n") * F.col("recent")
-    worse = F.when(F.col("metric") == "hits", twice < 17 * F.col("total")).otherwise(twice > 23 * F.col("total"))
+    sums = F.col("n"), F.col("total"), F.col("recent")
+    worse = F.when(F.col("metric") == "hits", much_worse("hits", *sums)).otherwise(much_worse("strikeouts", *sums))
     full = F.col("n") >= RECENT_GAMES
     return out.select("metric", *KEYS, *ORDER, (F.col("total") / F.col("n")).alias("season_to_date"),
                       F.when(full, F.col("recent") / RECENT_GAMES).alias("last_10_games"),

@@ -2,11 +2,8 @@
 
 Running totals live in Spark's state store, so a batch costs its own plays and
 not those before it.  Each batch appends the new totals of the keys it changed
-to a table of changes, in a folder of its own that a replayed batch overwrites;
-the current total of a key is that of its latest batch.  Every so many batches the
-current totals are written out in full, so what is read later is one such table
-and the few changes after it, however long the stream has run.  Late plays only
-change totals again: no watermark drops them.
+(see ``batch_tables``).  Late plays only change totals again: no watermark drops
+them.
 
 The season distribution and the slump features need more than one key's totals.
 They are computed again for the seasons, or batter seasons, that a batch changed.
@@ -19,7 +16,6 @@ keeps it on disk.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -29,14 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playstats.plans import distribution, slumps
 from playstats.sources.sinks import read_or_empty, write_partitioned
+from playstats.streaming.batch_tables import MERGE_BATCHES, BatchTable
 
 GAME_KEYS = ("mlb_season", "game_id", "game_date", "batter")
 SEASON_KEYS = ("mlb_season", "batter")
 TYPES = {"mlb_season": "int", "game_id": "string", "game_date": "date", "batter": "string", "hits": "bigint",
-         "plays": "bigint", "strikeouts": "bigint", "batch_id": "bigint"}
+         "plays": "bigint", "strikeouts": "bigint"}
 VALUES = ("hits", "plays", "strikeouts")
-#: After so many batches the current totals are written in full.
-MERGE_BATCHES = 20
 
 
 @dataclass(frozen=True)
@@ -53,6 +48,9 @@ class RollupPaths:
     def merged(self) -> str:
         return os.path.join(self.root, "merged_totals")
 
+    def totals(self, keys: Sequence[str]) -> BatchTable:
+        return BatchTable(self.changes, self.merged, tuple(keys), ", ".join(f"{c} {TYPES[c]}" for c in (*keys, *VALUES)))
+
     @property
     def distribution(self) -> str:
         return os.path.join(self.root, "season_distribution")
@@ -78,15 +76,14 @@ def start_totals(prepared_stream: DataFrame, keys: Sequence[str], paths: RollupP
               .agg(F.sum("hit_flag").cast("bigint").alias("hits"), F.count(F.lit(1)).alias("plays"),
                    F.sum("strikeout_flag").cast("bigint").alias("strikeouts")))
 
+    table = paths.totals(keys)
+
     def write(changed: DataFrame, batch_id: int) -> None:
-        folder = os.path.join(paths.changes, f"batch_id={batch_id}")
-        changed.write.mode("overwrite").partitionBy("mlb_season").parquet(folder)
+        written = table.write(changed, batch_id)
         if refresh is not None:
-            schema = ", ".join(f"{c} {TYPES[c]}" for c in (*keys, *VALUES))
-            refresh(changed.sparkSession.read.schema(schema).parquet(folder), batch_id)
+            refresh(written, batch_id)
         if (batch_id + 1) % merge_batches == 0:
-            current = current_totals(changed.sparkSession, paths, keys, before=batch_id)
-            current.write.mode("overwrite").partitionBy("mlb_season").parquet(os.path.join(paths.merged, f"batch_id={batch_id}"))
+            table.merge(changed.sparkSession, batch_id)
 
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
               .foreachBatch(write))
@@ -94,21 +91,9 @@ def start_totals(prepared_stream: DataFrame, keys: Sequence[str], paths: RollupP
 
 
 def current_totals(spark: SparkSession, paths: RollupPaths, keys: Sequence[str],
-                   seasons: Sequence[int] | None = None, before: int | None = None) -> DataFrame:
-    """The latest totals of every key, or of those in ``seasons``; no rows before the first batch.
-
-    Read are the newest full table, one of an earlier batch than ``before`` if
-    that is given, and the changes after it.
-    """
-    schema = ", ".join(f"{c} {TYPES[c]}" for c in (*keys, *VALUES, "batch_id"))
-    merged, changes = (read_or_empty(spark, path, schema) for path in (paths.merged, paths.changes))
-    full = {int(batch) for file in merged.inputFiles() for batch in re.findall(r"/batch_id=([0-9]+)/", file)}
-    newest = max((batch for batch in full if before is None or batch < before), default=-1)
-    rows = merged.filter(F.col("batch_id") == newest).unionByName(changes.filter(F.col("batch_id") > newest))
-    if seasons is not None:
-        rows = rows.filter(F.col("mlb_season").isin(list(seasons)))
-    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*VALUES), "batch_id").alias("latest"))
-            .select(*keys, "latest.*"))
+                   seasons: Sequence[int] | None = None) -> DataFrame:
+    """The latest totals of every key, or of those in ``seasons``; no rows before the first batch."""
+    return paths.totals(keys).current(spark, seasons=seasons)
 
 
 def current_games(spark: SparkSession, paths: RollupPaths, seasons: Sequence[int] | None = None) -> DataFrame:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from playstats.functions.columns import game_date_from_id
 from playstats.operators.lookup import collect_listing, resolve_glossary
 from playstats.plans import distribution, ingest, plays, slumps
+from playstats.plans import sql as statements
 from playstats.sources import tables
+from playstats.streaming.alerts import AlertPaths, slump_alerts, start_alerts
 from playstats.streaming.appends import start_event_line_ingest, start_prepared_plays
 from playstats.streaming import rollups
 from playstats.streaming.sources import stream_folder
-from tests.compare import rows_of_spark
+from tests.compare import duckdb_result, rows_of_pandas, rows_of_spark
 
 
 def _arrivals(df, order_col, parts):
@@ -154,3 +158,47 @@ def test_first_batch_without_batters(spark, small_dir, scratch):
             assert rollups.current_slump_features(spark, paths.feature_log).count() == 0
     expected = slumps.player_game_totals(plays.prepare_plays(events, resolved))
     _same(rollups.current_games(spark, paths).select(*expected.columns), expected)
+
+
+def _plays_of(spark, rows):
+    """Plays made up for the test: batter, game, loading date and whether it was a hit."""
+    schema = "batter string, game_id string, loaded_at timestamp, hit_flag int, strikeout_flag int"
+    return (spark.createDataFrame([(b, g, dt.datetime.fromisoformat(d), hit, 0) for b, g, d, hit in rows], schema)
+            .withColumn("game_date", game_date_from_id()).withColumn("mlb_season", F.year("game_date")))
+
+
+def test_late_plays_raise_and_clear_slump_alerts(spark, scratch):
+    """Ten games with a hit, one without: no slump. Two without: 8 < 0.85 * 10 * 10 / 12 is none either; then late plays."""
+    games = [("a", f"KIB201004{day:02d}0", f"2010-04-{day + 1:02d}T06:00:00", int(day <= 10)) for day in range(1, 15)]
+    late = [("a", "KIB201004120", "2010-04-20T06:00:00", 1), ("a", "KIB201004130", "2010-04-20T07:00:00", 1),
+            ("a", "KIB201004010", "2010-04-22T06:00:00", 1), ("a", "KIB201004020", "2010-04-22T06:00:00", 1)]
+    nobody = [(None, "KIB201004010", "2010-04-25T06:00:00", 1)]
+    plays_table = _plays_of(spark, games + late + nobody)
+    incoming, paths = os.path.join(scratch, "incoming"), AlertPaths(os.path.join(scratch, "alerts"))
+    _deliver([plays_table], incoming, 1)
+    start_alerts(_stream(spark, incoming, plays_table), paths).awaitTermination()
+    rows = slump_alerts(spark, paths, all_arrived=True).orderBy("alert_date").collect()
+    # 13 games: 7 of the last ten against 10 * 10 / 13 * 0.85 = 6.5; 14 games: 6 against 6.07.
+    # April 20 brings 8 against 7.3, April 22 two hits of long ago: 8 against 8.5.
+    assert [(r.metric, str(r.alert_date), r.game_id, r.status) for r in rows] == [
+        ("hits", "2010-04-15", "KIB201004140", "raised"), ("hits", "2010-04-20", "KIB201004140", "cleared"),
+        ("hits", "2010-04-22", "KIB201004140", "raised")]
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_slump_alerts_do_not_depend_on_batches(spark, medium_dir, scratch, parts):
+    """Any cut of the stream, restarts and full tables on the way give the same alerts; none is taken back."""
+    events = tables.read_play_events(spark, medium_dir)
+    resolved = resolve_glossary(tables.read_glossary(spark, medium_dir))
+    incoming, paths = os.path.join(scratch, "incoming"), AlertPaths(os.path.join(scratch, "alerts"))
+    batches, early = _arrivals(events, "loaded_at", parts), set()
+    for upto in (parts // 2, parts):
+        _deliver(batches, incoming, upto)
+        if upto:
+            start_alerts(plays.prepare_plays(_stream(spark, incoming, events), resolved), paths, merge_batches=2).awaitTermination()
+            now = set(rows_of_spark(slump_alerts(spark, paths)))
+            assert early <= now
+            early = now
+    expected = rows_of_pandas(duckdb_result(medium_dir, statements.load("streaming_slump_alerts")))
+    got = rows_of_spark(slump_alerts(spark, paths, all_arrived=True))
+    assert expected and sorted(got) == sorted(expected)
