@@ -34,6 +34,9 @@ PAGE_BYTES = 1 << 20
 _IRREGULAR = (r"[ \n][ \n]|\A[ \n]|[ \n]\z"
               r"|[\t\r\f\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
 
+#: Words that the tokenizer gets as one text: it takes longer for each word of a long text.
+TEXT_WORDS = 50
+
 
 class Encoder:
     """Encodes texts as the tokenizer does, remembering the ids of words it has seen.
@@ -61,6 +64,9 @@ class Encoder:
                         and not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"]
                                     for t in kind.get("added_tokens", [])))
         self.line_end = line_end[0] if line_end else 0
+        # A byte-level vocabulary writes the space as "Ġ"; an id that starts with it starts a word.
+        self.after_space = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, dtype=bool)
+        self.after_space[[i for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if t.startswith("Ġ")]] = True
         self.words = WordTable(self._encode_words)
         self.words["\n"] = np.array([self.line_end], dtype="<i4").tobytes()
 
@@ -73,15 +79,15 @@ class Encoder:
         found: dict[str, bytes] = {"\n": np.array([self.line_end], dtype="<i4").tobytes()}
         for after_line in (False, True):
             some = [w for w in words if w.startswith("\n") == after_line and w != "\n"]
-            for i in range(0, len(some), 1000):
-                part = some[i:i + 1000]
-                text = "".join(part) if after_line else "\n " + "\n ".join(part)
-                ids = np.array(self._ids(text), dtype="<i4")
-                starts = np.flatnonzero(ids == self.line_end)
-                first = starts if after_line else starts + 1
+            before = "" if after_line else " "
+            for i in range(0, len(some), 20 * TEXT_WORDS):
+                part = some[i:i + 20 * TEXT_WORDS]
+                texts = [before + before.join(part[j:j + TEXT_WORDS]) for j in range(0, len(part), TEXT_WORDS)]
+                encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+                ids = np.array([i for e in encoded for i in e.ids], dtype="<i4")
+                first = np.flatnonzero(ids == self.line_end if after_line else self.after_space[ids]).tolist()
                 joined = ids.tobytes()
-                found.update((w, joined[4 * a:4 * b]) for w, a, b in
-                             zip(part, first.tolist(), [*starts[1:].tolist(), len(ids)], strict=True))
+                found.update((w, joined[4 * a:4 * b]) for w, a, b in zip(part, first, [*first[1:], len(ids)], strict=True))
         return [found[w] for w in words]
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:

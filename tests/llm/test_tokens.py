@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +75,12 @@ def test_every_prefix_is_counted(docs, folder):
             counts = [len(library.encode(text[:i])) for i in range(len(text) + 1)]
             assert r.prefix_tokens == counts
             assert r.fits == max(i for i, n in enumerate(counts) if n <= 5)
+
+
+def test_word_by_word_encoding_equals_whole_texts():
+    """More new words than one call takes, words that hold special strings or signs of the vocabulary, line ends."""
+    encoder = token_files.Encoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read())
+    texts = [" ".join(f"wórd{i}x{i * i}," for i in range(2500)), "\n".join(f"line{i} ß{i}" for i in range(1200)).strip(),
+             "a <|endoftext|> b", "x<|endoftext|> y", "it's 'tis don't\nwe'll", "Ġ Ġa", "a\n\nb", " lead", "$$$ ***\n###", None, ""]
+    whole = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
+    assert encoder.encode(pa.array(texts), 0).to_pylist() == whole
