@@ -168,7 +168,7 @@ def _plays_of(spark, rows):
 
 
 def test_late_plays_raise_and_clear_slump_alerts(spark, scratch):
-    """Ten games with a hit, one without: no slump. Two without: 8 < 0.85 * 10 * 10 / 12 is none either; then late plays."""
+    """Four games without a hit after ten with one; late plays end the slump, and later ones bring it back."""
     games = [("a", f"KIB201004{day:02d}0", f"2010-04-{day + 1:02d}T06:00:00", int(day <= 10)) for day in range(1, 15)]
     late = [("a", "KIB201004120", "2010-04-20T06:00:00", 1), ("a", "KIB201004130", "2010-04-20T07:00:00", 1),
             ("a", "KIB201004010", "2010-04-22T06:00:00", 1), ("a", "KIB201004020", "2010-04-22T06:00:00", 1)]
