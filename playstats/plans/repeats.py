@@ -11,12 +11,12 @@ PLAY = ("game_id", "event_number")
 def latest_versions(play_events: DataFrame) -> DataFrame:
     """Per play: its latest content, whether the latest copies agree, and how many copies there are.
 
-    Content is every column but the file and loading time.  Copies are reduced
-    to their smallest and largest content before and after the shuffle, so a
-    play that was sent very often takes no more room than any other.
+    Content is every column but the file and loading time.  The rows are shuffled
+    once, by play, before they are compared: most plays were sent once, so comparing
+    them earlier would sort every row without making fewer of them.
     """
     content = [c for c in play_events.columns if c not in ("file_year", "loaded_at")]
-    rows = play_events.select(*PLAY, "loaded_at", F.struct(*content).alias("content"))
+    rows = play_events.repartition(*PLAY).select(*PLAY, "loaded_at", F.struct(*content).alias("content"))
     loads = rows.groupBy(*PLAY, "loaded_at").agg(F.min("content").alias("least"), F.max("content").alias("most"),
                                                  F.count("*").alias("copies"))
     return (loads.groupBy(*PLAY).agg(F.max(F.struct("loaded_at", "least", "most")).alias("last"), F.sum("copies").alias("copies"))

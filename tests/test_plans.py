@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from playstats import jobs
-from playstats.plans import distribution, plays, slumps
+from playstats.plans import distribution, plays, repeats, slumps
 from playstats.sources import tables
 
 
@@ -42,3 +42,9 @@ def test_game_sample_filter_is_pushed_to_the_scan(spark, small_dir):
 def test_glossary_is_broadcast(spark, small_dir):
     plan = _plan(jobs.prepare_plays(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_repeated_plays_are_shuffled_once(spark, small_dir):
+    plan = _plan(repeats.latest_versions(tables.read_play_events(spark, small_dir)))
+    assert plan.count("Exchange ") == 1
+    assert "Aggregate" not in plan.split("Exchange ")[1]
