@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playstats.sources.storage import saved
+
 PLAY = ("game_id", "event_number")
 
 
@@ -30,5 +32,9 @@ def reconciled(versions: DataFrame) -> DataFrame:
 
 
 def conflicting(play_events: DataFrame, versions: DataFrame) -> DataFrame:
-    """All rows, unchanged, of plays whose latest copies contradict each other."""
-    return play_events.join(versions.where("NOT agree").select(*PLAY), list(PLAY), "left_semi").select(*play_events.columns)
+    """All rows, unchanged, of plays whose latest copies contradict each other.
+
+    These plays are written first: a few of them are then looked up without a shuffle of all rows.
+    """
+    contradicted = saved(versions.where("NOT agree").select(*PLAY), "contradicted_plays")
+    return play_events.join(contradicted, list(PLAY), "left_semi").select(*play_events.columns)

@@ -7,6 +7,7 @@ import pytest
 from playstats import jobs
 from playstats.plans import distribution, plays, repeats, slumps
 from playstats.sources import tables
+from playstats.sources.storage import saved
 
 
 def _plan(df) -> str:
@@ -48,3 +49,16 @@ def test_repeated_plays_are_shuffled_once(spark, small_dir):
     plan = _plan(repeats.latest_versions(tables.read_play_events(spark, small_dir)))
     assert plan.count("Exchange ") == 1
     assert "Aggregate" not in plan.split("Exchange ")[1]
+
+
+def test_few_contradicted_plays_are_looked_up_without_a_shuffle(spark, small_dir):
+    events = tables.read_play_events(spark, small_dir)
+    versions = saved(repeats.latest_versions(events), "versions")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    # The plays of this table count as many here, and those contradicted as few.
+    spark.conf.set(setting, "4k")
+    try:
+        assert "Exchange hashpartitioning" not in _plan(repeats.conflicting(events, versions))
+    finally:
+        spark.conf.set(setting, before)
