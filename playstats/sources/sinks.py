@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+#: Rows in one CSV file.  Texts may hold line breaks, so a file is read by one task.
+CSV_FILE_ROWS = 500_000
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
@@ -43,13 +47,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> D
         return spark.createDataFrame([], schema)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, file_rows: int = CSV_FILE_ROWS) -> None:
     """Headered CSV: fields with a comma, quote or line break are quoted, quotes doubled.
 
     Nulls are empty fields and dates ``yyyy-MM-dd``; spaces at either end of a
-    text are kept.  The output is a folder of parts.
+    text are kept.  The output is a folder of parts with at most ``file_rows`` rows each.
     """
     (df.write.mode("overwrite")
+     .option("maxRecordsPerFile", file_rows)
      .option("header", True)
      .option("quote", '"')
      .option("escape", '"')

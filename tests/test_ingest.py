@@ -122,6 +122,13 @@ def test_csv_round_trip_keeps_odd_texts(spark, scratch):
         assert fh.readline().strip() == "id,text"
 
 
+def test_csv_files_are_limited(spark, scratch):
+    df = spark.range(10).coalesce(1)
+    write_csv(df, scratch, file_rows=4)
+    assert len([f for f in os.listdir(scratch) if f.endswith(".csv")]) == 3
+    assert sorted(r.id for r in read_csv(spark, scratch, df.schema).collect()) == list(range(10))
+
+
 def test_ingest_from_csv_files(spark, raw, scratch):
     """The same lines written as yearly files give the same plays and quarantine."""
     from playstats.sources.event_files import read_event_files
