@@ -17,6 +17,19 @@ from pyspark.sql.types import StructType
 
 #: Rows in one CSV file.  Texts may hold line breaks, so a file is read by one task.
 CSV_FILE_ROWS = 500_000
+#: Partitions to which a task writes side by side.
+OPEN_PARTITIONS = 32
+
+
+def keep_partitions_open(spark: SparkSession) -> None:
+    """Let partitioned writes of this session keep a file open for each partition.
+
+    Otherwise every task first sorts all its rows by partition, in memory.  Rows of
+    partitions past ``OPEN_PARTITIONS`` are still sorted.  The setting stays, as a
+    stream's file sink looks it up again for every batch.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    spark.conf.set(setting, max(int(spark.conf.get(setting)), OPEN_PARTITIONS))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -30,6 +43,7 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("mlb_season
     large season is written by many tasks in parallel rather than funnelled
     into one.
     """
+    keep_partitions_open(df.sparkSession)
     (df.write
      .option("partitionOverwriteMode", "dynamic")
      .mode("overwrite")

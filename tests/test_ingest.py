@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playstats.operators.lookup import collect_listing
 from playstats.plans import ingest
 from playstats.sources.event_files import parse_lines, quarantine, typed_plays
-from playstats.sources.sinks import read_csv, write_csv, write_partitioned
+from playstats.sources.sinks import OPEN_PARTITIONS, read_csv, write_csv, write_partitioned
 from tests.fixtures import glossary_df
 
 FIELDS = ["Game ID", "Event Number", "Batter", "Pitcher", "Pitch Sequence", "Pitcher-Hand",
@@ -122,6 +122,17 @@ def test_csv_round_trip_keeps_odd_texts(spark, scratch):
         assert fh.readline().strip() == "id,text"
 
 
+def test_partitioned_writes_do_not_sort_first(spark, scratch):
+    """Few partitions are written side by side; with more than are kept open, all rows arrive too."""
+    session = spark.newSession()
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    assert session.conf.get(setting) == "0"
+    df = session.range(500).selectExpr("id", f"CAST(id % {OPEN_PARTITIONS + 9} AS int) AS part")
+    write_partitioned(df, scratch, ("part",))
+    assert session.conf.get(setting) == str(OPEN_PARTITIONS)
+    assert sorted(map(tuple, session.read.parquet(scratch).collect())) == sorted(map(tuple, df.collect()))
+
+
 def test_csv_files_are_limited(spark, scratch):
     df = spark.range(10).coalesce(1)
     write_csv(df, scratch, file_rows=4)
