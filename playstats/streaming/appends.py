@@ -17,6 +17,7 @@ from playstats.operators.lookup import resolve_glossary
 from playstats.plans.ingest import combined_from_parsed
 from playstats.plans.plays import prepare_plays
 from playstats.sources.event_files import parse_lines, quarantine, select_year_files
+from playstats.sources.sinks import keep_partitions_open
 
 
 def _start_append(df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...],
@@ -28,6 +29,7 @@ def _start_append(df: DataFrame, path: str, checkpoint: str, partition_by: tuple
         writer = writer.partitionBy(*partition_by)
     if available_now:
         writer = writer.trigger(availableNow=True)
+    keep_partitions_open(df.sparkSession)
     return writer.start(path)
 
 

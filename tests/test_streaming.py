@@ -14,10 +14,11 @@ from playstats.operators.lookup import collect_listing, resolve_glossary
 from playstats.plans import distribution, ingest, plays, slumps
 from playstats.plans import sql as statements
 from playstats.sources import tables
+from playstats.sources.sinks import OPEN_PARTITIONS
 from playstats.streaming.alerts import AlertPaths, slump_alerts, start_alerts
 from playstats.streaming.appends import start_event_line_ingest, start_prepared_plays
 from playstats.streaming import rollups
-from playstats.streaming.sources import stream_folder
+from playstats.streaming.sources import stream_folder, table_stream
 from tests.compare import duckdb_result, rows_of_pandas, rows_of_spark
 
 
@@ -65,6 +66,16 @@ def test_prepared_plays_survive_restart(spark, small_dir, play_arrivals, scratch
     _same(spark.read.parquet(out).select(*expected.columns), expected)
 
 
+def test_streamed_plays_are_not_sorted_first(spark, small_dir, scratch):
+    """The file sink looks the setting up in the session that the stream was started in."""
+    session = spark.newSession()
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    start_prepared_plays(table_stream(session, small_dir, tables.PLAY_EVENTS), tables.read_glossary(session, small_dir),
+                         out, ck).awaitTermination()
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == str(OPEN_PARTITIONS)
+    assert session.read.parquet(out).count() == tables.read_play_events(session, small_dir).count()
+
+
 def test_totals_survive_restart(spark, small_dir, play_arrivals, scratch):
     events, batches, incoming = play_arrivals
     resolved = resolve_glossary(tables.read_glossary(spark, small_dir))
