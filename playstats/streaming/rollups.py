@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playstats.plans import distribution, slumps
 from playstats.sources.sinks import read_or_empty, write_partitioned
+from playstats.sources.storage import saved
 from playstats.streaming.batch_tables import MERGE_BATCHES, BatchTable
 
 GAME_KEYS = ("mlb_season", "game_id", "game_date", "batter")
@@ -125,7 +126,7 @@ def refresh_slump_features(paths: RollupPaths) -> Refresh:
         seasons = _seasons(changed)
         if seasons:
             games = current_games(changed.sparkSession, paths, seasons)
-            games = games.join(changed.select(*SEASON_KEYS).distinct(), list(SEASON_KEYS), "left_semi")
+            games = saved(games.join(changed.select(*SEASON_KEYS).distinct(), list(SEASON_KEYS), "left_semi"), "changed_seasons")
             features = slumps.slump_features(games).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             write_partitioned(features, paths.feature_log, ("mlb_season", "batch_id"))
 

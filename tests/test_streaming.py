@@ -76,6 +76,23 @@ def test_streamed_plays_are_not_sorted_first(spark, small_dir, scratch):
     assert session.read.parquet(out).count() == tables.read_play_events(session, small_dir).count()
 
 
+def test_changed_batter_seasons_are_gathered_once(spark, scratch, monkeypatch):
+    """The slump features read the games many times, so these come from a written table."""
+    paths = rollups.RollupPaths(scratch)
+    totals = spark.createDataFrame([(2014, "ABC201404010", dt.date(2014, 4, 1), "bmade001", 1, 4, 0)],
+                                   paths.totals(rollups.GAME_KEYS).schema)
+    plans, features = [], slumps.slump_features
+
+    def seen(games):
+        plans.append(games._jdf.queryExecution().executedPlan().toString())
+        return features(games)
+
+    monkeypatch.setattr(slumps, "slump_features", seen)
+    rollups.refresh_slump_features(paths)(paths.totals(rollups.GAME_KEYS).write(totals, 0), 0)
+    assert len(plans) == 1 and "Join" not in plans[0] and "Aggregate" not in plans[0]
+    assert rollups.current_slump_features(spark, paths.feature_log).count() == 1
+
+
 def test_totals_survive_restart(spark, small_dir, play_arrivals, scratch):
     events, batches, incoming = play_arrivals
     resolved = resolve_glossary(tables.read_glossary(spark, small_dir))
