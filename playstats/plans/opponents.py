@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playstats.plans.plays import union_seasons
-from playstats.sources.storage import saved
+from playstats.sources.sinks import write_partitioned
+from playstats.sources.storage import new_run_dir
 
 #: Cost of a squared effect, against log-likelihood.
 PENALTY = 12.5
 ROLES = ("batter", "pitcher")
 #: Seasons that are fitted at the same time.
-AT_ONCE = 4
+AT_ONCE = 8
 
 
 def player_effects(meetings: DataFrame, penalty: float = PENALTY) -> tuple[float, DataFrame]:
@@ -55,25 +56,26 @@ def opponent_adjusted_averages(plays: DataFrame, penalty: float = PENALTY) -> Da
     Plays without a batter or pitcher are left out; seasons stand alone.  In one
     without hits, or with nothing else, the adjusted average is the raw one.
     """
-    meetings = saved(plays.where("batter IS NOT NULL AND pitcher IS NOT NULL").groupBy("mlb_season", *ROLES)
-                     .agg(F.count("*").alias("plays"), F.sum("hit_flag").alias("hits")), "meetings")
+    totals = (plays.where("batter IS NOT NULL AND pitcher IS NOT NULL").groupBy("mlb_season", *ROLES)
+              .agg(F.count("*").alias("plays"), F.sum("hit_flag").alias("hits")))
+    # By season, so that each fit reads its own meetings only.
+    path = new_run_dir(plays.sparkSession, "meetings")
+    write_partitioned(totals, path)
+    meetings = plays.sparkSession.read.schema(totals.schema).parquet(path)
     seasons = meetings.groupBy("mlb_season").agg(F.sum("plays").alias("plays"), F.sum("hits").alias("hits")).collect()
-    if not seasons:
-        return meetings.sparkSession.createDataFrame([], "mlb_season int, role string, player string, plays bigint, hits bigint, "
-                                                         "raw_average double, adjusted_average double")
 
-    def adjusted(season: Row) -> DataFrame:
-        own = meetings.where(F.col("mlb_season") == season["mlb_season"])
-        sides = F.explode(F.array(*(F.struct(F.lit(r).alias("role"), F.col(r).alias("player")) for r in ROLES)))
-        players = (own.select("mlb_season", sides.alias("side"), "plays", "hits").groupBy("mlb_season", "side.role", "side.player")
-                   .agg(F.sum("plays").alias("plays"), F.sum("hits").alias("hits"))
-                   .withColumn("raw_average", F.col("hits") / F.col("plays")))
-        if not 0 < season["hits"] < season["plays"]:
-            return players.withColumn("adjusted_average", F.col("raw_average"))
-        level, effects = player_effects(own, penalty)
+    def chances(season: Row) -> DataFrame:
+        level, effects = player_effects(meetings.where(F.col("mlb_season") == season["mlb_season"]), penalty)
         chance = 1 / (1 + F.exp(-(F.lit(level) + F.col("effect"))))
-        return (players.join(effects, ["role", "player"])
-                .select("mlb_season", "role", "player", "plays", "hits", "raw_average", chance.alias("adjusted_average")))
+        return effects.select(F.lit(season["mlb_season"]).alias("mlb_season"), "role", "player", chance.alias("chance"))
 
     with ThreadPool(AT_ONCE) as pool:
-        return union_seasons(pool.map(adjusted, seasons))
+        fitted = pool.map(chances, [s for s in seasons if 0 < s["hits"] < s["plays"]])
+    none = meetings.sparkSession.createDataFrame([], "mlb_season int, role string, player string, chance double")
+    sides = F.explode(F.array(*(F.struct(F.lit(r).alias("role"), F.col(r).alias("player")) for r in ROLES)))
+    players = (meetings.select("mlb_season", sides.alias("side"), "plays", "hits").groupBy("mlb_season", "side.role", "side.player")
+               .agg(F.sum("plays").alias("plays"), F.sum("hits").alias("hits"))
+               .withColumn("raw_average", F.col("hits") / F.col("plays")))
+    return (players.join(union_seasons([none, *fitted]), ["mlb_season", "role", "player"], "left")
+            .select("mlb_season", "role", "player", "plays", "hits", "raw_average",
+                    F.coalesce("chance", "raw_average").alias("adjusted_average")))

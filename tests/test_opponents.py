@@ -39,3 +39,17 @@ def test_seasons_without_a_fit(spark):
     assert got == {(2014, "batter", "a"): (1, 1.0), (2014, "pitcher", "p"): (1, 1.0), (2015, "batter", "a"): (2, 0.0),
                    (2015, "pitcher", "p"): (1, 0.0), (2015, "pitcher", "q"): (1, 0.0)}
     assert opponents.opponent_adjusted_averages(plays.limit(0)).count() == 0
+
+
+def test_each_fit_reads_its_own_season(spark, monkeypatch):
+    """Made-up plays of two seasons: a fit's scan leaves the other season's files out."""
+    plays = spark.createDataFrame([(y, b, "p", int(b == "a")) for y in (2014, 2015) for b in "ab"], SCHEMA)
+    files, effects = [], opponents.player_effects
+
+    def seen(meetings, penalty):
+        files.append(meetings._jdf.queryExecution().executedPlan().toString())
+        return effects(meetings, penalty)
+
+    monkeypatch.setattr(opponents, "player_effects", seen)
+    assert opponents.opponent_adjusted_averages(plays).count() == 6
+    assert len(files) == 2 and all("PartitionFilters: [isnotnull(mlb_season" in f for f in files)
